@@ -7,13 +7,17 @@ shuffles are the per-file header join and the job's own aggregation.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.aggregates import mean_by_key
 from tessera.operators.cleaning import DEFAULT_TAX_RATE, add_tax
-from tessera.session import use_utc
-from tessera.sources.order_feed import is_data_line, parsed_orders
+from tessera.operators.joins import attach_fiscal
+from tessera.session import unique_name, use_utc, work_dir
+from tessera.sinks.tables import replace_partition, write_table
+from tessera.sources.order_feed import SUBTOTAL, is_data_line, is_valid_order, parsed_orders
 from tessera.sources.tables import read_table
 
 
@@ -38,3 +42,188 @@ def taxed_cost_means(spark: SparkSession, tables_dir: str, rate: float = DEFAULT
     ).select(F.col("cust").alias("customer_id"), "mean_cost", "mean_total")
 
 
+
+
+def _trimmed(c: str):
+    return F.regexp_replace(F.col(c), r"^\s+|\s+$", "")
+
+
+def _feed(spark: SparkSession, tables_dir: str, ascii_only: bool = False) -> DataFrame:
+    return parsed_orders(read_table(spark, tables_dir, "order_feed"), ascii_only=ascii_only)
+
+
+def valid_orders(parsed: DataFrame, trim_brand: bool = True) -> DataFrame:
+    """Valid order lines as typed rows under the declared six-column schema."""
+    brand = _trimmed("brand") if trim_brand else F.col("brand")
+    return parsed.filter(is_valid_order()).select(
+        brand.alias("brand"),
+        F.col("customer_id_int").alias("customer_id"),
+        F.col("order_id_int").alias("order_id"),
+        F.col("order_ts").alias("order_date"),
+        F.col("channel_id_int").alias("channel_id"),
+        F.col("subtotal").alias(SUBTOTAL),
+    )
+
+
+def order_value_segments(spark: SparkSession, tables_dir: str, rate: float = DEFAULT_TAX_RATE, table: str | None = None) -> DataFrame:
+    """Every valid order line with its taxed subtotal and a High/Low label against the mean.
+
+    The global mean is a one-row aggregate joined back by broadcast, in the same plan as
+    the labelling; the labelled rows are appended to ``table`` (created when absent).
+    """
+    rows = valid_orders(_feed(spark, tables_dir), trim_brand=False)
+    mean = rows.agg(F.avg(SUBTOTAL).alias("_mean"))
+    labelled = (
+        add_tax(rows, SUBTOTAL, "ORDER_SUBTOTAL_AFTER_TAX", rate)
+        .crossJoin(F.broadcast(mean))
+        .withColumn("LTV", F.when(F.col(SUBTOTAL) > F.col("_mean"), F.lit("High")).otherwise(F.lit("Low")))
+        .drop("_mean")
+    )
+    name = table or unique_name("order_value_segments")
+    write_table(labelled, name, work_dir(spark, "order_value_segments"), "append")
+    return spark.table(name)
+
+
+def order_load(
+    spark: SparkSession, tables_dir: str, business_date: str = "2026-01-17", table: str | None = None, location: str | None = None
+) -> DataFrame:
+    """Loads one business date of order lines into a date-partitioned table, replacing
+    that date's partition only; returns the partition after the load.
+
+    Non-ASCII characters are removed before parsing, brand is trimmed, and only valid
+    lines whose order date is ``business_date`` load.  Reruns give the same table.
+    """
+    day = dt.date.fromisoformat(business_date)
+    rows = valid_orders(_feed(spark, tables_dir, ascii_only=True)).filter(F.to_date(F.col("order_date")) == F.lit(day))
+    loaded = rows.select(
+        "brand", "customer_id", "order_id", "channel_id", SUBTOTAL, F.to_date("order_date").alias("order_date")
+    )
+    name = table or unique_name("orders_by_date")
+    replace_partition(loaded, name, location or work_dir(spark, "order_load"), "order_date", business_date)
+    return spark.table(name).filter(F.col("order_date") == F.lit(day)).select(
+        "brand", "customer_id", "order_id", "order_date", "channel_id", SUBTOTAL
+    )
+
+
+# Relative rank accuracy of the quantile sketch: 1 / QUANTILE_ACCURACY of the group size.
+QUANTILE_ACCURACY = 10_000
+
+
+def approx_order_subtotal_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per brand: valid lines, and approximate median and 95th percentile of the subtotal."""
+    parsed = _feed(spark, tables_dir)
+    rows = parsed.filter(is_data_line() & (F.col("n_fields") == 6) & F.col("subtotal").isNotNull())
+    q = F.percentile_approx("subtotal", [0.5, 0.95], QUANTILE_ACCURACY)
+    return (
+        rows.groupBy(_trimmed("brand").alias("brand"))
+        .agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
+        .select("brand", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95"))
+    )
+
+
+class ErrorBudgetExceeded(RuntimeError):
+    """Raised when a load has more bad rows than its error budget allows."""
+
+
+def load_with_error_budget(
+    spark: SparkSession,
+    tables_dir: str,
+    max_errors: int = 0,
+    table: str | None = None,
+    raise_on_reject: bool = False,
+) -> DataFrame:
+    """Loads the valid order lines, or nothing when bad lines exceed ``max_errors``.
+
+    The full parse (every column, so every bad value counts) is staged once in the shared
+    work folder; the counts and the load both read that staged copy, so they agree and a
+    lost executor cannot change them.  Returns one row of counts and the decision.
+    """
+    staged_dir = work_dir(spark, "load_with_error_budget")
+    parsed = _feed(spark, tables_dir).filter(is_data_line()).withColumn("_good", is_valid_order())
+    parsed.write.parquet(f"{staged_dir}/staged")
+    staged = spark.read.parquet(f"{staged_dir}/staged")
+    counts = staged.agg(
+        F.count(F.lit(1)).alias("data_lines"), F.count_if(~F.col("_good")).alias("bad_lines")
+    ).first()
+    accepted = counts["bad_lines"] <= max_errors
+    loaded = 0
+    if accepted:
+        good = valid_orders(staged.filter("_good"))
+        write_table(good, table or unique_name("orders_loaded"), f"{staged_dir}/target", "append")
+        loaded = counts["data_lines"] - counts["bad_lines"]
+    elif raise_on_reject:
+        raise ErrorBudgetExceeded(f"{counts['bad_lines']} bad lines exceed the budget of {max_errors}")
+    return spark.createDataFrame(
+        [(counts["data_lines"], counts["bad_lines"], loaded, accepted)],
+        "data_lines bigint, bad_lines bigint, loaded_rows bigint, accepted boolean",
+    )
+
+
+def brand_fiscal_week_sales(spark: SparkSession, tables_dir: str, rate: float = DEFAULT_TAX_RATE) -> DataFrame:
+    """Orders, subtotal and taxed total per brand and fiscal week; re-sent orders once."""
+    rows = valid_orders(_feed(spark, tables_dir)).dropDuplicates()
+    weeks = read_table(spark, tables_dir, "fiscal_weeks")
+    dated = attach_fiscal(rows, F.to_date("order_date"), weeks, keep=("fiscal_year", "fiscal_week"))
+    return dated.groupBy("brand", "fiscal_year", "fiscal_week").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum(SUBTOTAL).alias("subtotal"),
+        (F.sum(SUBTOTAL) * F.lit(rate)).alias("subtotal_after_tax"),
+    )
+
+
+REASONS = ("wrong_field_count", "bad_integer", "bad_date", "bad_amount")
+
+
+def line_verdicts(parsed: DataFrame) -> DataFrame:
+    """Adds ``kind``: header, blank, good, or the first failed check of a data line."""
+    ints_ok = F.col("customer_id_int").isNotNull() & F.col("order_id_int").isNotNull() & F.col("channel_id_int").isNotNull()
+    kind = (
+        F.when(F.col("is_header"), F.lit("header"))
+        .when(F.col("is_blank"), F.lit("blank"))
+        .when(F.col("n_fields") != 6, F.lit("wrong_field_count"))
+        .when(~ints_ok, F.lit("bad_integer"))
+        .when(F.col("order_ts").isNull(), F.lit("bad_date"))
+        .when(F.col("subtotal").isNull(), F.lit("bad_amount"))
+        .otherwise(F.lit("good"))
+    )
+    return parsed.withColumn("kind", kind)
+
+
+def order_line_validation(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Per file: all lines, headers, blanks, good lines and bad lines by first failed check.
+
+    Bad lines go to a quarantine table (``file_path, line_number, line, reason``).
+    """
+    judged = line_verdicts(_feed(spark, tables_dir))
+    bad = judged.filter(F.col("kind").isin(*REASONS)).select("file_path", "line_number", "line", F.col("kind").alias("reason"))
+    write_table(bad, quarantine or unique_name("order_quarantine"), work_dir(spark, "order_quarantine"), "append")
+    return judged.groupBy("file_path").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("kind") == "header").alias("header_lines"),
+        F.count_if(F.col("kind") == "blank").alias("blank_lines"),
+        F.count_if(F.col("kind") == "good").alias("good_lines"),
+        *[F.count_if(F.col("kind") == r).alias(r) for r in REASONS],
+    )
+
+
+def clean_orders(rate: float = DEFAULT_TAX_RATE):
+    """A reusable chain: parse the lines header-aware, keep valid orders, add the taxed total."""
+
+    def parse(feed: DataFrame) -> DataFrame:
+        return parsed_orders(feed)
+
+    def keep_valid(parsed: DataFrame) -> DataFrame:
+        return valid_orders(parsed)
+
+    def taxed(rows: DataFrame) -> DataFrame:
+        return add_tax(rows, SUBTOTAL, "ORDER_SUBTOTAL_AFTER_TAX", rate)
+
+    def chain(feed: DataFrame) -> DataFrame:
+        return feed.transform(parse).transform(keep_valid).transform(taxed)
+
+    return chain
+
+
+def composite_transform(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The order-cleaning chain run as one transformation over the order drops."""
+    return read_table(spark, tables_dir, "order_feed").transform(clean_orders())
