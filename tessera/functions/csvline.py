@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 # doubled quotes and an optional literal tail after the closing quote) or a plain run.
 # Possessive quantifiers keep the matcher from recursing on long fields.
 _FIELD = r'(?:^|,) *+("(?:[^"]++|"")*+(?:"[^,]*+)?|[^,]*+)'
+# The same without skipping spaces: only a field whose first character is a quote is quoted.
+_FIELD_EXACT = r'(?:^|,)("(?:[^"]++|"")*+(?:"[^,]*+)?|[^,]*+)'
 _QUOTED_BODY = r'^"((?:[^"]++|"")*+)'
 _QUOTED_TAIL = r'^"(?:[^"]++|"")*+"(.*)$'
 
@@ -25,9 +27,14 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.concat(body, tail)).otherwise(field)
 
 
-def split_csv_line(line: Column) -> Column:
-    """Array of the unquoted fields of ``line``; an empty line gives one empty field."""
-    return F.transform(F.regexp_extract_all(line, F.lit(_FIELD), 1), _unquote)
+def split_csv_line(line: Column, skip_leading_spaces: bool = True) -> Column:
+    """Array of the unquoted fields of ``line``; an empty line gives one empty field.
+
+    With ``skip_leading_spaces`` false, spaces are part of the field and a field is quoted
+    only when its very first character is a double quote.
+    """
+    pattern = _FIELD if skip_leading_spaces else _FIELD_EXACT
+    return F.transform(F.regexp_extract_all(line, F.lit(pattern), 1), _unquote)
 
 
 def raw_csv_fields(line: Column) -> Column:

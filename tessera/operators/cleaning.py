@@ -73,11 +73,12 @@ def conform_columns(df: DataFrame, declared: StructType, match: bool = False) ->
 _WHOLE_NUMBER = r"^\s*[+-]?([0-9]+(\.0*)?|\.0+)\s*$"
 
 
-def coerce_value(value: Column, data_type: DataType) -> Column:
+def coerce_value(value: Column, data_type: DataType, whole_seconds: bool = False) -> Column:
     """Coerces one value to ``data_type`` leaving unreadable values null.
 
     Integers accept whole numbers written with a decimal point (``'12.0'``); strings are
-    stripped of surrounding white space; timestamps keep their microseconds.
+    stripped of surrounding white space; timestamps keep their microseconds unless
+    ``whole_seconds`` truncates them.
     """
     name = data_type.simpleString()
     if name in ("bigint", "int", "smallint", "tinyint"):
@@ -85,15 +86,23 @@ def coerce_value(value: Column, data_type: DataType) -> Column:
         return F.when(text.rlike(_WHOLE_NUMBER), F.trim(text).try_cast("decimal(38,0)").try_cast(name))
     if name == "string":
         return F.regexp_replace(value.cast("string"), r"^\s+|\s+$", "")
+    if name in ("timestamp", "timestamp_ntz"):
+        ts = value.try_cast(data_type)
+        return F.date_trunc("second", ts).cast(data_type) if whole_seconds else ts
     return value.try_cast(data_type)
 
 
-def coerce_to_schema(df: DataFrame, declared: StructType) -> DataFrame:
-    """Conforms ``df`` to ``declared`` and coerces every value to its declared type."""
-    present = set(df.columns)
+def coerce_to_schema(df: DataFrame, declared: StructType, whole_seconds: bool = False) -> DataFrame:
+    """Conforms ``df`` to ``declared`` (names matched case-insensitively, declared order,
+    missing columns null, extra columns dropped) and coerces every value to its type."""
+    present = {c.lower(): c for c in df.columns}
     return df.select(
         *[
-            (coerce_value(F.col(f.name), f.dataType) if f.name in present else F.lit(None))
+            (
+                coerce_value(F.col(present[f.name.lower()]), f.dataType, whole_seconds)
+                if f.name.lower() in present
+                else F.lit(None)
+            )
             .cast(f.dataType)
             .alias(f.name)
             for f in declared.fields
