@@ -52,13 +52,19 @@ def band_by_threshold(value: Column, bar: float = 20.0) -> Column:
     return F.when(value > F.lit(bar), F.lit("over")).when(value <= F.lit(bar), F.lit("below"))
 
 
-def conform_columns(df: DataFrame, declared: StructType, match: bool = False) -> DataFrame:
+def as_struct(declared: StructType | str) -> StructType:
+    """A schema given as a ``StructType`` or a DDL string."""
+    return declared if isinstance(declared, StructType) else StructType.fromDDL(declared)
+
+
+def conform_columns(df: DataFrame, declared: StructType | str, match: bool = False) -> DataFrame:
     """Conforms ``df`` to the ``declared`` fields, in declared order.
 
     Existing columns keep their values; a declared column the input lacks becomes a typed
     null; undeclared input columns are dropped when ``match`` is true and otherwise follow
     in input order.
     """
+    declared = as_struct(declared)
     present = set(df.columns)
     out = [
         F.col(f.name) if f.name in present else F.lit(None).cast(f.dataType).alias(f.name)
@@ -92,9 +98,10 @@ def coerce_value(value: Column, data_type: DataType, whole_seconds: bool = False
     return value.try_cast(data_type)
 
 
-def coerce_to_schema(df: DataFrame, declared: StructType, whole_seconds: bool = False) -> DataFrame:
+def coerce_to_schema(df: DataFrame, declared: StructType | str, whole_seconds: bool = False) -> DataFrame:
     """Conforms ``df`` to ``declared`` (names matched case-insensitively, declared order,
     missing columns null, extra columns dropped) and coerces every value to its type."""
+    declared = as_struct(declared)
     present = {c.lower(): c for c in df.columns}
     return df.select(
         *[

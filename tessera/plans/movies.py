@@ -11,7 +11,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tessera.functions.dates import day_spine, lookback_bounds, whole_days_between
 from tessera.operators.aggregates import group_values as gather_values
@@ -132,7 +131,7 @@ def fiscal_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-DEFAULT_AS_OF = dt.date(2026, 6, 30)
+DEFAULT_AS_OF = dt.date(2026, 6, 30)  # with the defaults below: 2026-06-23 to 2026-06-29
 
 
 def lookback_window_filter(
@@ -342,10 +341,161 @@ def copy_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return copy_catalog_table(spark, source, f"{dest_db}.members", f"{base}/copy")
 
 
-REVIEW_DECLARED = StructType.fromDDL("mid bigint, review_id bigint, rating int, review_lang string")
+REVIEW_DECLARED = "mid bigint, review_id bigint, rating int, review_lang string"
 
 
 def conform_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reviews conformed to a declared column list: missing columns null, extras dropped."""
     return conform(read_table(spark, tables_dir, "reviews"), REVIEW_DECLARED, match=True)
 
+
+
+# Reference SQL (DuckDB) stating what the jobs above return, over the tables as views.
+
+RATING_REVENUE_SQL = """
+WITH m AS (SELECT DISTINCT ON (mid) mid, title, price FROM movies),
+r AS (SELECT mid, avg(rating) AS avg_rating FROM reviews GROUP BY mid),
+g AS (SELECT mid, sum(quantity) AS q FROM movie_guests GROUP BY mid)
+SELECT m.mid, m.title, r.avg_rating, CAST(g.q * m.price AS DECIMAL(23,0)) AS revenue
+FROM m JOIN r USING (mid) JOIN g USING (mid)
+"""
+
+TOP_MOVIES_SQL = """
+WITH m AS (SELECT DISTINCT ON (mid) mid, title, price FROM movies),
+g AS (SELECT mid, sum(quantity) AS q FROM movie_guests GROUP BY mid),
+rev AS (SELECT m.mid, m.title, CAST(g.q * m.price AS DECIMAL(23,0)) AS revenue FROM m JOIN g USING (mid)
+        WHERE g.q IS NOT NULL AND m.price IS NOT NULL)
+SELECT row_number() OVER (ORDER BY revenue DESC, mid) AS rank, mid, title, revenue
+FROM rev ORDER BY revenue DESC, mid LIMIT 10
+"""
+
+MEMBER_PURCHASE_SQL = """
+WITH m AS (SELECT DISTINCT ON (mid) mid, price FROM movies),
+p AS (SELECT g.*, m.price FROM movie_guests g LEFT JOIN m USING (mid)),
+a AS (SELECT member_id, count(*) AS purchases, coalesce(sum(quantity), 0) AS total_quantity,
+             coalesce(sum(CAST(quantity AS DECIMAL(20,0)) * price), 0) AS spend,
+             count(DISTINCT mid) AS movies, min(create_ts) AS first_ts, max(create_ts) AS last_ts
+      FROM p GROUP BY member_id)
+SELECT mb.member_id, mb.member_name, coalesce(a.purchases, 0) AS purchases,
+       coalesce(a.total_quantity, 0) AS total_quantity, CAST(coalesce(a.spend, 0) AS DECIMAL(23,0)) AS spend,
+       coalesce(a.movies, 0) AS movies, a.first_ts, a.last_ts
+FROM members mb LEFT JOIN a USING (member_id)
+"""
+
+GROUP_VALUES_SQL = """
+SELECT mid, list(rating ORDER BY rating ASC NULLS LAST) AS ratings, count(*) AS n_reviews
+FROM reviews GROUP BY mid
+"""
+
+COGROUP_SQL = """
+WITH r AS (SELECT member_id, list(review_id ORDER BY review_id) AS review_ids FROM reviews GROUP BY member_id),
+g AS (SELECT member_id, list(mid ORDER BY mid) AS purchased_mids FROM movie_guests GROUP BY member_id)
+SELECT member_id, coalesce(r.review_ids, []) AS review_ids, coalesce(g.purchased_mids, []) AS purchased_mids
+FROM r FULL OUTER JOIN g USING (member_id)
+"""
+
+FISCAL_DAYS_SQL = """
+WITH w AS (SELECT CAST(substr(weekStart, 1, 10) AS DATE) AS s, CAST(substr(weekEnd, 1, 10) AS DATE) AS e,
+                  year, week, quarter, period FROM fiscal_weeks),
+d AS (SELECT CAST(unnest(generate_series(s, e, INTERVAL 1 DAY)) AS DATE) AS business_date, s, year, week, quarter, period
+      FROM w WHERE s <= e),
+f AS (SELECT business_date, year AS fiscal_year, week AS fiscal_week, quarter AS fiscal_quarter, period AS fiscal_period
+      FROM d QUALIFY row_number() OVER (PARTITION BY business_date ORDER BY s, year, week) = 1)
+"""
+
+FISCAL_LOOKUP_SQL = FISCAL_DAYS_SQL + """
+SELECT g.mid, g.member_id, g.create_ts, g.quantity, CAST(g.create_ts AS DATE) AS business_date,
+       f.fiscal_year, f.fiscal_week, f.fiscal_quarter, f.fiscal_period
+FROM movie_guests g LEFT JOIN f ON f.business_date = CAST(g.create_ts AS DATE)
+"""
+
+LOOKBACK_SQL = """
+SELECT mid, member_id, create_ts, quantity, DATE '2026-06-23' AS first_date, DATE '2026-06-29' AS last_date
+FROM movie_guests WHERE CAST(create_ts AS DATE) BETWEEN DATE '2026-06-23' AND DATE '2026-06-29'
+"""
+
+DAYS_BETWEEN_SQL = """
+SELECT member_id, min(create_ts) AS first_ts, max(create_ts) AS last_ts,
+       CAST(floor(epoch_us(max(create_ts) - min(create_ts)) / 86400000000) AS INTEGER) AS days
+FROM movie_guests WHERE create_ts IS NOT NULL GROUP BY member_id
+"""
+
+DATE_SPINE_SQL = """
+WITH s AS (SELECT member_id, CAST(min(create_ts) AS DATE) AS f, CAST(max(create_ts) AS DATE) AS l
+           FROM movie_guests WHERE create_ts IS NOT NULL GROUP BY member_id)
+SELECT member_id, CAST(unnest(generate_series(f, l, INTERVAL 1 DAY)) AS DATE) AS day FROM s
+"""
+
+GENERATE_RANGE_SQL = """
+SELECT mid, member_id, quantity, CAST(unnest(range(0, quantity)) AS BIGINT) AS i
+FROM movie_guests WHERE quantity > 0
+"""
+
+AUDIT_KEYS_SQL = """
+SELECT 'movies' AS table_name, 'duplicate_key' AS "check", CAST(mid AS VARCHAR) AS key_value, '' AS column_name, count(*) AS n_rows
+FROM movies WHERE mid IS NOT NULL GROUP BY mid HAVING count(*) > 1
+UNION ALL SELECT 'members', 'duplicate_key', CAST(member_id AS VARCHAR), '', count(*) FROM members
+  WHERE member_id IS NOT NULL GROUP BY member_id HAVING count(*) > 1
+UNION ALL SELECT 'reviews', 'duplicate_key', CAST(review_id AS VARCHAR), '', count(*) FROM reviews
+  WHERE review_id IS NOT NULL GROUP BY review_id HAVING count(*) > 1
+UNION ALL SELECT 'movie_guests', 'duplicate_key', CAST(mid AS VARCHAR) || '|' || CAST(member_id AS VARCHAR), '', count(*)
+  FROM movie_guests WHERE mid IS NOT NULL AND member_id IS NOT NULL GROUP BY mid, member_id HAVING count(*) > 1
+UNION ALL SELECT 'movies', 'null_key', '', '', count(*) FROM movies WHERE mid IS NULL HAVING count(*) > 0
+UNION ALL SELECT 'members', 'null_key', '', '', count(*) FROM members WHERE member_id IS NULL HAVING count(*) > 0
+UNION ALL SELECT 'reviews', 'null_key', '', '', count(*) FROM reviews WHERE review_id IS NULL HAVING count(*) > 0
+UNION ALL SELECT 'movie_guests', 'null_key', '', '', count(*) FROM movie_guests
+  WHERE mid IS NULL OR member_id IS NULL HAVING count(*) > 0
+UNION ALL SELECT 'movies', 'too_long', coalesce(CAST(mid AS VARCHAR), ''), 'title', count(*) FROM movies
+  WHERE length(title) > 45 GROUP BY mid
+UNION ALL SELECT 'members', 'too_long', coalesce(CAST(member_id AS VARCHAR), ''), 'member_name', count(*) FROM members
+  WHERE length(member_name) > 45 GROUP BY member_id
+UNION ALL SELECT 'reviews', 'too_long', coalesce(CAST(review_id AS VARCHAR), ''), 'review', count(*) FROM reviews
+  WHERE length(review) > 45 GROUP BY review_id
+"""
+
+AUDIT_FOREIGN_KEYS_SQL = """
+WITH c AS (
+  SELECT 'reviews' AS child_table, 'mid' AS fk_column, mid AS key_value FROM reviews
+  UNION ALL SELECT 'reviews', 'member_id', member_id FROM reviews
+  UNION ALL SELECT 'movie_guests', 'mid', mid FROM movie_guests
+  UNION ALL SELECT 'movie_guests', 'member_id', member_id FROM movie_guests),
+n AS (SELECT child_table, fk_column, key_value, count(*) AS n_rows FROM c WHERE key_value IS NOT NULL
+      GROUP BY ALL)
+SELECT CASE WHEN (fk_column = 'mid' AND key_value IN (SELECT mid FROM movies))
+              OR (fk_column = 'member_id' AND key_value IN (SELECT member_id FROM members))
+            THEN 'blocked' ELSE 'orphan' END AS kind,
+       child_table, fk_column, key_value, n_rows
+FROM n
+"""
+
+PARTITION_BY_TIME_SQL = """
+SELECT mid, member_id, create_ts, quantity, CAST(date_trunc('month', create_ts) AS DATE) AS part_month FROM movie_guests
+"""
+
+PARTITION_BY_RANGE_SQL = """
+SELECT review_id, review, rating, mid, member_id,
+       CASE WHEN member_id >= 0 AND member_id < 1000 THEN CAST(floor(member_id / 100) * 100 AS BIGINT) END AS range_start
+FROM reviews
+"""
+
+WRITE_CSV_SQL = """
+SELECT concat_ws(';', coalesce(CAST(mid AS VARCHAR), ''),
+       CASE WHEN title IS NULL THEN ''
+            WHEN title LIKE '%;%' OR title LIKE '%"%' OR title LIKE '%' || chr(10) || '%' OR title LIKE '%' || chr(13) || '%'
+            THEN '"' || replace(title, '"', '""') || '"' ELSE title END,
+       coalesce(CAST(CAST(price AS BIGINT) AS VARCHAR), '')) AS line
+FROM movies
+"""
+
+WRITE_JSON_SQL = "SELECT review_id, review, rating, mid, member_id, 5 AS key_count FROM reviews"
+
+EXPORT_TABLE_SQL = "SELECT mid, member_id, create_ts, quantity FROM movie_guests"
+
+DESCRIBE_TABLE_SQL = """
+SELECT * FROM (VALUES (1, 'mid', 'bigint', true), (2, 'title', 'string', true), (3, 'price', 'decimal(2,0)', true))
+  AS t(ordinal, column_name, data_type, nullable), (SELECT count(*) AS row_count FROM movies)
+"""
+
+COPY_TABLE_SQL = "SELECT member_id, member_name FROM members"
+
+CONFORM_COLUMNS_SQL = "SELECT mid, review_id, rating, CAST(NULL AS VARCHAR) AS review_lang FROM reviews"

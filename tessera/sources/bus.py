@@ -22,6 +22,21 @@ _NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 LINES_SCHEMA = "array<struct<sku:string,qty:bigint>>"
 
 
+def number_as_written(json_text: Column, field: str) -> Column:
+    """The literal text of a top-level JSON number field (``12.50`` stays ``12.50``), or ''.
+
+    JSON parsers normalise numbers (``12.50`` reads back as ``12.5``); this keeps the text
+    the producer wrote.  An escaped key inside a string value never matches.
+    """
+    return F.regexp_extract(json_text, '"' + field + r'"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+
+
+def text_as_written(json_text: Column, fields: Column, field: str) -> Column:
+    """A field's text: a string's content, or a number exactly as written; null when absent."""
+    literal = number_as_written(json_text, field)
+    return F.when(literal != "", literal).otherwise(fields[field])
+
+
 def utf8_text(data: Column) -> Column:
     """Bytes decoded as UTF-8, invalid sequences replaced by U+FFFD; null stays null."""
     return F.make_valid_utf8(data.cast("string"))
@@ -77,7 +92,7 @@ def order_events(records: DataFrame, topics: tuple[str, ...] | None = (ORDERS_TO
             integer_field(j["customer_id"]).alias("customer_id"),
             j["ts"].alias("ts_text"),
             epoch_text_to_timestamp(j["ts"]).alias("event_ts"),
-            j["amount"].alias("amount_text"),
+            text_as_written(F.col("value_text"), j, "amount").alias("amount_text"),
             number_field(j["amount"]).alias("amount"),
             j["lines"].alias("lines_text"),
         )
