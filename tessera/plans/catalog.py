@@ -58,3 +58,31 @@ def assign_surrogate_keys(spark: SparkSession, tables_dir: str, movies_table: st
         write_table(movies, target, location, "overwrite")
     write_table(result.select("mid", "title", F.lit(None).cast("decimal(2,0)").alias("price")), target, location, "append")
     return result
+
+
+# Reference SQL (DuckDB) stating what the jobs above return, over the tables as views.
+
+CLEAN_CATALOG_SQL = """
+WITH d AS (SELECT DISTINCT * FROM biopic_catalog),
+f AS (SELECT title, year_release,
+             CAST(round(CAST(box_office AS DECIMAL(38,10)) / 1000000, 2) AS DOUBLE) AS earnings,
+             country, type_of_subject, lead_actor_actress,
+             lead_actor_actress IS NOT NULL AS lead_actor_actress_known
+      FROM d WHERE box_office IS NOT NULL AND year_release >= 1990)
+SELECT *, rank() OVER (ORDER BY earnings DESC) AS rank FROM f
+"""
+
+CATALOG_SUBJECT_SQL = """
+WITH d AS (SELECT DISTINCT * FROM biopic_catalog)
+SELECT type_of_subject, country, CAST(floor(year_release / 10) * 10 AS INTEGER) AS decade, count(*) AS films,
+       sum(box_office) / 1000000.0 AS earnings_millions,
+       avg(CASE WHEN lead_actor_actress IS NOT NULL THEN 1.0 ELSE 0.0 END) AS known_lead_share
+FROM d WHERE box_office IS NOT NULL AND year_release IS NOT NULL GROUP BY ALL
+"""
+
+SURROGATE_KEYS_SQL = """
+WITH t AS (SELECT DISTINCT title FROM biopic_catalog
+           WHERE title IS NOT NULL AND title NOT IN (SELECT title FROM movies WHERE title IS NOT NULL)),
+m AS (SELECT coalesce(max(mid), 0) AS top FROM movies)
+SELECT title, CAST(top + row_number() OVER (ORDER BY title) AS BIGINT) AS mid FROM t, m
+"""

@@ -22,3 +22,33 @@ def log_alert_digest(spark: SparkSession, tables_dir: str, rules: Sequence[str]
 def job_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per log file: run start, end and duration, line counts per level, and a status."""
     return run_summary(read_table(spark, tables_dir, "job_log"))
+
+
+# Reference SQL (DuckDB) for the jobs above, with the default suppression rule.
+
+_JOB_SQL = "coalesce(nullif(regexp_extract(regexp_extract(log_file, '[^/]*$'), '^(.*)_[^_]*$', 1), ''), regexp_extract(log_file, '[^/]*$'))"
+
+LOG_ALERT_DIGEST_SQL = f"""
+WITH k AS (SELECT * FROM job_log
+           WHERE (contains(line, 'ERROR') OR contains(line, 'WARNING') OR contains(line, 'CRITICAL'))
+             AND NOT (contains(line, 'ERROR_BUDGET') AND contains(line, 'accepted')))
+SELECT log_file, {_JOB_SQL} AS job, count(*) AS n_lines,
+       '*`[' || {_JOB_SQL} || ']`*' || string_agg(chr(10) || '>' || line, '' ORDER BY line_number) AS message
+FROM k GROUP BY log_file
+"""
+
+JOB_RUN_SUMMARY_SQL = f"""
+WITH p AS (SELECT log_file, line,
+                  regexp_matches(line, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}} \\[(DEBUG|INFO|WARNING|ERROR|CRITICAL)\\] : ') AS rec
+           FROM job_log),
+q AS (SELECT log_file, CASE WHEN rec THEN strptime(substr(line, 1, 19), '%Y-%m-%d %H:%M:%S') END AS ts,
+             CASE WHEN rec THEN regexp_extract(line, '^.{{19}} \\[([A-Z]+)\\]', 1) END AS lvl FROM p)
+SELECT log_file, {_JOB_SQL} AS job, min(ts) AS started, max(ts) AS ended,
+       CAST(epoch(max(ts)) - epoch(min(ts)) AS BIGINT) AS duration_seconds, count(*) AS lines,
+       count_if(lvl = 'DEBUG') AS debug_lines, count_if(lvl = 'INFO') AS info_lines,
+       count_if(lvl = 'WARNING') AS warning_lines, count_if(lvl = 'ERROR') AS error_lines,
+       count_if(lvl = 'CRITICAL') AS critical_lines,
+       CASE WHEN count_if(lvl IN ('ERROR', 'CRITICAL')) > 0 THEN 'failed'
+            WHEN count_if(lvl = 'WARNING') > 0 THEN 'warning' ELSE 'ok' END AS status
+FROM q GROUP BY log_file
+"""

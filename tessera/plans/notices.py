@@ -103,3 +103,55 @@ def current_state(facts: DataFrame) -> DataFrame:
 def object_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per object: its live generation, size and type, or that it is deleted."""
     return current_state(generation_facts(_notices(spark, tables_dir)))
+
+
+# Reference SQL (DuckDB) for the jobs above.
+
+TIMESTAMP_TO_EPOCH_SQL = """
+WITH d AS (SELECT DISTINCT ON (message_id) message_id, attributes['eventTime'] AS t FROM bucket_notices)
+SELECT message_id, t AS event_time_text, CAST(floor(epoch_us(try_cast(t AS TIMESTAMPTZ)) / 1000000) AS BIGINT) AS epoch_seconds
+FROM d
+"""
+
+_PAYLOAD_SIZE = """CASE WHEN json_valid(decode(data))
+      AND regexp_matches(json_extract_string(decode(data), '$.size'), '^[+-]?[0-9]+$')
+     THEN CAST(json_extract_string(decode(data), '$.size') AS BIGINT) END"""
+
+BUCKET_DAILY_SQL = f"""
+WITH d AS (SELECT DISTINCT ON (message_id) * FROM bucket_notices),
+e AS (SELECT attributes['bucketId'] AS bucketId, CAST(try_cast(attributes['eventTime'] AS TIMESTAMPTZ) AS DATE) AS day,
+             attributes['eventType'] AS et, attributes['objectId'] AS oid,
+             attributes['overwroteGeneration'] IS NOT NULL AS overwrote,
+             attributes['overwrittenByGeneration'] IS NOT NULL AS overwritten,
+             {_PAYLOAD_SIZE} AS size
+      FROM d)
+SELECT bucketId, day, count_if(et = 'OBJECT_FINALIZE') AS finalized,
+       count_if(et = 'OBJECT_FINALIZE' AND overwrote) AS overwrites,
+       count_if(et = 'OBJECT_DELETE' AND NOT overwritten) AS deleted,
+       count_if(et = 'OBJECT_METADATA_UPDATE') AS metadata_updates,
+       CAST(coalesce(sum(CASE WHEN et = 'OBJECT_FINALIZE' THEN size END), 0) AS BIGINT) AS bytes_finalized,
+       count(DISTINCT oid) AS objects
+FROM e GROUP BY ALL
+"""
+
+OBJECT_STATE_SQL = f"""
+WITH d AS (SELECT DISTINCT ON (message_id) * FROM bucket_notices),
+e AS (SELECT attributes['bucketId'] AS bucket, attributes['objectId'] AS name,
+             CASE WHEN regexp_matches(attributes['objectGeneration'], '^[+-]?[0-9]+$')
+                  THEN try_cast(attributes['objectGeneration'] AS BIGINT) END AS generation,
+             attributes['eventType'] AS et, {_PAYLOAD_SIZE} AS size,
+             CASE WHEN json_valid(decode(data)) THEN json_extract_string(decode(data), '$.contentType') END AS ct,
+             try_cast(attributes['eventTime'] AS TIMESTAMPTZ) AS t
+      FROM d),
+g AS (SELECT bucket, name, generation, bool_or(et = 'OBJECT_FINALIZE') AS fin, bool_or(et = 'OBJECT_DELETE') AS del,
+             max(CASE WHEN et = 'OBJECT_FINALIZE' THEN size END) AS size,
+             max(CASE WHEN et = 'OBJECT_FINALIZE' THEN ct END) AS ct, max(t) AS t
+      FROM e GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY bucket, name ORDER BY (fin AND NOT del) DESC, generation DESC NULLS LAST) AS rn,
+             bool_or(fin AND NOT del) OVER (PARTITION BY bucket, name) AS is_live,
+             max(t) OVER (PARTITION BY bucket, name) AS last_event_time
+      FROM g)
+SELECT bucket, name, generation, is_live, CASE WHEN fin THEN size END AS size, CASE WHEN fin THEN ct END AS content_type,
+       last_event_time
+FROM r WHERE rn = 1
+"""

@@ -67,3 +67,26 @@ def pool_estimates(samples: DataFrame, sample: str, serial: str, max_samples: in
 def pooled_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pool estimates over the order-status samples of ``orders``."""
     return pool_estimates(read_table(spark, tables_dir, "orders"), "o_orderstatus", "o_orderkey")
+
+
+# Reference SQL (DuckDB) for the jobs above.
+
+ESTIMATE_POPULATION_SQL = """
+SELECT o_orderpriority, max(o_orderkey) AS m, count(*) AS k,
+       max(o_orderkey) + (max(o_orderkey) - count(*)) / count(*) AS estimate
+FROM orders GROUP BY o_orderpriority
+"""
+
+POOLED_ESTIMATES_SQL = """
+WITH s AS (SELECT o_orderstatus AS st, max(o_orderkey) AS m, count(*) AS k,
+                  row_number() OVER (ORDER BY o_orderstatus) - 1 AS i
+           FROM orders WHERE o_orderstatus IS NOT NULL GROUP BY o_orderstatus),
+n AS (SELECT count(*) AS n FROM s),
+p AS (SELECT unnest(range(1, CAST(pow(2, n) AS BIGINT))) AS pool_id FROM n),
+e AS (SELECT string_agg(st, '+' ORDER BY st) AS pool, CAST(count(*) AS INTEGER) AS n_samples,
+             max(m) AS m, CAST(sum(k) AS BIGINT) AS k
+      FROM p JOIN s ON ((pool_id >> i) & 1) = 1 GROUP BY pool_id)
+SELECT pool, n_samples, m, k, m + (m - k) / k AS estimate,
+       avg(m + (m - k) / k) OVER () AS mean_estimate, median(m + (m - k) / k) OVER () AS median_estimate
+FROM e
+"""
