@@ -38,3 +38,12 @@ def word_count(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
         F.substring_index("value", ": ", -1).cast("long").alias("count"),
         F.col("value").alias("line"),
     )
+
+
+# Reference SQL (DuckDB) for the word count.
+
+WORD_COUNT_SQL = r"""
+SELECT word, count(*) AS count, word || ': ' || CAST(count(*) AS VARCHAR) AS line
+FROM (SELECT unnest(regexp_extract_all(text, '[\p{L}\p{N}_'']+')) AS word FROM documents)
+GROUP BY word
+"""
