@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators.udfs import flat_map, keep_where, map_column
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_spread, read_table
 
 
 def purchase_size(quantity: pd.Series) -> pd.Series:
@@ -52,5 +52,5 @@ def sentences(min_words: int):
 
 def udtf_flat_map(spark: SparkSession, tables_dir: str, min_words: int = 5) -> DataFrame:
     """Every sentence of at least ``min_words`` words of every document, one row each."""
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    docs = read_spread(spark, tables_dir, "documents").select("doc_id", "text")
     return flat_map(docs, sentences(min_words), "doc_id bigint, sentence_no int, words int, sentence string")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tessera.functions.text import count_line, tokens
 from tessera.session import work_dir
 from tessera.sinks.files import write_text
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_spread, read_table
 
 
 def count_words(lines: DataFrame, text: str = "value") -> DataFrame:
@@ -28,7 +28,7 @@ def word_count(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
     The texts are split into lines first (a token never spans a line break), the counts
     are written as text files, and the result is returned.
     """
-    docs = read_table(spark, tables_dir, "documents")
+    docs = read_spread(spark, tables_dir, "documents")
     lines = docs.select(F.explode(F.split(F.col("text"), r"\r?\n|\r")).alias("value"))
     target = out_dir or work_dir(spark, "word_count")
     write_text(count_words(lines), "line", target)

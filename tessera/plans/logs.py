@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators.logs import alert_digest, run_summary
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_spread, read_table
 
 # Suppression rules applied by default: the error-budget report of a load that was
 # accepted mentions ERROR without being a problem.
@@ -16,12 +16,12 @@ DEFAULT_SUPPRESSION_RULES = ("ERROR_BUDGET,accepted",)
 
 def log_alert_digest(spark: SparkSession, tables_dir: str, rules: Sequence[str] = DEFAULT_SUPPRESSION_RULES) -> DataFrame:
     """Per log file, one chat alert quoting its error, warning and critical lines."""
-    return alert_digest(read_table(spark, tables_dir, "job_log"), rules)
+    return alert_digest(read_spread(spark, tables_dir, "job_log"), rules)
 
 
 def job_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per log file: run start, end and duration, line counts per level, and a status."""
-    return run_summary(read_table(spark, tables_dir, "job_log"))
+    return run_summary(read_spread(spark, tables_dir, "job_log"))
 
 
 # Reference SQL (DuckDB) for the jobs above, with the default suppression rule.

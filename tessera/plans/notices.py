@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from tessera.functions.dates import epoch_seconds_floor, parse_instant, utc_date
 from tessera.sources.notices import distinct_messages, payload_fields, whole_number
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_spread, read_table
 
 FINALIZE, DELETE, METADATA = "OBJECT_FINALIZE", "OBJECT_DELETE", "OBJECT_METADATA_UPDATE"
 
 
 def _notices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return distinct_messages(read_table(spark, tables_dir, "bucket_notices"))
+    return distinct_messages(read_spread(spark, tables_dir, "bucket_notices"))
 
 
 def timestamp_to_epoch(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from tessera.operators.joins import attach_fiscal
 from tessera.session import unique_name, use_utc, work_dir
 from tessera.sinks.tables import replace_partition, write_table
 from tessera.sources.order_feed import SUBTOTAL, is_data_line, is_valid_order, parsed_orders
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_spread, read_table
 
 
 def taxed_cost_means(spark: SparkSession, tables_dir: str, rate: float = DEFAULT_TAX_RATE) -> DataFrame:
@@ -28,7 +28,7 @@ def taxed_cost_means(spark: SparkSession, tables_dir: str, rate: float = DEFAULT
     repeated lines and refunds (negative subtotals) count each time.
     """
     use_utc(spark)
-    rows = parsed_orders(read_table(spark, tables_dir, "order_feed")).filter(
+    rows = parsed_orders(read_spread(spark, tables_dir, "order_feed")).filter(
         is_data_line()
         & (F.col("n_fields") == 6)
         & F.col("customer_id_int").isNotNull()
@@ -49,7 +49,7 @@ def _trimmed(c: str):
 
 
 def _feed(spark: SparkSession, tables_dir: str, ascii_only: bool = False) -> DataFrame:
-    return parsed_orders(read_table(spark, tables_dir, "order_feed"), ascii_only=ascii_only)
+    return parsed_orders(read_spread(spark, tables_dir, "order_feed"), ascii_only=ascii_only)
 
 
 def valid_orders(parsed: DataFrame, trim_brand: bool = True) -> DataFrame:
@@ -226,4 +226,4 @@ def clean_orders(rate: float = DEFAULT_TAX_RATE):
 
 def composite_transform(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The order-cleaning chain run as one transformation over the order drops."""
-    return read_table(spark, tables_dir, "order_feed").transform(clean_orders())
+    return read_spread(spark, tables_dir, "order_feed").transform(clean_orders())

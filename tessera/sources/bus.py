@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import epoch_text_to_timestamp
+from tessera.operators.columns import add_once
 
 ORDERS_TOPIC = "store-orders"
 VISITS_TOPIC = "store-visits"
@@ -42,9 +43,22 @@ def utf8_text(data: Column) -> Column:
     return F.make_valid_utf8(data.cast("string"))
 
 
+# Top-level fields of an order or visit event, all read as text (a string's content, a
+# number's digits, a nested value's JSON), plus the parser's record of malformed input.
+EVENT_FIELDS = ("event_id", "event_type", "store_number", "customer_id", "ts", "amount", "currency", "lines", "note")
+_CORRUPT = "_corrupt_record"
+_EVENT_TEXT_SCHEMA = ", ".join(f"{f} string" for f in EVENT_FIELDS + (_CORRUPT,))
+
+
 def value_fields(value_text: Column) -> Column:
-    """Map of the top-level fields of a JSON object as text; null when not an object."""
-    return F.from_json(value_text, "map<string,string>")
+    """The event fields of a JSON value as text, in one parse.  ``_corrupt_record`` holds
+    the text when the value is not a JSON object (a bare string, an array, truncated)."""
+    return F.from_json(value_text, _EVENT_TEXT_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT})
+
+
+def is_json_object(value_text: Column, fields: Column) -> Column:
+    """True when the value parsed as a JSON object."""
+    return value_text.isNotNull() & fields[_CORRUPT].isNull()
 
 
 def integer_field(text: Column) -> Column:
@@ -63,10 +77,11 @@ def float_field(text: Column) -> Column:
 
 
 def decoded(records: DataFrame) -> DataFrame:
-    """Adds ``key_text``, ``value_text`` and ``j`` (the value's field map, null if not an object)."""
-    return records.withColumn("key_text", utf8_text(F.col("key"))).withColumn(
-        "value_text", utf8_text(F.col("value"))
-    ).withColumn("j", value_fields(F.col("value_text")))
+    """Adds ``key_text``, ``value_text``, ``j`` (the value's event fields as text) and
+    ``is_object`` (whether the value is a JSON object)."""
+    texts = records.withColumn("key_text", utf8_text(F.col("key"))).withColumn("value_text", utf8_text(F.col("value")))
+    parsed = add_once(texts, "j", value_fields(F.col("value_text")))
+    return parsed.withColumn("is_object", is_json_object(F.col("value_text"), F.col("j")))
 
 
 def order_events(records: DataFrame, topics: tuple[str, ...] | None = (ORDERS_TOPIC,)) -> DataFrame:
@@ -79,7 +94,7 @@ def order_events(records: DataFrame, topics: tuple[str, ...] | None = (ORDERS_TO
     j = F.col("j")
     return (
         decoded(src)
-        .filter(j.isNotNull())
+        .filter(F.col("is_object"))
         .select(
             "topic",
             "partition",

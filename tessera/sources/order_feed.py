@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.csvline import is_blank, split_csv_line
+from tessera.operators.columns import add_once
 
 # The declared order columns, in their standard order.
 ORDER_COLUMNS = (
@@ -85,14 +86,10 @@ def order_fields(feed: DataFrame, ascii_only: bool = False) -> DataFrame:
     ``ascii_only`` non-ASCII characters are removed from each line before parsing.
     """
     text = F.regexp_replace("line", r"[^\x00-\x7F]", "") if ascii_only else F.col("line")
-    lines = feed.select(
-        "file_path",
-        "line_number",
-        "line",
-        split_csv_line(text).alias("fields"),
-        is_blank(text).alias("is_blank"),
-        text.alias("_text"),
-    ).withColumn("is_header", may_be_header(F.col("_text")) & is_header_fields(F.col("fields")))
+    raw = feed.select("file_path", "line_number", "line", is_blank(text).alias("is_blank"), text.alias("_text"))
+    lines = add_once(raw, "fields", split_csv_line(F.col("_text"))).withColumn(
+        "is_header", may_be_header(F.col("_text")) & is_header_fields(F.col("fields"))
+    )
 
     headers = (
         lines.filter("is_header")
