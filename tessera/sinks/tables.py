@@ -62,42 +62,48 @@ def replace_partition(df: DataFrame, name: str, location: str, partition_col: st
     spark.catalog.dropTempView(view)
 
 
-def upsert_by_key(updates: DataFrame, target: str, key: Sequence[str], buckets: int = 64) -> DataFrame:
+def upsert_by_key(
+    updates: DataFrame, target: str, key: Sequence[str], partition: Column | None = None, buckets: int = 64
+) -> DataFrame:
     """Replaces the rows of ``target`` (a Parquet folder) whose ``key`` appears in ``updates``.
 
-    Rows are spread over ``buckets`` hash partitions of the key; only the buckets that the
-    update touches are read, merged and rewritten (dynamic partition overwrite), so the
-    cost follows the update, not the table.  Applying the same update twice gives the
-    same table, which makes it safe to replay a streaming batch.
+    Rows are stored in partitions given by ``partition`` (an expression that depends only
+    on the key, such as an event's date) or else by ``buckets`` hash buckets of the key.
+    Only the partitions an update touches are read, merged and rewritten (dynamic
+    partition overwrite), so the cost follows the update rather than the table; applying
+    the same update twice gives the same table, which makes streaming replays safe.
+    Without a table format that offers MERGE, this is the narrowest rewrite Parquet allows.
     """
     spark = updates.sparkSession
-    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).cast("int")
-    fresh = updates.withColumn("_bucket", bucket)
-    try:
-        current = spark.read.parquet(target)
-    except Exception:
-        current = None
-    if current is not None:
-        touched = fresh.select("_bucket").distinct()
-        kept = current.join(F.broadcast(touched), "_bucket", "left_semi").join(
-            fresh.select(*key), list(key), "left_anti"
-        )
-        merged = kept.unionByName(fresh.select(*kept.columns))
-    else:
+    part = partition if partition is not None else F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets))
+    fresh = updates.withColumn("_part", part)
+    current = _read_if_present(spark, target)
+    if current is None:
         merged = fresh
-    merged = merged.checkpoint(eager=True)
+    else:
+        touched = fresh.select("_part").distinct()
+        kept = current.join(F.broadcast(touched), "_part", "left_semi").join(fresh.select(*key), list(key), "left_anti")
+        merged = kept.unionByName(fresh.select(*kept.columns)).checkpoint(eager=True)
     (
-        merged.write.mode("overwrite")
+        merged.repartition("_part")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("_bucket")
+        .partitionBy("_part")
         .parquet(target)
     )
     return merged
 
 
+def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except Exception:
+        return None
+
+
 def read_upserted(spark: SparkSession, target: str) -> DataFrame:
     """The current rows of a folder maintained by ``upsert_by_key``."""
-    return spark.read.parquet(target).drop("_bucket")
+    return spark.read.parquet(target).drop("_part")
 
 
 def copy_table(spark: SparkSession, source: str, destination: str, location: str) -> DataFrame:
