@@ -81,8 +81,11 @@ def upsert_by_key(
     if current is None:
         merged = fresh
     else:
-        touched = fresh.select("_part").distinct()
-        kept = current.join(F.broadcast(touched), "_part", "left_semi").join(fresh.select(*key), list(key), "left_anti")
+        touched = fresh.select(F.col("_part").alias("_touched")).distinct()
+        in_touched = current.join(F.broadcast(touched), current["_part"].eqNullSafe(touched["_touched"]), "left_semi")
+        replaced = fresh.select(*[F.col(k).alias(f"_new_{k}") for k in key])
+        same_key = [in_touched[k].eqNullSafe(replaced[f"_new_{k}"]) for k in key]
+        kept = in_touched.join(replaced, same_key, "left_anti")
         merged = kept.unionByName(fresh.select(*kept.columns)).checkpoint(eager=True)
     (
         merged.repartition("_part")
