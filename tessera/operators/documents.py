@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tessera.operators.ordering import global_positions, top_k
+from tessera.session import scalar
 
 log = logging.getLogger(__name__)
 
@@ -87,9 +88,10 @@ def update_many(coll: DataFrame, where: Column, set_fields: Mapping[str, Column]
 
 def update_one(coll: DataFrame, where: Column, set_fields: Mapping[str, Column], unset: Sequence[str] = ()) -> DataFrame:
     """Like ``update_many`` on the matching document with the lowest ``_id`` only."""
-    first = coll.filter(where).agg(F.min("_id").alias("_first"))
-    marked = coll.crossJoin(F.broadcast(first))
-    return _apply_update(marked, F.col("_id") == F.col("_first"), set_fields, unset).drop("_first")
+    first = scalar(coll.filter(where), F.min("_id"))
+    if first is None:
+        return coll
+    return _apply_update(coll, F.col("_id") == F.lit(first), set_fields, unset)
 
 
 def conform_struct(value: Column, target: StructType, source: StructType) -> Column:

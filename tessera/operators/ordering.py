@@ -60,12 +60,10 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, out: str = "rank") ->
     return head.withColumn(out, F.row_number().over(Window.orderBy(*order)).cast("long"))
 
 
-def assign_surrogate_keys(new_keys: DataFrame, key: str, start_after: Column | int, out: str = "id") -> DataFrame:
+def assign_surrogate_keys(new_keys: DataFrame, key: str, start_after: int, out: str = "id") -> DataFrame:
     """Numbers the distinct ``key`` values of ``new_keys`` consecutively after ``start_after``.
 
     Keys are numbered in ascending order; the result does not depend on partitioning.
-    ``start_after`` may be a literal or a one-row column expression joined in.
     """
     ranked = global_positions(new_keys.select(key).distinct(), [F.col(key).asc()], out="_pos")
-    base = start_after if isinstance(start_after, Column) else F.lit(start_after)
-    return ranked.select(key, (base + F.col("_pos")).cast("long").alias(out))
+    return ranked.select(key, (F.lit(start_after) + F.col("_pos")).cast("long").alias(out))

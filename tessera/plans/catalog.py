@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.cleaning import drop_missing, flag_present, scale_round
 from tessera.operators.ordering import assign_surrogate_keys as number_after, global_positions
-from tessera.session import unique_name, work_dir
+from tessera.session import scalar, unique_name, work_dir
 from tessera.sinks.tables import write_table
 from tessera.sources.tables import read_table
 
@@ -49,9 +49,8 @@ def assign_surrogate_keys(spark: SparkSession, tables_dir: str, movies_table: st
     titles = read_table(spark, tables_dir, "biopic_catalog").select("title").filter(F.col("title").isNotNull())
     known = movies.select("title").filter(F.col("title").isNotNull())
     new_titles = titles.join(known, "title", "left_anti")
-    top = movies.agg(F.coalesce(F.max("mid"), F.lit(0)).cast("long").alias("_m"))
-    numbered = number_after(new_titles, "title", 0, out="_pos").crossJoin(F.broadcast(top))
-    result = numbered.select("title", (F.col("_m") + F.col("_pos")).alias("mid"))
+    top = scalar(movies, F.coalesce(F.max("mid"), F.lit(0)).cast("long"))
+    result = number_after(new_titles, "title", top, out="mid")
     target = movies_table or unique_name("movies")
     location = work_dir(spark, "assign_surrogate_keys")
     if movies_table is None:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tessera.functions.text import count_line, tokens
 from tessera.session import work_dir
 from tessera.sinks.files import write_text
-from tessera.sources.tables import read_spread, read_table
+from tessera.sources.tables import read_spread
 
 
 def count_words(lines: DataFrame, text: str = "value") -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.operators.logs import alert_digest, run_summary
-from tessera.sources.tables import read_spread, read_table
+from tessera.sources.tables import read_spread
 
 # Suppression rules applied by default: the error-budget report of a load that was
 # accepted mentions ERROR without being a problem.

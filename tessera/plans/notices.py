@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.dates import epoch_seconds_floor, parse_instant, utc_date
 from tessera.sources.notices import distinct_messages, payload_fields, whole_number
-from tessera.sources.tables import read_spread, read_table
+from tessera.sources.tables import read_spread
 
 FINALIZE, DELETE, METADATA = "OBJECT_FINALIZE", "OBJECT_DELETE", "OBJECT_METADATA_UPDATE"
 

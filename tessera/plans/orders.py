@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tessera.operators.aggregates import mean_by_key
 from tessera.operators.cleaning import DEFAULT_TAX_RATE, add_tax
 from tessera.operators.joins import attach_fiscal
-from tessera.session import unique_name, use_utc, work_dir
+from tessera.session import scalar, unique_name, use_utc, work_dir
 from tessera.sinks.tables import replace_partition, write_table
 from tessera.sources.order_feed import SUBTOTAL, is_data_line, is_valid_order, parsed_orders
 from tessera.sources.tables import read_spread, read_table
@@ -68,19 +68,19 @@ def valid_orders(parsed: DataFrame, trim_brand: bool = True) -> DataFrame:
 def order_value_segments(spark: SparkSession, tables_dir: str, rate: float = DEFAULT_TAX_RATE, table: str | None = None) -> DataFrame:
     """Every valid order line with its taxed subtotal and a High/Low label against the mean.
 
-    The global mean is a one-row aggregate joined back by broadcast, in the same plan as
-    the labelling; the labelled rows are appended to ``table`` (created when absent).
+    The valid rows are parsed once and staged in the shared work folder; the global mean
+    is read from the staged rows and applied as a literal, and the labelled rows are
+    appended to ``table`` (created when absent).
     """
-    rows = valid_orders(_feed(spark, tables_dir), trim_brand=False)
-    mean = rows.agg(F.avg(SUBTOTAL).alias("_mean"))
-    labelled = (
-        add_tax(rows, SUBTOTAL, "ORDER_SUBTOTAL_AFTER_TAX", rate)
-        .crossJoin(F.broadcast(mean))
-        .withColumn("LTV", F.when(F.col(SUBTOTAL) > F.col("_mean"), F.lit("High")).otherwise(F.lit("Low")))
-        .drop("_mean")
+    base = work_dir(spark, "order_value_segments")
+    valid_orders(_feed(spark, tables_dir), trim_brand=False).write.parquet(f"{base}/valid")
+    rows = spark.read.parquet(f"{base}/valid")
+    mean = scalar(rows, F.avg(SUBTOTAL))
+    labelled = add_tax(rows, SUBTOTAL, "ORDER_SUBTOTAL_AFTER_TAX", rate).withColumn(
+        "LTV", F.when(F.col(SUBTOTAL) > F.lit(mean), F.lit("High")).otherwise(F.lit("Low"))
     )
     name = table or unique_name("order_value_segments")
-    write_table(labelled, name, work_dir(spark, "order_value_segments"), "append")
+    write_table(labelled, name, f"{base}/table", "append")
     return spark.table(name)
 
 

@@ -58,9 +58,16 @@ def pool_estimates(samples: DataFrame, sample: str, serial: str, max_samples: in
         )
         .withColumn("estimate", serial_estimate(F.col("m"), F.col("k")))
     )
-    summary = pools.agg(F.avg("estimate").alias("mean_estimate"), F.median("estimate").alias("median_estimate"))
-    return pools.crossJoin(F.broadcast(summary)).select(
-        "pool", "n_samples", "m", "k", "estimate", "mean_estimate", "median_estimate"
+    pools = pools.checkpoint(eager=True)
+    summary = pools.agg(F.avg("estimate").alias("mean"), F.median("estimate").alias("median")).first()
+    return pools.select(
+        "pool",
+        "n_samples",
+        "m",
+        "k",
+        "estimate",
+        F.lit(summary["mean"]).cast("double").alias("mean_estimate"),
+        F.lit(summary["median"]).cast("double").alias("median_estimate"),
     )
 
 

@@ -58,6 +58,15 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return df
 
 
+def scalar(df: DataFrame, expr):
+    """The single value of a one-row aggregate (``df.agg(expr)``), fetched to the driver.
+
+    Used for global constants (a mean, a maximum, a count) that later expressions take as
+    literals, instead of joining a one-row frame to every row.
+    """
+    return df.agg(expr.alias("_value")).first()["_value"]
+
+
 def unique_name(prefix: str) -> str:
     """A table name that no earlier run has used."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tessera.session import scalar
+
 
 def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
@@ -130,8 +132,7 @@ def describe_table(spark: SparkSession, table: DataFrame) -> DataFrame:
         [(i + 1, f.name, f.dataType.simpleString(), f.nullable) for i, f in enumerate(table.schema.fields)],
         "ordinal int, column_name string, data_type string, nullable boolean",
     )
-    count = table.agg(F.count(F.lit(1)).alias("row_count"))
-    return columns.crossJoin(F.broadcast(count))
+    return columns.withColumn("row_count", F.lit(scalar(table, F.count(F.lit(1)))).cast("long"))
 
 
 def drop_table(spark: SparkSession, name: str) -> DataFrame:
