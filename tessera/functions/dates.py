@@ -33,7 +33,8 @@ def parse_instant(text: Column) -> Column:
     or a bare date (midnight UTC) to an instant, keeping microseconds; else null."""
     date = F.regexp_extract(text, _INSTANT, 1)
     clock = F.regexp_extract(text, _INSTANT, 2)
-    fraction = F.substring(F.concat(F.regexp_extract(text, _INSTANT, 3), F.lit("000000")), 1, 7)
+    given = F.regexp_extract(text, _INSTANT, 3)
+    fraction = F.when(given == "", F.lit(".000000")).otherwise(F.substring(F.concat(given, F.lit("000000")), 1, 7))
     zone = F.regexp_extract(text, _INSTANT, 4)
     offset = F.when((zone == "") | (zone == "Z"), F.lit("+00:00")).otherwise(
         F.regexp_replace(zone, r"^([+-][0-9]{2}):?([0-9]{2})$", "$1:$2")
@@ -42,7 +43,7 @@ def parse_instant(text: Column) -> Column:
         date,
         F.lit("T"),
         F.when(clock == "", F.lit("00:00:00")).otherwise(clock),
-        F.when(fraction == "", F.lit(".000000")).otherwise(fraction),
+        fraction,
         offset,
     )
     return F.when(text.rlike(_INSTANT), F.try_to_timestamp(iso, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")))
