@@ -30,3 +30,48 @@ CASES = [
 def test_matches_reference_sql(spark, data_root, scale, job, sql):
     folder = os.path.join(data_root, scale)
     assert_matches(job(spark, folder), sql, folder)
+
+
+def _reference_roundtrip(record):
+    """The declared fields of one order event as the canonical JSON text, in plain Python."""
+    import json
+    import re
+
+    text = record["value"].decode("utf-8", "replace")
+    try:
+        obj = json.loads(text)
+    except ValueError:
+        return None
+    if not isinstance(obj, dict):
+        return None
+    out = {}
+    if isinstance(obj.get("event_id"), str):
+        out["event_id"] = obj["event_id"]
+    if isinstance(obj.get("store_number"), int) and not isinstance(obj.get("store_number"), bool):
+        out["store_number"] = obj["store_number"]
+    raw = re.search(r'"amount"\s*:\s*(-?[0-9][0-9.eE+-]*)', text)
+    if raw:
+        out["amount"] = raw.group(1)
+    elif isinstance(obj.get("amount"), str):
+        out["amount"] = obj["amount"]
+    if isinstance(obj.get("lines"), list):
+        out["lines"] = [
+            {k: v for k, v in (("sku", x.get("sku")), ("qty", x.get("qty"))) if v is not None}
+            for x in obj["lines"]
+        ]
+    return json.dumps(out, separators=(",", ":"), ensure_ascii=False)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_json_roundtrip_matches_plain_python(spark, data_root, scale):
+    import pyarrow.parquet as pq
+
+    folder = os.path.join(data_root, scale)
+    want = {}
+    for r in pq.read_table(os.path.join(folder, "bus_records.parquet")).to_pylist():
+        if r["topic"] == "store-orders" and r["value"] is not None:
+            j = _reference_roundtrip(r)
+            if j is not None:
+                want[(r["topic"], r["partition"], r["offset"])] = j
+    got = {(r.topic, r.partition, r.offset): r.json for r in bus.json_roundtrip(spark, folder).collect()}
+    assert got == want
