@@ -13,8 +13,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Upper bound on the rows of a dimension that a join may broadcast.  Every broadcast in
-# the library goes through ``bounded_broadcast``, which checks the real row count first.
+# Upper bound on the rows of a dimension that a join may broadcast.  Every broadcast of a
+# table in the library is preceded by a check of its real row count against this bound.
 BROADCAST_MAX_ROWS = 200_000
 
 
@@ -46,6 +46,11 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def within_rows(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """Whether ``df`` holds at most ``max_rows`` rows (counts at most ``max_rows + 1``)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Broadcast ``df`` when it holds at most ``max_rows`` rows, else leave it to the planner.
 
@@ -53,9 +58,7 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     Past the bound the join falls back to a shuffle join, where adaptive execution can
     still split skewed keys.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if within_rows(df, max_rows) else df
 
 
 def scalar(df: DataFrame, expr):
