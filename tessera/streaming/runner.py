@@ -47,15 +47,44 @@ def kafka_stream(spark: SparkSession, bootstrap_servers: str, pattern: str, **op
     return reader.load()
 
 
-def run_until_caught_up(writer: DataStreamWriter, checkpoint: str, path: str | None = None) -> None:
-    """Runs a streaming write over all available input, then stops; failures are raised."""
+_NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+
+
+def run_until_caught_up(
+    writer: DataStreamWriter, checkpoint: str, path: str | None = None, no_data_batches: bool = True
+) -> None:
+    """Runs a streaming write over all available input, then stops; failures are raised.
+
+    ``no_data_batches=False`` skips the extra micro-batch that only advances the watermark
+    (state is then cleaned up with the next data); it suits sinks in update mode, which
+    have already received every changed row.
+    """
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
-    handle = query.start(path) if path else query.start()
+    spark = SparkSession.getActiveSession()
+    previous = spark.conf.get(_NO_DATA_BATCHES, None) if spark is not None else None
+    if spark is not None and not no_data_batches:
+        spark.conf.set(_NO_DATA_BATCHES, "false")
+    try:
+        handle = query.start(path) if path else query.start()
+    finally:
+        if spark is not None and not no_data_batches:
+            if previous is None:
+                spark.conf.unset(_NO_DATA_BATCHES)
+            else:
+                spark.conf.set(_NO_DATA_BATCHES, previous)
     handle.awaitTermination()
     if handle.exception() is not None:
         raise handle.exception()
 
 
-def for_each_batch(df: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str, output_mode: str = "append") -> None:
+def for_each_batch(
+    df: DataFrame,
+    fn: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    output_mode: str = "append",
+    no_data_batches: bool = True,
+) -> None:
     """Runs ``fn(batch, batch_id)`` on each micro-batch until caught up."""
-    run_until_caught_up(df.writeStream.outputMode(output_mode).foreachBatch(fn), checkpoint)
+    run_until_caught_up(
+        df.writeStream.outputMode(output_mode).foreachBatch(fn), checkpoint, no_data_batches=no_data_batches
+    )
