@@ -94,3 +94,20 @@ def run_summary(lines: DataFrame) -> DataFrame:
         *[f"{lvl.lower()}_lines" for lvl in LEVELS],
         status.alias("status"),
     )
+
+
+def problem_lines(lines: DataFrame, rules: Sequence[str] = ()) -> DataFrame:
+    """Problem lines (ERROR, WARNING or CRITICAL anywhere) not matched by a suppression rule,
+    with the record fields split out where the line has the standard prefix."""
+    kept = lines.filter(is_problem_line(F.col("line")) & ~is_suppressed(F.col("line"), rules))
+    record = F.col("line").rlike(_RECORD)
+    fields = r"^(\S+ \S+) \[([A-Z]+)\] : <([^>]*)> : (.*)$"
+    return kept.select(
+        "log_file",
+        "line_number",
+        "line",
+        F.when(record, F.to_timestamp_ntz(F.regexp_extract("line", _RECORD, 1), F.lit("yyyy-MM-dd HH:mm:ss"))).alias("logged_at"),
+        F.when(record, F.regexp_extract("line", _RECORD, 2)).alias("level"),
+        F.when(record, F.nullif(F.regexp_extract("line", fields, 3), F.lit(""))).alias("origin"),
+        F.when(record, F.regexp_extract("line", fields, 4)).alias("message"),
+    )

@@ -95,7 +95,7 @@ def member_purchase_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.min("first_ts").alias("first_ts"),
         F.max("last_ts").alias("last_ts"),
     )
-    members = read_table(spark, tables_dir, "members").select("member_id", "member_name").dropDuplicates(["member_id"])
+    members = read_table(spark, tables_dir, "members").select("member_id", "member_name")
     return members.join(per_member, "member_id", "left").select(
         "member_id",
         "member_name",

@@ -192,12 +192,20 @@ def line_verdicts(parsed: DataFrame) -> DataFrame:
 def order_line_validation(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
     """Per file: all lines, headers, blanks, good lines and bad lines by first failed check.
 
-    Bad lines go to a quarantine table (``file_path, line_number, line, reason``).
+    Lines are parsed once; their verdicts (with the text of bad lines only) are staged in
+    the shared work folder, and both the quarantine table (``file_path, line_number, line,
+    reason``) and the per-file counts are read from that stage.
     """
+    base = work_dir(spark, "order_line_validation")
     judged = line_verdicts(_feed(spark, tables_dir))
-    bad = judged.filter(F.col("kind").isin(*REASONS)).select("file_path", "line_number", "line", F.col("kind").alias("reason"))
-    write_table(bad, quarantine or unique_name("order_quarantine"), work_dir(spark, "order_quarantine"), "append")
-    return judged.groupBy("file_path").agg(
+    is_bad = F.col("kind").isin(*REASONS)
+    judged.select("file_path", "line_number", "kind", F.when(is_bad, F.col("line")).alias("line")).write.parquet(
+        f"{base}/verdicts"
+    )
+    verdicts = spark.read.parquet(f"{base}/verdicts")
+    bad = verdicts.filter(is_bad).select("file_path", "line_number", "line", F.col("kind").alias("reason"))
+    write_table(bad, quarantine or unique_name("order_quarantine"), f"{base}/quarantine", "append")
+    return verdicts.groupBy("file_path").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("kind") == "header").alias("header_lines"),
         F.count_if(F.col("kind") == "blank").alias("blank_lines"),
