@@ -23,10 +23,11 @@ from tessera.operators.cleaning import (
     scale_round,
 )
 from tessera.operators.joins import attach_stores, local_wall_time
-from tessera.operators.logs import problem_lines
+from tessera.operators.logs import alert_digest, problem_lines
 from tessera.operators.ordering import global_positions
 from tessera.plans.logs import DEFAULT_SUPPRESSION_RULES
 from tessera.session import scalar, unique_name, use_utc, work_dir
+from tessera.sinks.tables import replace_partition as replace_one_partition
 from tessera.sinks.tables import write_table as load_table
 from tessera.sources.bus import order_events
 from tessera.sources.notices import decode_notifications as notification_columns
@@ -339,3 +340,37 @@ LOG_PROBLEM_LINES_SQL = _PROBLEM_SQL
 LOG_SUPPRESS_SQL = _PROBLEM_SQL + " AND NOT (contains(line, 'ERROR_BUDGET') AND contains(line, 'accepted'))"
 
 WRITE_TEXT_SQL = "SELECT line FROM job_log"
+
+
+def lookback_range(spark: SparkSession, tables_dir: str, days_to_start: int = -1, rollback: int = 6) -> DataFrame:
+    """Per purchase, the lookback window anchored at its purchase date:
+    ``last = date + days_to_start`` and ``first = last - rollback``."""
+    purchases = read_table(spark, tables_dir, "movie_guests").select("mid", "member_id", "create_ts")
+    last = F.date_add(F.to_date("create_ts"), days_to_start)
+    return purchases.select("mid", "member_id", "create_ts", F.date_sub(last, rollback).alias("first_date"), last.alias("last_date"))
+
+
+def log_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per log file, the digest of every problem line, before any suppression rule."""
+    return alert_digest(read_spread(spark, tables_dir, "job_log"))
+
+
+def replace_partition(spark: SparkSession, tables_dir: str, day: dt.date = dt.date(2026, 3, 1)) -> DataFrame:
+    """Reloads one event date of decoded order events into a table partitioned by event date.
+
+    The load runs twice to show that it is idempotent; other dates are untouched.  Returns
+    the reloaded partition.
+    """
+    use_utc(spark)
+    events = order_events(read_spread(spark, tables_dir, "bus_records")).filter(F.col("event_ts").isNotNull())
+    rows = events.select("event_id", "store_number", "event_ts", "amount", F.to_date("event_ts").alias("event_date"))
+    name, location = unique_name("order_events_by_date"), work_dir(spark, "replace_partition")
+    for _ in range(2):
+        replace_one_partition(rows.filter(F.col("event_date") == F.lit(day)), name, location, "event_date", day.isoformat())
+    return spark.table(name).filter(F.col("event_date") == F.lit(day))
+
+
+LOOKBACK_RANGE_SQL = """
+SELECT mid, member_id, create_ts, CAST(create_ts AS DATE) - 7 AS first_date, CAST(create_ts AS DATE) - 1 AS last_date
+FROM movie_guests
+"""
