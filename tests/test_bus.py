@@ -75,3 +75,22 @@ def test_json_roundtrip_matches_plain_python(spark, data_root, scale):
                 want[(r["topic"], r["partition"], r["offset"])] = j
     got = {(r.topic, r.partition, r.offset): r.json for r in bus.json_roundtrip(spark, folder).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_distinct_customers_within_error(spark, data_root, scale):
+    folder = os.path.join(data_root, scale)
+    sql = bus.BUS_EVENTS_SQL + """
+    SELECT store_number, count(*) AS records, count(DISTINCT customer_id) AS exact FROM o
+    WHERE topic = 'store-orders' AND store_number IS NOT NULL AND customer_id IS NOT NULL GROUP BY store_number
+    """
+    from tests.oracle import run_duckdb
+
+    _, rows = run_duckdb(sql, folder)
+    want = {r[0]: (r[1], r[2]) for r in rows}
+    got = {r.store_number: (r.records, r.customers_est) for r in bus.approx_distinct_customers_by_store(spark, folder).collect()}
+    assert set(got) == set(want)
+    for store, (records, exact) in want.items():
+        assert got[store][0] == records
+        est = got[store][1]
+        assert est == exact if exact < 100 else abs(est - exact) <= 0.05 * exact
