@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One field: an optional leading comma, skipped spaces, then either a quoted body (with
-# doubled quotes and an optional literal tail after the closing quote) or a plain run.
-# Possessive quantifiers keep the matcher from recursing on long fields.
-_FIELD = r'(?:^|,) *+("(?:[^"]++|"")*+(?:"[^,]*+)?|[^,]*+)'
+# One field, matched on the line with a comma put in front: the comma, skipped spaces,
+# then either a quoted body (with doubled quotes and an optional literal tail after the
+# closing quote) or a plain run.  Every match starts with its comma, so empty fields are
+# never zero-length matches; possessive quantifiers keep long fields from recursing.
+_FIELD = r', *+("(?:[^"]++|"")*+(?:"[^,]*+)?|[^,]*+)'
 # The same without skipping spaces: only a field whose first character is a quote is quoted.
-_FIELD_EXACT = r'(?:^|,)("(?:[^"]++|"")*+(?:"[^,]*+)?|[^,]*+)'
+_FIELD_EXACT = r',("(?:[^"]++|"")*+(?:"[^,]*+)?|[^,]*+)'
 _QUOTED_BODY = r'^"((?:[^"]++|"")*+)'
 _QUOTED_TAIL = r'^"(?:[^"]++|"")*+"(.*)$'
 
@@ -34,12 +35,12 @@ def split_csv_line(line: Column, skip_leading_spaces: bool = True) -> Column:
     only when its very first character is a double quote.
     """
     pattern = _FIELD if skip_leading_spaces else _FIELD_EXACT
-    return F.transform(F.regexp_extract_all(line, F.lit(pattern), 1), _unquote)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(pattern), 1), _unquote)
 
 
 def raw_csv_fields(line: Column) -> Column:
     """Array of the fields of ``line`` as written, quotes kept, leading spaces skipped."""
-    return F.regexp_extract_all(line, F.lit(_FIELD), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
 
 
 def is_blank(line: Column) -> Column:

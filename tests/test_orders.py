@@ -28,6 +28,10 @@ def feed(spark, rows):
         ('a,"b"c,d', ["a", "bc", "d"]),
         ('"abc,def', ["abc,def"]),
         (' x ,y', ["x ", "y"]),
+        (',x', ["", "x"]),
+        (',,', ["", "", ""]),
+        (',"b"', ["", "b"]),
+        ('"a",', ["a", ""]),
     ],
 )
 def test_split_csv_line(spark, line, fields):
