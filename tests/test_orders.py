@@ -76,3 +76,16 @@ def test_taxed_cost_means_counts_repeats_and_refunds(spark, tmp_path):
     assert got[1].mean_cost == pytest.approx(5.0)
     assert got[1].mean_total == pytest.approx(5.0 * 1.13)
     assert got[2].mean_cost == pytest.approx(8.0)
+
+
+def test_split_matches_the_standard_csv_reader_on_random_lines(spark):
+    import csv
+    import random
+
+    rng = random.Random(7)
+    alphabet = ['a', 'b', ',', '"', ' ', 'é', '1']
+    lines = {"".join(rng.choice(alphabet) for _ in range(rng.randint(1, 14))) for _ in range(3000)}
+    df = spark.createDataFrame([(line,) for line in sorted(lines)], "line string")
+    got = {r.line: r.f for r in df.select("line", split_csv_line(F.col("line")).alias("f")).collect()}
+    for line in lines:
+        assert got[line] == next(csv.reader([line], skipinitialspace=True)), line
