@@ -235,3 +235,108 @@ def clean_orders(rate: float = DEFAULT_TAX_RATE):
 def composite_transform(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The order-cleaning chain run as one transformation over the order drops."""
     return read_spread(spark, tables_dir, "order_feed").transform(clean_orders())
+
+
+# Reference SQL (DuckDB) for the jobs above.  ORDER_LINES_SQL parses every line of the
+# order drops the same way (header-aware, quoted CSV); each query adds a final SELECT.
+
+
+def order_lines_sql(ascii_only: bool = False) -> str:
+    line = "regexp_replace(line, '[^\\x00-\\x7F]', '', 'g')" if ascii_only else "line"
+    return rf"""
+WITH raw AS (SELECT file_path, line_number, line, {line} AS t FROM order_feed),
+s AS (SELECT *, coalesce(regexp_full_match(t, '\s*'), true) AS is_blank,
+             list_transform(regexp_extract_all(',' || t, ', *("(?:[^"]|"")*(?:"[^,]*)?|[^,]*)', 1),
+                            lambda x: CASE WHEN starts_with(x, '"')
+                                           THEN replace(regexp_extract(x, '^"((?:[^"]|"")*)', 1), '""', '"')
+                                                || regexp_extract(x, '^"(?:[^"]|"")*"(.*)$', 1)
+                                           ELSE x END) AS fields
+      FROM raw),
+h AS (SELECT *, NOT is_blank AND len(fields) = 6
+                AND list_sort(fields) = list_sort(['brand', 'customer_id', 'order_id', 'order_date', 'channel_id',
+                                                   'ORDER_SUBTOTAL_BEFORE_DDDCT']) AS is_header
+      FROM s),
+fh AS (SELECT file_path, arg_min(fields, line_number) AS header FROM h WHERE is_header GROUP BY file_path),
+n AS (SELECT h.*, coalesce(fh.header, ['brand', 'customer_id', 'order_id', 'order_date', 'channel_id',
+                                         'ORDER_SUBTOTAL_BEFORE_DDDCT']) AS hdr
+      FROM h LEFT JOIN fh USING (file_path)),
+f AS (SELECT file_path, line_number, line, is_blank, is_header, CASE WHEN is_blank THEN 0 ELSE len(fields) END AS n_fields,
+             fields[list_position(hdr, 'brand')] AS brand,
+             fields[list_position(hdr, 'customer_id')] AS customer_id,
+             fields[list_position(hdr, 'order_id')] AS order_id,
+             fields[list_position(hdr, 'order_date')] AS order_date,
+             fields[list_position(hdr, 'channel_id')] AS channel_id,
+             fields[list_position(hdr, 'ORDER_SUBTOTAL_BEFORE_DDDCT')] AS subtotal_text
+      FROM n),
+p AS (SELECT f.*,
+             CASE WHEN regexp_full_match(customer_id, '[+-]?[0-9]+') THEN try_cast(customer_id AS BIGINT) END AS cust,
+             CASE WHEN regexp_full_match(order_id, '[+-]?[0-9]+') THEN try_cast(order_id AS BIGINT) END AS oid,
+             CASE WHEN regexp_full_match(channel_id, '[+-]?[0-9]+') THEN try_cast(channel_id AS BIGINT) END AS chan,
+             CASE WHEN regexp_full_match(order_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+                  THEN try_strptime(order_date, '%Y-%m-%d %H:%M:%S')
+                  WHEN regexp_full_match(order_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                  THEN try_strptime(order_date, '%Y-%m-%d') END AS ts,
+             CASE WHEN regexp_full_match(subtotal_text, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+                  THEN CAST(subtotal_text AS DOUBLE) END AS sub
+      FROM f),
+v AS (SELECT p.*, NOT is_header AND NOT is_blank AS is_data,
+             NOT is_header AND NOT is_blank AND n_fields = 6 AND cust IS NOT NULL AND oid IS NOT NULL
+               AND chan IS NOT NULL AND ts IS NOT NULL AND sub IS NOT NULL AS is_valid
+      FROM p)
+"""
+
+
+TAXED_COST_MEANS_SQL = order_lines_sql() + """
+SELECT cust AS customer_id, avg(sub) AS mean_cost, avg(sub * 1.13) AS mean_total
+FROM v WHERE is_data AND n_fields = 6 AND cust IS NOT NULL AND sub IS NOT NULL GROUP BY cust
+"""
+
+ORDER_LINE_VALIDATION_SQL = order_lines_sql() + """,
+k AS (SELECT file_path, CASE WHEN is_header THEN 'header' WHEN is_blank THEN 'blank'
+                            WHEN n_fields <> 6 THEN 'wrong_field_count'
+                            WHEN cust IS NULL OR oid IS NULL OR chan IS NULL THEN 'bad_integer'
+                            WHEN ts IS NULL THEN 'bad_date' WHEN sub IS NULL THEN 'bad_amount' ELSE 'good' END AS kind
+      FROM v)
+SELECT file_path, count(*) AS lines, count_if(kind = 'header') AS header_lines, count_if(kind = 'blank') AS blank_lines,
+       count_if(kind = 'good') AS good_lines, count_if(kind = 'wrong_field_count') AS wrong_field_count,
+       count_if(kind = 'bad_integer') AS bad_integer, count_if(kind = 'bad_date') AS bad_date,
+       count_if(kind = 'bad_amount') AS bad_amount
+FROM k GROUP BY file_path
+"""
+
+LOAD_WITH_ERROR_BUDGET_SQL = order_lines_sql() + """
+SELECT count_if(is_data) AS data_lines, count_if(is_data AND NOT is_valid) AS bad_lines,
+       CASE WHEN count_if(is_data AND NOT is_valid) <= 0 THEN count_if(is_valid) ELSE 0 END AS loaded_rows,
+       count_if(is_data AND NOT is_valid) <= 0 AS accepted
+FROM v
+"""
+
+ORDER_VALUE_SEGMENTS_SQL = order_lines_sql() + """
+SELECT brand, cust AS customer_id, oid AS order_id, ts AS order_date, chan AS channel_id,
+       sub AS ORDER_SUBTOTAL_BEFORE_DDDCT, sub * 1.13 AS ORDER_SUBTOTAL_AFTER_TAX,
+       CASE WHEN sub > (SELECT avg(sub) FROM v WHERE is_valid) THEN 'High' ELSE 'Low' END AS LTV
+FROM v WHERE is_valid
+"""
+
+COMPOSITE_TRANSFORM_SQL = order_lines_sql() + r"""
+SELECT regexp_replace(brand, '^\s+|\s+$', '', 'g') AS brand, cust AS customer_id, oid AS order_id, ts AS order_date,
+       chan AS channel_id, sub AS ORDER_SUBTOTAL_BEFORE_DDDCT, sub * 1.13 AS ORDER_SUBTOTAL_AFTER_TAX
+FROM v WHERE is_valid
+"""
+
+ORDER_LOAD_SQL = order_lines_sql(ascii_only=True) + r"""
+SELECT regexp_replace(brand, '^\s+|\s+$', '', 'g') AS brand, cust AS customer_id, oid AS order_id,
+       CAST(ts AS DATE) AS order_date, chan AS channel_id, sub AS ORDER_SUBTOTAL_BEFORE_DDDCT
+FROM v WHERE is_valid AND CAST(ts AS DATE) = DATE '2026-01-17'
+"""
+
+BRAND_FISCAL_WEEK_SQL = order_lines_sql() + r""",
+w AS (SELECT CAST(substr(weekStart, 1, 10) AS DATE) AS s, CAST(substr(weekEnd, 1, 10) AS DATE) AS e, year, week
+      FROM fiscal_weeks),
+d AS (SELECT CAST(unnest(generate_series(s, e, INTERVAL 1 DAY)) AS DATE) AS day, s, year, week FROM w WHERE s <= e),
+fd AS (SELECT day, year, week FROM d QUALIFY row_number() OVER (PARTITION BY day ORDER BY s, year, week) = 1),
+u AS (SELECT DISTINCT regexp_replace(brand, '^\s+|\s+$', '', 'g') AS brand, cust, oid, ts, chan, sub FROM v WHERE is_valid)
+SELECT u.brand, fd.year AS fiscal_year, fd.week AS fiscal_week, count(*) AS orders, sum(sub) AS subtotal,
+       sum(sub) * 1.13 AS subtotal_after_tax
+FROM u LEFT JOIN fd ON fd.day = CAST(u.ts AS DATE) GROUP BY ALL
+"""

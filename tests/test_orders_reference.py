@@ -139,3 +139,23 @@ def test_composite_transform_keeps_valid_orders(spark, data_root, scale):
     out = orders.composite_transform(spark, folder)
     assert out.count() == n_valid
     assert "ORDER_SUBTOTAL_AFTER_TAX" in out.columns
+
+
+SQL_CASES = [
+    (orders.taxed_cost_means, orders.TAXED_COST_MEANS_SQL),
+    (orders.order_line_validation, orders.ORDER_LINE_VALIDATION_SQL),
+    (orders.load_with_error_budget, orders.LOAD_WITH_ERROR_BUDGET_SQL),
+    (orders.order_value_segments, orders.ORDER_VALUE_SEGMENTS_SQL),
+    (orders.composite_transform, orders.COMPOSITE_TRANSFORM_SQL),
+    (orders.order_load, orders.ORDER_LOAD_SQL),
+    (orders.brand_fiscal_week_sales, orders.BRAND_FISCAL_WEEK_SQL),
+]
+
+
+@pytest.mark.parametrize("scale", SCALES)
+@pytest.mark.parametrize("job, sql", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])
+def test_matches_reference_sql(spark, data_root, scale, job, sql):
+    from tests.oracle import assert_matches
+
+    folder = os.path.join(data_root, scale)
+    assert_matches(job(spark, folder), sql, folder)
