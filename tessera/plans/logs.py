@@ -52,3 +52,10 @@ SELECT log_file, {_JOB_SQL} AS job, min(ts) AS started, max(ts) AS ended,
             WHEN count_if(lvl = 'WARNING') > 0 THEN 'warning' ELSE 'ok' END AS status
 FROM q GROUP BY log_file
 """
+
+LOG_DIGEST_SQL = f"""
+WITH k AS (SELECT * FROM job_log WHERE contains(line, 'ERROR') OR contains(line, 'WARNING') OR contains(line, 'CRITICAL'))
+SELECT log_file, {_JOB_SQL} AS job, count(*) AS n_lines,
+       '*`[' || {_JOB_SQL} || ']`*' || string_agg(chr(10) || '>' || line, '' ORDER BY line_number) AS message
+FROM k GROUP BY log_file
+"""

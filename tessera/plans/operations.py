@@ -25,7 +25,9 @@ from tessera.operators.cleaning import (
 from tessera.operators.joins import attach_stores, local_wall_time
 from tessera.operators.logs import alert_digest, problem_lines
 from tessera.operators.ordering import global_positions
+from tessera.plans.bus import BUS_EVENTS_SQL
 from tessera.plans.logs import DEFAULT_SUPPRESSION_RULES
+from tessera.plans.orders import order_lines_sql
 from tessera.session import scalar, unique_name, use_utc, work_dir
 from tessera.sinks.tables import replace_partition as replace_one_partition
 from tessera.sinks.tables import write_table as load_table
@@ -374,3 +376,38 @@ LOOKBACK_RANGE_SQL = """
 SELECT mid, member_id, create_ts, CAST(create_ts AS DATE) - 7 AS first_date, CAST(create_ts AS DATE) - 1 AS last_date
 FROM movie_guests
 """
+
+PARSE_CSV_COLUMN_SQL = order_lines_sql() + """
+SELECT file_path, line_number, line, n_fields, is_header, is_blank, brand, customer_id, order_id, order_date,
+       channel_id, subtotal_text AS ORDER_SUBTOTAL_BEFORE_DDDCT
+FROM v
+"""
+
+COERCE_TO_SCHEMA_SQL = order_lines_sql() + r"""
+SELECT regexp_replace(brand, '^\s+|\s+$', '', 'g') AS brand,
+       CASE WHEN regexp_full_match(customer_id, '\s*[+-]?([0-9]+(\.0*)?|\.0+)\s*')
+            THEN try_cast(try_cast(trim(customer_id) AS DECIMAL(38,0)) AS BIGINT) END AS customer_id,
+       CASE WHEN regexp_full_match(order_id, '\s*[+-]?([0-9]+(\.0*)?|\.0+)\s*')
+            THEN try_cast(try_cast(trim(order_id) AS DECIMAL(38,0)) AS BIGINT) END AS order_id,
+       try_cast(order_date AS TIMESTAMP) AS order_date,
+       CASE WHEN regexp_full_match(channel_id, '\s*[+-]?([0-9]+(\.0*)?|\.0+)\s*')
+            THEN try_cast(try_cast(trim(channel_id) AS DECIMAL(38,0)) AS BIGINT) END AS channel_id,
+       try_cast(subtotal_text AS DOUBLE) AS ORDER_SUBTOTAL_BEFORE_DDDCT
+FROM v WHERE NOT is_header AND NOT is_blank
+"""
+
+ASCII_SANITIZE_SQL = r"""
+SELECT doc_id, regexp_replace(text, '[^\x00-\x7F]', '', 'g') AS ascii_text,
+       regexp_replace(text, '[^\x00-\x7F]', '?', 'g') AS masked_text
+FROM documents
+"""
+
+FILTER_BUSINESS_DATE_SQL = BUS_EVENTS_SQL + """
+SELECT topic, "partition", "offset", event_id, store_number, event_ts FROM o
+WHERE topic = 'store-orders' AND event_ts >= TIMESTAMP '2026-03-01' AND event_ts < TIMESTAMP '2026-03-02'
+"""
+
+REPLACE_PARTITION_SQL = BUS_EVENTS_SQL + """
+SELECT event_id, store_number, event_ts, amount, CAST(event_ts AS DATE) AS event_date FROM o
+WHERE topic = 'store-orders' AND CAST(event_ts AS DATE) = DATE '2026-03-01'
+"""

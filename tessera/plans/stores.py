@@ -21,3 +21,10 @@ def scan_table(spark: SparkSession, tables_dir: str) -> DataFrame:
         "tz_short",
         "tz",
     )
+
+
+# Reference SQL (DuckDB) for the lookup above.
+
+SCAN_TABLE_SQL = """
+SELECT locationId AS location_id, brand AS brand_short, store_number, tz_short, tz FROM store_locations
+"""
