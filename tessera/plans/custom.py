@@ -54,3 +54,13 @@ def udtf_flat_map(spark: SparkSession, tables_dir: str, min_words: int = 5) -> D
     """Every sentence of at least ``min_words`` words of every document, one row each."""
     docs = read_spread(spark, tables_dir, "documents").select("doc_id", "text")
     return flat_map(docs, sentences(min_words), "doc_id bigint, sentence_no int, words int, sentence string")
+
+
+# Reference SQL (DuckDB) for the caller functions used by ``udf_map``.
+
+UDF_MAP_SQL = """
+SELECT mid, member_id, create_ts, quantity,
+       CASE WHEN quantity = 1 THEN 'single' WHEN quantity > 1 AND quantity < 5 THEN 'few'
+            WHEN quantity >= 5 THEN 'bulk' ELSE 'unknown' END AS size_label
+FROM movie_guests WHERE coalesce(quantity, 0) > 0
+"""

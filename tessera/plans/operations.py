@@ -411,3 +411,16 @@ REPLACE_PARTITION_SQL = BUS_EVENTS_SQL + """
 SELECT event_id, store_number, event_ts, amount, CAST(event_ts AS DATE) AS event_date FROM o
 WHERE topic = 'store-orders' AND CAST(event_ts AS DATE) = DATE '2026-03-01'
 """
+
+SPLIT_TYPED_SQL = """
+WITH p AS (SELECT file_path, line_number, string_split(line, ',') AS f FROM order_feed)
+SELECT file_path, line_number, CAST(len(f) AS INTEGER) AS n_fields, len(f) = 6 AS fields_ok, f[1] AS brand,
+       try_cast(f[2] AS BIGINT) AS customer_id, try_cast(f[3] AS BIGINT) AS order_id, f[4] AS order_date,
+       try_cast(f[5] AS BIGINT) AS channel_id, try_cast(f[6] AS DOUBLE) AS subtotal
+FROM p
+"""
+
+WRITE_TABLE_SQL = order_lines_sql() + """
+SELECT brand, cust AS customer_id, oid AS order_id, ts AS order_date, chan AS channel_id, sub AS ORDER_SUBTOTAL_BEFORE_DDDCT
+FROM v, range(2) WHERE is_valid
+"""
