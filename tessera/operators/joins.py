@@ -97,8 +97,15 @@ def attach_fiscal(facts: DataFrame, date_col: Column, weeks: DataFrame, keep: Se
     return facts.join(cal, date_col == F.col("_fd"), "left").drop("_fd")
 
 
-def fiscal_calendar_range(weeks: DataFrame, first, last) -> DataFrame:
-    """One row per day from ``first`` to ``last`` inclusive with its fiscal attributes."""
+class CalendarGap(ValueError):
+    """Raised in strict mode when a day of the range lies in no fiscal week."""
+
+
+def fiscal_calendar_range(weeks: DataFrame, first, last, strict: bool = False) -> DataFrame:
+    """One row per day from ``first`` to ``last`` inclusive with its fiscal attributes.
+
+    Days in no week get null attributes, or raise ``CalendarGap`` when ``strict``.
+    """
     spark = weeks.sparkSession
     span = spark.range(1).select(
         F.explode(
@@ -107,7 +114,12 @@ def fiscal_calendar_range(weeks: DataFrame, first, last) -> DataFrame:
             )
         ).alias("business_date")
     )
-    return attach_fiscal(span, F.col("business_date"), weeks).select("business_date", *FISCAL_COLUMNS)
+    days = attach_fiscal(span, F.col("business_date"), weeks).select("business_date", *FISCAL_COLUMNS)
+    if strict:
+        missing = scalar(days, F.count_if(F.col("fiscal_year").isNull()))
+        if missing:
+            raise CalendarGap(f"{missing} days between {first} and {last} lie in no fiscal week")
+    return days
 
 
 def cogroup_lists(

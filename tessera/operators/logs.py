@@ -48,24 +48,28 @@ def job_name(log_file: Column) -> Column:
     return F.when(name.contains("_"), F.regexp_extract(name, r"^(.*)_[^_]*$", 1)).otherwise(name)
 
 
-def alert_digest(lines: DataFrame, rules: Sequence[str] = ()) -> DataFrame:
+def alert_digest(lines: DataFrame, rules: Sequence[str] = (), whole_message: bool = False) -> DataFrame:
     """One chat alert per log file quoting its remaining problem lines in line order.
 
     Lines are filtered and suppressed before grouping, so only problem lines travel in
-    the shuffle; each file's alert is assembled from its own lines only.
+    the shuffle; each file's alert is assembled from its own lines only.  With
+    ``whole_message`` the rules are tested against each finished alert instead, and a
+    matching alert is dropped whole.
     """
-    kept = lines.filter(is_problem_line(F.col("line")) & ~is_suppressed(F.col("line"), rules))
+    line_rules = () if whole_message else rules
+    kept = lines.filter(is_problem_line(F.col("line")) & ~is_suppressed(F.col("line"), line_rules))
     grouped = kept.groupBy("log_file").agg(
         F.sort_array(F.collect_list(F.struct("line_number", "line"))).alias("_lines"),
     )
     quoted = F.array_join(F.transform("_lines", lambda s: F.concat(F.lit("\n>"), s["line"])), "")
     job = job_name(F.col("log_file"))
-    return grouped.select(
+    digests = grouped.select(
         "log_file",
         job.alias("job"),
         F.size("_lines").cast("long").alias("n_lines"),
         F.concat(F.lit("*`["), job, F.lit("]`*"), quoted).alias("message"),
     )
+    return digests.filter(~is_suppressed(F.col("message"), rules)) if whole_message else digests
 
 
 def run_summary(lines: DataFrame) -> DataFrame:

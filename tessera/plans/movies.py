@@ -40,19 +40,28 @@ def _revenue(quantity: str = "quantity", price: str = "price"):
     return (F.col(quantity).cast("decimal(20,0)") * F.col(price)).cast(REVENUE_TYPE)
 
 
-def rating_revenue_view(spark: SparkSession, tables_dir: str, view: str = "v_movie_rating") -> DataFrame:
+def rating_revenue_view(
+    spark: SparkSession, tables_dir: str, view: str = "v_movie_rating", fanout: bool = False
+) -> DataFrame:
     """Per movie with reviews and purchases: mean rating and revenue (quantity times price).
 
     Revenue is the true revenue: reviews and purchases are reduced to one row per movie
-    before joining, so the number of reviews never multiplies it.  Registered as ``view``.
+    before joining, so the number of reviews never multiplies it.  ``fanout=True`` gives
+    what joining every review to every purchase would sum (revenue times the number of
+    reviews) without building those pairs.  Registered as ``view``.
     """
-    ratings = read_table(spark, tables_dir, "reviews").groupBy("mid").agg(F.avg("rating").alias("avg_rating"))
+    ratings = read_table(spark, tables_dir, "reviews").groupBy("mid").agg(
+        F.avg("rating").alias("avg_rating"), F.count(F.lit(1)).alias("_reviews")
+    )
     bought = _purchase_totals(read_table(spark, tables_dir, "movie_guests"))
+    revenue = _revenue()
+    if fanout:
+        revenue = (revenue * F.col("_reviews")).cast(REVENUE_TYPE)
     result = (
         _movies(spark, tables_dir)
         .join(ratings, "mid")
         .join(bought, "mid")
-        .select("mid", "title", "avg_rating", _revenue().alias("revenue"))
+        .select("mid", "title", "avg_rating", revenue.alias("revenue"))
     )
     result.createOrReplaceTempView(view)
     return spark.table(view)

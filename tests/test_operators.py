@@ -285,3 +285,35 @@ def test_csv_quoting_and_export_round_trip(spark, tmp_path):
     assert any(f.endswith(".csv.gz") for f in os.listdir(export))
     back = files.read_delimited(spark, export, "id bigint, ts timestamp_ntz")
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, stamps.collect()))
+
+
+def test_fanout_revenue_and_strict_calendar(spark, data_root, tmp_path):
+    from tessera.operators.joins import CalendarGap, fiscal_calendar_range
+    from tessera.plans import movies
+
+    folder = str(tmp_path)
+    # Made-up rental rows: price 10, ratings 4 and 2, quantities 1 and 3.
+    spark.createDataFrame([(1, "Film", 10)], "mid bigint, title string, price int").selectExpr(
+        "mid", "title", "CAST(price AS DECIMAL(2,0)) AS price"
+    ).write.parquet(f"{folder}/movies.parquet")
+    spark.createDataFrame([(1, "good", 4, 1, 7), (2, "meh", 2, 1, 8)], "review_id bigint, review string, rating int, mid bigint, member_id bigint").write.parquet(f"{folder}/reviews.parquet")
+    spark.createDataFrame([(1, 7, None, 1), (1, 8, None, 3)], "mid bigint, member_id bigint, create_ts timestamp_ntz, quantity int").write.parquet(f"{folder}/movie_guests.parquet")
+    true_view = movies.rating_revenue_view(spark, folder).first()
+    literal = movies.rating_revenue_view(spark, folder, view="v_literal", fanout=True).first()
+    assert (true_view.avg_rating, int(true_view.revenue), int(literal.revenue)) == (3.0, 40, 80)
+    weeks = spark.createDataFrame(
+        [("2026-01-05", "2026-01-11", 2026, 2, 1, 1), ("2026-01-19", "2026-01-25", 2026, 4, 1, 1)],
+        "weekStart string, weekEnd string, year int, week int, quarter int, period int",
+    )
+    assert fiscal_calendar_range(weeks, dt.date(2026, 1, 6), dt.date(2026, 1, 9), strict=True).count() == 4
+    assert fiscal_calendar_range(weeks, dt.date(2026, 1, 10), dt.date(2026, 1, 5)).count() == 0
+    with pytest.raises(CalendarGap):
+        fiscal_calendar_range(weeks, dt.date(2026, 1, 10), dt.date(2026, 1, 20), strict=True)
+
+
+def test_whole_message_suppression(spark):
+    lines = spark.createDataFrame(LOG, "log_file string, line_number bigint, line string")
+    per_line = {r.log_file for r in alert_digest(lines, ["load failed"]).collect()}
+    whole = {r.log_file for r in alert_digest(lines, ["load failed"], whole_message=True).collect()}
+    assert "logs/load_orders_20260101-000001.log" in per_line
+    assert "logs/load_orders_20260101-000001.log" not in whole
