@@ -174,7 +174,7 @@ def brand_fiscal_week_sales(spark: SparkSession, tables_dir: str, rate: float =
 REASONS = ("wrong_field_count", "bad_integer", "bad_date", "bad_amount")
 
 
-def line_verdicts(parsed: DataFrame) -> DataFrame:
+def classify_lines(parsed: DataFrame) -> DataFrame:
     """Adds ``kind``: header, blank, good, or the first failed check of a data line."""
     ints_ok = F.col("customer_id_int").isNotNull() & F.col("order_id_int").isNotNull() & F.col("channel_id_int").isNotNull()
     kind = (
@@ -192,20 +192,20 @@ def line_verdicts(parsed: DataFrame) -> DataFrame:
 def order_line_validation(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
     """Per file: all lines, headers, blanks, good lines and bad lines by first failed check.
 
-    Lines are parsed once; their verdicts (with the text of bad lines only) are staged in
+    Lines are parsed once; their kinds (with the text of bad lines only) are staged in
     the shared work folder, and both the quarantine table (``file_path, line_number, line,
     reason``) and the per-file counts are read from that stage.
     """
     base = work_dir(spark, "order_line_validation")
-    judged = line_verdicts(_feed(spark, tables_dir))
+    classified = classify_lines(_feed(spark, tables_dir))
     is_bad = F.col("kind").isin(*REASONS)
-    judged.select("file_path", "line_number", "kind", F.when(is_bad, F.col("line")).alias("line")).write.parquet(
-        f"{base}/verdicts"
+    classified.select("file_path", "line_number", "kind", F.when(is_bad, F.col("line")).alias("line")).write.parquet(
+        f"{base}/line_kinds"
     )
-    verdicts = spark.read.parquet(f"{base}/verdicts")
-    bad = verdicts.filter(is_bad).select("file_path", "line_number", "line", F.col("kind").alias("reason"))
+    line_kinds = spark.read.parquet(f"{base}/line_kinds")
+    bad = line_kinds.filter(is_bad).select("file_path", "line_number", "line", F.col("kind").alias("reason"))
     write_table(bad, quarantine or unique_name("order_quarantine"), f"{base}/quarantine", "append")
-    return verdicts.groupBy("file_path").agg(
+    return line_kinds.groupBy("file_path").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("kind") == "header").alias("header_lines"),
         F.count_if(F.col("kind") == "blank").alias("blank_lines"),

@@ -85,7 +85,7 @@ def is_valid(r) -> bool:
     return is_data(r) and r["n_fields"] == 6 and None not in (r["cust"], r["oid"], r["chan"], r["ts"], r["sub"])
 
 
-def verdict(r) -> str:
+def line_kind(r) -> str:
     if r["header"]:
         return "header"
     if r["blank"]:

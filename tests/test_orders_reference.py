@@ -124,7 +124,7 @@ def test_order_line_validation(spark, data_root, scale):
     recs = ref.parse(ref.load_feed(folder))
     want = {}
     for fp, rs in ref.grouped(recs, lambda r: r["file_path"]).items():
-        c = Counter(ref.verdict(r) for r in rs)
+        c = Counter(ref.line_kind(r) for r in rs)
         want[fp] = (len(rs), c["header"], c["blank"], c["good"], c["wrong_field_count"], c["bad_integer"], c["bad_date"], c["bad_amount"])
     got = {r.file_path: tuple(r)[1:] for r in orders.order_line_validation(spark, folder).collect()}
     assert got == want
