@@ -191,7 +191,12 @@ def generate_range(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def audit_keys(spark: SparkSession, tables_dir: str, limit: int = TITLE_LIMIT) -> DataFrame:
-    """Primary-key duplicates, null keys and over-long text columns of the rental tables."""
+    """Primary-key duplicates, null keys and over-long text columns of the rental tables.
+
+    Each table is read once: one aggregation per key value (rows with a null key form one
+    group) yields its row count and its over-long rows, and each group then becomes zero
+    or more violation rows.
+    """
     specs = [
         ("movies", ["mid"], "title"),
         ("members", ["member_id"], "member_name"),
@@ -201,30 +206,28 @@ def audit_keys(spark: SparkSession, tables_dir: str, limit: int = TITLE_LIMIT) -
     parts = []
     for table, keys, text_col in specs:
         df = read_table(spark, tables_dir, table)
-        key_value = F.concat_ws("|", *[F.col(k).cast("string") for k in keys])
         has_null_key = F.lit(False)
         for k in keys:
             has_null_key = has_null_key | F.col(k).isNull()
-        keyed = df.filter(~has_null_key)
-        parts.append(
-            keyed.groupBy(key_value.alias("key_value"))
-            .agg(F.count(F.lit(1)).alias("n_rows"))
-            .filter("n_rows > 1")
-            .select(F.lit(table).alias("table_name"), F.lit("duplicate_key").alias("check"), "key_value", F.lit("").alias("column_name"), "n_rows")
+        key_value = F.when(~has_null_key, F.concat_ws("|", *[F.col(k).cast("string") for k in keys]))
+        long_rows = F.count_if(F.length(text_col) > limit) if text_col else F.lit(0).cast("long")
+        groups = df.groupBy(key_value.alias("_key")).agg(F.count(F.lit(1)).alias("_n"), long_rows.alias("_long"))
+        key_text = F.coalesce(F.col("_key"), F.lit(""))
+        checks = F.array(
+            F.when(F.col("_key").isNotNull() & (F.col("_n") > 1), F.struct(F.lit("duplicate_key").alias("check"), F.lit("").alias("column_name"), F.col("_n").alias("n_rows"))),
+            F.when(F.col("_key").isNull(), F.struct(F.lit("null_key").alias("check"), F.lit("").alias("column_name"), F.col("_n").alias("n_rows"))),
+            F.when(F.col("_long") > 0, F.struct(F.lit("too_long").alias("check"), F.lit(text_col or "").alias("column_name"), F.col("_long").alias("n_rows"))),
         )
+        found = groups.select(key_text.alias("_kv"), F.explode(F.filter(checks, lambda c: c.isNotNull())).alias("v"))
         parts.append(
-            df.filter(has_null_key)
-            .agg(F.count(F.lit(1)).alias("n_rows"))
-            .filter("n_rows > 0")
-            .select(F.lit(table).alias("table_name"), F.lit("null_key").alias("check"), F.lit("").alias("key_value"), F.lit("").alias("column_name"), "n_rows")
-        )
-        if text_col:
-            parts.append(
-                df.filter(F.length(text_col) > limit)
-                .groupBy(key_value.alias("key_value"))
-                .agg(F.count(F.lit(1)).alias("n_rows"))
-                .select(F.lit(table).alias("table_name"), F.lit("too_long").alias("check"), "key_value", F.lit(text_col).alias("column_name"), "n_rows")
+            found.select(
+                F.lit(table).alias("table_name"),
+                F.col("v.check").alias("check"),
+                F.when(F.col("v.check") == "null_key", F.lit("")).otherwise(F.col("_kv")).alias("key_value"),
+                F.col("v.column_name").alias("column_name"),
+                F.col("v.n_rows").cast("long").alias("n_rows"),
             )
+        )
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
