@@ -38,11 +38,6 @@ def split_csv_line(line: Column, skip_leading_spaces: bool = True) -> Column:
     return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(pattern), 1), _unquote)
 
 
-def raw_csv_fields(line: Column) -> Column:
-    """Array of the fields of ``line`` as written, quotes kept, leading spaces skipped."""
-    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
-
-
 def is_blank(line: Column) -> Column:
     """True for an empty line or one holding only white space."""
     return F.coalesce(line.rlike(r"^\s*$"), F.lit(True))
