@@ -24,7 +24,8 @@ def clean_catalog(spark: SparkSession, tables_dir: str, first_year: int = 1990)
     films = drop_missing(films, ["earnings"]).filter(F.col("year_release") >= first_year)
     films = flag_present(films, "lead_actor_actress", "lead_actor_actress_known")
     films = films.withColumn("earnings", scale_round(F.col("earnings"))).select(*CATALOG_OUTPUT)
-    return global_positions(films, [F.col("earnings").desc()], out="rank", ties="rank")
+    ranked = global_positions(films, [F.col("earnings").desc()], out="rank", ties="rank")
+    return ranked.orderBy("rank")
 
 
 def catalog_subject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
