@@ -317,3 +317,19 @@ def test_whole_message_suppression(spark):
     whole = {r.log_file for r in alert_digest(lines, ["load failed"], whole_message=True).collect()}
     assert "logs/load_orders_20260101-000001.log" in per_line
     assert "logs/load_orders_20260101-000001.log" not in whole
+
+
+def test_global_rank_matches_brute_force_on_random_rows(spark):
+    import random
+
+    rng = random.Random(11)
+    rows = [(i, rng.choice([None, *range(20)])) for i in range(400)]
+    df = spark.createDataFrame(rows, "id int, v int")
+    got = {r.id: r.rank for r in global_positions(df, [F.col("v").desc_nulls_last()], ties="rank", slices=6).collect()}
+    def key(v):
+        return (v is None, -(v or 0))
+    for i, v in rows:
+        assert got[i] == 1 + sum(1 for _, w in rows if key(w) < key(v))
+    numbered = global_positions(df, [F.col("v").asc_nulls_first(), F.col("id")], slices=5).collect()
+    order = sorted(rows, key=lambda r: (r[1] is not None, r[1] or 0, r[0]))
+    assert sorted((r.rank, r.id) for r in numbered) == [(n + 1, r[0]) for n, r in enumerate(order)]
