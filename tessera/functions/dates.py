@@ -49,6 +49,27 @@ def parse_instant(text: Column) -> Column:
     return F.when(text.rlike(_INSTANT), F.try_to_timestamp(iso, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")))
 
 
+_WALL_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})(?: ([0-9]{2}):([0-9]{2}):([0-9]{2}))?$"
+
+
+def parse_wall_time(text: Column) -> Column:
+    """``yyyy-MM-dd`` or ``yyyy-MM-dd HH:mm:ss`` naming a real wall time, as timestamp_ntz;
+    anything else (including impossible dates such as February 30) is null."""
+
+    def part(i: int) -> Column:
+        return F.regexp_extract(text, _WALL_TIME, i)
+
+    def clock(i: int) -> Column:
+        return F.coalesce(F.nullif(part(i), F.lit("")), F.lit("0")).cast("int")
+
+    return F.when(
+        text.rlike(_WALL_TIME),
+        F.try_make_timestamp_ntz(
+            part(1).cast("int"), part(2).cast("int"), part(3).cast("int"), clock(4), clock(5), clock(6)
+        ),
+    )
+
+
 def epoch_seconds_floor(ts: Column) -> Column:
     """Whole seconds since the epoch, fractions dropped toward the past."""
     return F.floor(F.unix_micros(ts) / F.lit(1_000_000)).cast("long")

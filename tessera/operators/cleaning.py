@@ -31,7 +31,7 @@ def scale_round(value: Column, divisor: float = 1_000_000.0, digits: int = 2) ->
 
     The division and rounding run on decimals so that 2.675 rounds to 2.68 as written.
     """
-    exact = value.cast("decimal(38,10)") / F.lit(divisor).cast("decimal(38,10)")
+    exact = value.try_cast("decimal(38,10)") / F.lit(divisor).cast("decimal(38,10)")
     return F.round(exact, digits).cast("double")
 
 

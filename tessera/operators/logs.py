@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.functions.dates import parse_wall_time
+
 # Words that mark a line as a problem, matched anywhere and case-sensitively.
 PROBLEM_WORDS = ("ERROR", "WARNING", "CRITICAL")
 LEVELS = ("DEBUG", "INFO", "WARNING", "ERROR", "CRITICAL")
@@ -75,7 +77,7 @@ def alert_digest(lines: DataFrame, rules: Sequence[str] = (), whole_message: boo
 def run_summary(lines: DataFrame) -> DataFrame:
     """Per log file: first and last record time, duration, line counts per level, and status."""
     level = F.regexp_extract("line", _RECORD, 2)
-    stamp = F.when(F.col("line").rlike(_RECORD), F.to_timestamp_ntz(F.regexp_extract("line", _RECORD, 1), F.lit("yyyy-MM-dd HH:mm:ss")))
+    stamp = F.when(F.col("line").rlike(_RECORD), parse_wall_time(F.regexp_extract("line", _RECORD, 1)))
     counts = [F.count_if(F.col("_level") == lvl).alias(f"{lvl.lower()}_lines") for lvl in LEVELS]
     summary = (
         lines.select("log_file", stamp.alias("_ts"), level.alias("_level"))
@@ -110,7 +112,7 @@ def problem_lines(lines: DataFrame, rules: Sequence[str] = ()) -> DataFrame:
         "log_file",
         "line_number",
         "line",
-        F.when(record, F.to_timestamp_ntz(F.regexp_extract("line", _RECORD, 1), F.lit("yyyy-MM-dd HH:mm:ss"))).alias("logged_at"),
+        F.when(record, parse_wall_time(F.regexp_extract("line", _RECORD, 1))).alias("logged_at"),
         F.when(record, F.regexp_extract("line", _RECORD, 2)).alias("level"),
         F.when(record, F.nullif(F.regexp_extract("line", fields, 3), F.lit(""))).alias("origin"),
         F.when(record, F.regexp_extract("line", fields, 4)).alias("message"),

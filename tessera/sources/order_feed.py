@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.csvline import is_blank, split_csv_line
+from tessera.functions.dates import parse_wall_time
 from tessera.operators.columns import add_once
 
 # The declared order columns, in their standard order.
@@ -29,7 +30,6 @@ SUBTOTAL = "ORDER_SUBTOTAL_BEFORE_DDDCT"
 
 _INTEGER = r"^[+-]?[0-9]+$"
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-_DATE_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})(?: ([0-9]{2}):([0-9]{2}):([0-9]{2}))?$"
 
 
 def _standard_order() -> Column:
@@ -63,19 +63,7 @@ def parse_decimal(text: Column) -> Column:
 
 def parse_order_time(text: Column) -> Column:
     """``yyyy-MM-dd`` or ``yyyy-MM-dd HH:mm:ss`` naming a real wall time, as timestamp_ntz."""
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, _DATE_TIME, i)
-
-    def clock(i: int) -> Column:
-        return F.coalesce(F.nullif(part(i), F.lit("")), F.lit("0")).cast("int")
-
-    return F.when(
-        text.rlike(_DATE_TIME),
-        F.try_make_timestamp_ntz(
-            part(1).cast("int"), part(2).cast("int"), part(3).cast("int"), clock(4), clock(5), clock(6)
-        ),
-    )
+    return parse_wall_time(text)
 
 
 def order_fields(feed: DataFrame, ascii_only: bool = False) -> DataFrame:
