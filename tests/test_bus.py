@@ -95,3 +95,49 @@ def test_distinct_customers_within_error(spark, data_root, scale):
         assert got[store][0] == records
         est = got[store][1]
         assert est == exact if exact < 100 else abs(est - exact) <= 0.05 * exact
+
+
+def test_merge_maps_matches_plain_python(spark, data_root):
+    import json
+
+    import pyarrow.parquet as pq
+
+    from tessera.plans import operations
+
+    folder = os.path.join(data_root, "odd")
+    want = {}
+    for r in pq.read_table(os.path.join(folder, "bucket_notices.parquet")).to_pylist():
+        try:
+            payload = json.loads(r["data"].decode("utf-8"))
+        except ValueError:
+            payload = None
+        fields = {k: v if isinstance(v, str) else json.dumps(v) for k, v in payload.items() if v is not None} if isinstance(payload, dict) else {}
+        fields.update(dict(r["attributes"] or []))
+        want[r["message_id"]] = fields
+    got = {r.message_id: {k: v for k, v in r.fields.items() if v is not None} for r in operations.merge_maps(spark, folder).collect()}
+    assert got == want
+
+
+def test_local_and_reporting_times_match_zoneinfo(spark, data_root):
+    import datetime as dt
+    import zoneinfo
+
+    from tessera.plans import operations
+
+    folder = os.path.join(data_root, "sf0.01")
+    toronto = zoneinfo.ZoneInfo(operations.REPORTING_ZONE)
+    rows = operations.convert_timezone(spark, folder).join(
+        bus.epoch_to_timestamp(spark, folder), ["topic", "partition", "offset"]
+    ).collect()
+    checked = 0
+    for r in rows:
+        if r.local_ts is None:
+            continue
+        instant = r.event_ts.replace(tzinfo=dt.timezone.utc)
+        zone = zoneinfo.ZoneInfo(r.tz)
+        assert r.local_ts == instant.astimezone(zone).replace(tzinfo=None)
+        ambiguous = zone.utcoffset(r.local_ts.replace(fold=0)) != zone.utcoffset(r.local_ts.replace(fold=1))
+        if not ambiguous:
+            assert r.reporting_ts == instant.astimezone(toronto).replace(tzinfo=None)
+            checked += 1
+    assert checked > 0
