@@ -1,0 +1 @@
+"""Column-to-column functions: CSV splitting, dates and instants, text and paths."""

@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame operators: cleaning, aggregation, joins, ordering, documents, logs, OCR tables."""

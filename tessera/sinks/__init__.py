@@ -1,0 +1 @@
+"""Writers: files, exports, tables, partition replacement and keyed upserts."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs over topic logs, notifications and dropped files."""
