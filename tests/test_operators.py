@@ -333,3 +333,19 @@ def test_global_rank_matches_brute_force_on_random_rows(spark):
     numbered = global_positions(df, [F.col("v").asc_nulls_first(), F.col("id")], slices=5).collect()
     order = sorted(rows, key=lambda r: (r[1] is not None, r[1] or 0, r[0]))
     assert sorted((r.rank, r.id) for r in numbered) == [(n + 1, r[0]) for n, r in enumerate(order)]
+
+
+def test_list_files_reads_metadata_only(spark, tmp_path):
+    from tessera.plans.listing import select_files
+    from tessera.sources.files import list_files
+
+    # Made-up drop folder: two order files, an empty file and a marker.
+    (tmp_path / "landing" / "orders").mkdir(parents=True)
+    (tmp_path / "landing" / "orders" / "a.csv").write_text("x,y\n1,2\n")
+    (tmp_path / "landing" / "orders" / "b.csv.gz").write_bytes(b"\x1f\x8b")
+    (tmp_path / "landing" / "orders" / "empty.csv").write_text("")
+    (tmp_path / "landing" / "orders" / "_SUCCESS").write_text("")
+    listing = list_files(spark, str(tmp_path)).withColumn("bucket", F.lit("local"))
+    listing = listing.withColumn("ETag", F.lit("")).withColumn("StorageClass", F.lit("LOCAL"))
+    keys = sorted(r.Key for r in select_files(listing, "local", "landing/", [".csv", ".csv.gz"]).collect())
+    assert keys == ["landing/orders/a.csv", "landing/orders/b.csv.gz"]
