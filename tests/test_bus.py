@@ -18,6 +18,7 @@ CASES = [
     (bus.approx_heavy_store_keys, bus.HEAVY_STORE_KEYS_SQL),
     (bus.enrich_location, bus.ENRICH_LOCATION_SQL),
     (bus.store_daily_sales, bus.STORE_DAILY_SALES_SQL),
+    (bus.brand_daily_refund_rate, bus.BRAND_REFUND_RATE_SQL),
     (streams.bus_consume, streams.BUS_CONSUME_SQL),
     (streams.bus_order_events_dedup, streams.ORDER_EVENTS_DEDUP_SQL),
     (streams.store_hourly_visits_stream, streams.HOURLY_VISITS_SQL),
