@@ -27,11 +27,10 @@ def checkpoint_base(spark: SparkSession) -> str:
     sc = spark.sparkContext
     base = sc.getCheckpointDir()
     if not base:
-        base = sc.getConf().get("spark.checkpoint.dir", None)
-    if not base:
-        if not sc.master.startswith("local"):
+        named = sc.getConf().get("spark.checkpoint.dir", None)
+        if not named and not sc.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tessera-checkpoint-"))
+        sc.setCheckpointDir(named or tempfile.mkdtemp(prefix="tessera-checkpoint-"))
         base = sc.getCheckpointDir()
     return base.rstrip("/")
 
