@@ -349,3 +349,14 @@ def test_list_files_reads_metadata_only(spark, tmp_path):
     listing = listing.withColumn("ETag", F.lit("")).withColumn("StorageClass", F.lit("LOCAL"))
     keys = sorted(r.Key for r in select_files(listing, "local", "landing/", [".csv", ".csv.gz"]).collect())
     assert keys == ["landing/orders/a.csv", "landing/orders/b.csv.gz"]
+
+
+def test_spread_only_fans_out_narrow_scans(spark, tmp_path):
+    from tessera.sources.tables import spread_to_cores
+
+    wide = spark.range(1000).repartition(spark.sparkContext.defaultParallelism * 2)
+    assert spread_to_cores(wide) is wide
+    narrow = spark.range(1000).coalesce(1)
+    spread = spread_to_cores(narrow)
+    assert spread.rdd.getNumPartitions() == min(spark.sparkContext.defaultParallelism, 16)
+    assert sorted(r.id for r in spread.collect()) == list(range(1000))
