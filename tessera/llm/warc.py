@@ -17,11 +17,10 @@ from datetime import UTC, datetime
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.staging import staged
+from tessera.llm.staging import file_system, staged
 from tessera.session import work_dir
 from tessera.sources.tables import read_table
 
@@ -175,13 +174,6 @@ def record_bytes(headers: dict[str, str], block: bytes) -> bytes:
     return zipped.compress(data) + zipped.flush()
 
 
-def _file_system(uri: str) -> tuple[fs.FileSystem, str]:
-    """The file system and path of a folder or file that Hadoop or Spark names."""
-    if uri.startswith("file:"):
-        return fs.LocalFileSystem(), re.sub(r"^file:/*", "/", uri)
-    return fs.FileSystem.from_uri(uri)
-
-
 def _page_record(page: dict, date: str) -> bytes:
     body = (page["html"] or "").encode()
     revisit = page["refers_to"] is not None
@@ -215,7 +207,7 @@ class _Archives:
 
     def add(self, data: bytes) -> None:
         if self.out is None:
-            system, folder = _file_system(self.folder)
+            system, folder = file_system(self.folder)
             system.create_dir(folder, recursive=True)
             name = f"pages-{uuid.uuid4().hex}.warc.gz"
             self.path, self.records = f"{self.folder}/{name}", 0
@@ -287,7 +279,7 @@ def read_archives(paths: DataFrame, payloads: bool = True) -> DataFrame:
     """
 
     def rows(path: str) -> Iterator[dict]:
-        system, inner = _file_system(path)
+        system, inner = file_system(path)
         with system.open_input_file(inner) as source:
             for item in salvage(source):
                 place = {"path": path, "start": item.start, "end": item.end}
