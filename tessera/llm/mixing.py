@@ -128,6 +128,37 @@ def mix_sources(
     )
 
 
+def mixture(documents: DataFrame) -> DataFrame:
+    """``documents`` (``doc_id``, ``source``, ``text``, ...) mixed to the target weights.
+
+    A document comes once for each time that the mixture takes it.  The one at the end of a
+    source's budget is kept whole, so a source exceeds its target by less than one document.
+    Documents without words weigh nothing and are left out.
+    """
+    key = F.xxhash64("doc_id", "source", "text")
+    sizes = documents.select(
+        "doc_id",
+        "source",
+        word_count(F.col("text")).alias("size"),
+        F.xxhash64("text").alias("content_key"),
+        key.alias("_row"),
+    )
+    times = staged(
+        mix_sources(sizes)
+        .where("taken > 0")
+        .groupBy("_row")
+        .agg(F.max(F.ceil(F.col("taken") / F.col("size"))).cast("int").alias("_times")),
+        "mixing",
+    )
+    names = documents.columns
+    return (
+        documents.withColumn("_key", key)
+        .join(times, F.col("_key") == F.col("_row"))
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times"))))
+        .select(*names)
+    )
+
+
 def document_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document a mixture takes that weighs the sources 5, 2, 1."""
     documents = read_table(spark, tables_dir, "documents").select(

@@ -7,8 +7,10 @@ leave out one of its slots: every such pair meets under some key.  Pairs that me
 confirmed on their full shingle sets.
 
 Texts with equal sets are one node of the graph.  Of the texts that meet under a key, each is
-first compared with the most central one; only texts that are then still in different components are
-compared with each other, so a large group of near copies costs about one comparison a text.
+first compared with the most central one.  Texts that are then still in different components
+are compared block by block within tasks, which pass on only the links that join components.
+So neither a group of many copies nor one of many texts that just miss the threshold makes
+rows for its pairs.
 """
 
 from __future__ import annotations
@@ -36,6 +38,9 @@ MAX_SKETCH_DISTANCE = 20
 # The ids of the texts to compare are broadcast up to this number of rows, of 16 bytes each.
 MAX_BROADCAST_ROWS = 2_000_000
 
+# Stands for the id of a row without one, behind all others.
+NO_ID = (1 << 63) - 1
+
 _RANDOM = np.random.default_rng(7)
 _FACTORS = _RANDOM.integers(1, 1 << 63, SLOTS, np.uint64) * np.uint64(2) + np.uint64(1)
 _SHIFTS = _RANDOM.integers(1, 1 << 63, SLOTS, np.uint64)
@@ -144,27 +149,173 @@ def _alike(a: str, b: str, percent: int) -> Column:
     return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & (near <= MAX_SKETCH_DISTANCE)
 
 
-def _confirmed(documents: DataFrame, nodes: DataFrame, pairs: DataFrame, length: int, percent: int) -> DataFrame:
+def _shingle_sets(documents: DataFrame, nodes: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
+    """``node`` and ``shingles``, the full shingle set, of each ``node`` in ``wanted``."""
+    keys = staged(nodes.join(wanted.distinct(), "node").select("node", "row_key"), "near-dedup")
+    if keys.count() <= MAX_BROADCAST_ROWS:
+        keys = F.broadcast(keys)
+    texts = documents.join(keys, "row_key").select("node", "text")
+    sets = texts.mapInArrow(_sets(length), "node long, shingles binary")
+    return staged(sets, "near-dedup")
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` (``a``, ``b``) of nodes whose full shingle sets are similar enough."""
-    pairs = staged(pairs.select("a", "b").distinct(), "near-dedup")
-    ends = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    wanted = staged(nodes.join(ends, "node").select("node", "row_key"), "near-dedup")
-    if wanted.count() <= MAX_BROADCAST_ROWS:
-        wanted = F.broadcast(wanted)
-    texts = documents.join(wanted, "row_key").select("node", "text")
-    sets = staged(texts.mapInArrow(_sets(length), "node long, shingles binary"), "near-dedup")
     both = (
         pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
         .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
         .withColumn("common", common_shingles("x", "y"))
     )
     union = (F.length("x") + F.length("y")) / 8 - F.col("common")
-    return staged(both.where(100 * F.col("common") >= percent * union).select("a", "b"), "near-dedup")
+    return both.where(100 * F.col("common") >= percent * union).select("a", "b")
+
+
+def _runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
+    """The rows of each combination of ``keys``, from batches that are sorted by them."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        columns = [batch.column(key).to_numpy() for key in keys]
+        new = np.zeros(batch.num_rows, bool)
+        for column in columns:
+            new[1:] |= column[1:] != column[:-1]
+        if held:
+            last = held[-1]
+            new[0] = any(last.column(k)[-1] != batch.column(k)[0] for k in keys)
+        bounds = [0, *np.flatnonzero(new[1:]) + 1, batch.num_rows]
+        for begin, end in zip(bounds, bounds[1:], strict=False):
+            if held and new[begin]:
+                yield pa.Table.from_batches(held)
+                held = []
+            held.append(batch.slice(begin, end - begin))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _open_pairs(block: pa.Table, percent: int) -> np.ndarray:
+    """Which texts of a block are in different components and may reach the similarity."""
+    part, sketch, size, side = (
+        block.column(name).to_numpy() for name in ("component", "sketch", "n_shingles", "block")
+    )
+    bits = sketch.view(np.uint64)
+    near = np.bitwise_count(bits[:, None] ^ bits[None, :]) <= MAX_SKETCH_DISTANCE
+    near &= part[:, None] != part[None, :]
+    near &= 100 * np.minimum.outer(size, size) >= percent * np.maximum.outer(size, size)
+    if (side != side[0]).any():
+        near &= side[:, None] != side[None, :]
+    return near
+
+
+def _may_link(percent: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.Table] = []
+        rows = 0
+        for block in _runs(batches, BLOCK):
+            if block.num_rows > 1 and (found := _open_pairs(block, percent).any(1)).any():
+                held.append(block.filter(pa.array(found)))
+                rows += held[-1].num_rows
+            if rows > 10_000:
+                yield from pa.concat_tables(held).combine_chunks().to_batches()
+                held, rows = [], 0
+        if held:
+            yield from pa.concat_tables(held).combine_chunks().to_batches()
+
+    return run
+
+
+def _common_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """Number of shingles that each two of the sets share."""
+    _, column, copies = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    place = np.cumsum(copies > 1) - 1
+    shared = copies[column] > 1
+    row, column = row[shared], place[column[shared]]
+    counts = np.zeros((len(sets), len(sets)), np.float32)
+    for begin in range(0, int(column.max(initial=-1)) + 1, 4096):
+        inside = (column >= begin) & (column < begin + 4096)
+        part = np.zeros((len(sets), 4096), np.float32)
+        part[row[inside], column[inside] - begin] = 1
+        counts += part @ part.T
+    return counts
+
+
+def joined(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The smallest row that each of ``size`` rows reaches over the edges (a, b)."""
+    label = np.arange(size)
+    while True:
+        before = label.copy()
+        np.minimum.at(label, a, label[b])
+        np.minimum.at(label, b, label[a])
+        label = label[label]
+        if (label == before).all():
+            return label
+
+
+def _block_links(percent: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _runs(batches, BLOCK):
+            sizes = block.column("n_shingles").to_numpy()
+            sets = [np.frombuffer(s, np.uint64) for s in block.column("shingles").to_pylist()]
+            common = _common_counts(sets)
+            alike = 100 * common >= percent * (np.add.outer(sizes, sizes) - common)
+            a, b = np.nonzero(alike & _open_pairs(block, percent))
+            ids = block.column("node").to_numpy()
+            label = joined(len(ids), a, b)
+            far = np.flatnonzero(label != np.arange(len(ids)))
+            if len(far):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ids[label[far]]), pa.array(ids[far])], names=["a", "b"]
+                )
+
+    return run
+
+
+BLOCK = ["r", "i", "j"]
+BLOCK_TEXTS = 1_000
+MEMBERS = "r long, i int, j int, node long, component long, n_shingles long, sketch long, block int"
+
+
+def _blocks(met: DataFrame, found: DataFrame) -> DataFrame:
+    """The texts that met the same central text, in pairs of blocks, where a link may be missing.
+
+    Every text has been compared with the central one, so groups whose other texts are all in
+    one component are done.  A text occurs once for each block of its group.
+    """
+    members = (
+        met.where("t.node <> r.node")
+        .select(F.col("r.node").alias("r"), "t.*")
+        .distinct()
+        .join(found, "node", "left")
+        .withColumn("component", F.coalesce("component", "node"))
+    )
+    groups = (
+        members.groupBy("r")
+        .agg(
+            F.min("component").alias("low"),
+            F.max("component").alias("high"),
+            F.ceil(F.count(F.lit(1)) / BLOCK_TEXTS).cast("int").alias("blocks"),
+        )
+        .where("low <> high")
+        .select("r", "blocks")
+    )
+    own = F.pmod(F.xxhash64("node"), "blocks").cast("int")
+    return (
+        members.join(groups, "r")
+        .withColumn("block", own)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("i", F.least("block", "other").cast("int"))
+        .withColumn("j", F.greatest("block", "other").cast("int"))
+        .select("r", "i", "j", "node", "component", "n_shingles", "sketch", "block")
+    )
 
 
 def near_duplicates(documents: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for each row of ``documents``.
 
+    Also ``row_key``, a hash of the row's id and text, and ``stays``, the key of the one row
+    that stands for its group even where ids are missing or repeated.
+
     Texts are linked when their sets of ``length``-word shingles have at least ``percent`` %
     of their union in common.  ``component_id`` is the smallest ``doc_id`` that links reach,
     and that document is kept.  A null text, or one without words, is linked with nothing.  A
@@ -180,7 +331,10 @@ def near_duplicates(documents: DataFrame, length: int = 5, percent: int = 80) ->
         worded.groupBy("fingerprint")
         .agg(
             F.min("doc_id").alias("first_id"),
-            F.min_by(F.struct("row_key", "n_shingles", "sketch", "keys"), "row_key").alias("f"),
+            F.min_by(
+                F.struct("row_key", "n_shingles", "sketch", "keys"),
+                F.struct(F.coalesce("doc_id", F.lit(NO_ID)), "row_key"),
+            ).alias("f"),
         )
         .select("fingerprint", "first_id", "f.*")
         .withColumn("node", F.monotonically_increasing_id()),
@@ -199,40 +353,33 @@ def near_duplicates(documents: DataFrame, length: int = 5, percent: int = 80) ->
     pairs = met.where((F.col("t.node") != F.col("r.node")) & _alike("t", "r", percent)).select(
         F.least("r.node", "t.node").alias("a"), F.greatest("r.node", "t.node").alias("b")
     )
-    links = _confirmed(documents, nodes, pairs, length, percent)
-
-    # Keys under which texts of different components met: compare what has not been compared.
-    found = components(links)
-    placed = met.join(found.withColumnRenamed("node", "_node"), F.col("t.node") == F.col("_node"), "left").select(
-        "key", "t", F.coalesce("component", "t.node").alias("c"), F.col("r.node").alias("r")
-    )
-    mixed = (
-        placed.groupBy("key")
-        .agg(F.min("c").alias("low"), F.max("c").alias("high"), F.min(F.when(F.col("t.node") == F.col("r"), F.col("c"))).alias("main"))
-        .where("low <> high")
-        .select("key", "main")
+    pairs = staged(pairs.distinct(), "near-dedup")
+    ends = pairs.select(F.col("a").alias("node")).union(pairs.select("b"))
+    links = staged(
+        _confirmed(pairs, _shingle_sets(documents, nodes, ends, length), percent), "near-dedup"
     )
-    open_texts = staged(placed.join(mixed, "key"), "near-dedup")
-    one, two = open_texts.where("c <> main").alias("one"), open_texts.alias("two")
-    again = one.join(
-        two,
-        (F.col("one.key") == F.col("two.key"))
-        & (F.col("one.c") != F.col("two.c"))
-        & (F.col("two.t.node") != F.col("two.r"))
-        & _alike("one.t", "two.t", percent),
-    ).select(
-        F.least("one.t.node", "two.t.node").alias("a"),
-        F.greatest("one.t.node", "two.t.node").alias("b"),
-    )
-    more = _confirmed(documents, nodes, again, length, percent)
-    if not more.isEmpty():
+    found = components(links)
+
+    blocks = _blocks(met, found).repartition(*BLOCK).sortWithinPartitions(*BLOCK)
+    blocks = staged(blocks.mapInArrow(_may_link(percent), MEMBERS), "near-dedup")
+    if not blocks.isEmpty():
+        sets = _shingle_sets(documents, nodes, blocks.select("node"), length)
+        more = (
+            blocks.join(sets, "node")
+            .repartition(*BLOCK)
+            .sortWithinPartitions(*BLOCK)
+            .mapInArrow(_block_links(percent), "a long, b long")
+        )
         found = components(links.union(more))
 
     named = nodes.join(found, "node", "left").select(
-        "fingerprint", "first_id", F.coalesce("component", "node").alias("component")
+        "fingerprint", "first_id", "row_key", F.coalesce("component", "node").alias("component")
+    )
+    ids = named.groupBy("component").agg(
+        F.min("first_id").alias("component_id"),
+        F.min_by("row_key", F.struct(F.coalesce("first_id", F.lit(NO_ID)), "row_key")).alias("stays"),
     )
-    ids = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    classes = named.join(ids, "component").select("fingerprint", "component_id")
+    classes = named.join(ids, "component").select("fingerprint", "component_id", "stays")
     linked = rows.join(classes, "fingerprint", "left")
     component_id = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     return linked.select(
@@ -240,6 +387,23 @@ def near_duplicates(documents: DataFrame, length: int = 5, percent: int = 80) ->
         "n_shingles",
         component_id.alias("component_id"),
         component_id.eqNullSafe(F.col("doc_id")).alias("kept"),
+        "row_key",
+        F.coalesce("stays", "row_key").alias("stays"),
+    )
+
+
+def drop_near_duplicates(documents: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
+    """``documents`` with one row of each group of near duplicates, that with the smallest id.
+
+    Rows whose id and text are both equal count as one row and stay together.
+    """
+    found = near_duplicates(documents, length, percent)
+    dropped = staged(found.where("row_key <> stays").select("row_key"), "near-dedup").distinct()
+    names = documents.columns
+    return (
+        documents.withColumn("_row_key", F.xxhash64(F.col("doc_id").cast("long"), "text"))
+        .join(dropped, F.col("_row_key") == F.col("row_key"), "left_anti")
+        .select(*names)
     )
 
 

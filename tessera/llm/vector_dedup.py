@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.llm.graph import components
+from tessera.llm.near_dedup import joined
 from tessera.llm.staging import staged
 from tessera.sources.tables import read_table
 
@@ -172,18 +173,6 @@ def _graph_rows(table: pa.Table) -> pa.Table:
     return pa.table({"node": ids, "links": pa.array([ids[own] for own in links], pa.list_(pa.int64()))})
 
 
-def _labels(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The smallest row that each row reaches over the edges (a, b)."""
-    label = np.arange(size)
-    while True:
-        before = label.copy()
-        np.minimum.at(label, a, label[b])
-        np.minimum.at(label, b, label[a])
-        label = label[label]
-        if (label == before).all():
-            return label
-
-
 def _link_rows(least: float):
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by("node")
@@ -229,7 +218,7 @@ def _link_rows(least: float):
         first = apart[kind[a], kind[b]]
         np.add.at(counts, a[first], copies[b[first]])
         np.add.at(counts, b[first], copies[a[first]])
-        label = _labels(size, a, b)
+        label = joined(size, a, b)
         return pa.table({"node": ids, "found": counts, "near": ids[label]})
 
     return run
