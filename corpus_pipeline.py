@@ -42,9 +42,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Adds each document's token ids and the text that they decode to."""
-    definition = bpe.read_tokenizer(bpe.default_tokenizer())
-    encoded = bpe.encode_documents(docs)
-    return encoded.withColumn("decoded", bpe.decode(F.col("ids"), definition))
+    return bpe.encode_documents(docs)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

@@ -28,7 +28,13 @@ from tessera.sources.tables import read_table
 TABLE_WORDS = 400_000
 # Words that a task keeps besides the table before it starts afresh.
 TASK_WORDS = 300_000
-TEXTS = 1_000
+TEXTS = 500
+ENCODED = T.StructType(
+    [
+        T.StructField("ids", T.ArrayType(T.IntegerType())),
+        T.StructField("decoded", T.StringType()),
+    ]
+)
 
 
 def read_tokenizer(path: str) -> str:
@@ -142,28 +148,50 @@ class Encoder(dict):
         return pa.ListArray.from_arrays(ends[bounds].astype(np.int32), flat.astype(np.int32))
 
 
+def _pieces(definition: str) -> np.ndarray:
+    """The vocabulary's piece for each id."""
+    tokenizer = _load(definition)
+    if tokenizer.decoder is not None:
+        raise ValueError("the tokenizer has a decoder of its own")
+    vocabulary = tokenizer.get_vocab(with_added_tokens=True)
+    pieces = np.full(max(vocabulary.values(), default=-1) + 1, "", object)
+    pieces[list(vocabulary.values())] = list(vocabulary)
+    return pieces
+
+
+def _join_pieces(ids: pa.ListArray, pieces: np.ndarray) -> list[str]:
+    found = pieces[ids.flatten().to_numpy()]
+    bounds = ids.offsets.to_numpy() - ids.offsets[0].as_py()
+    return [" ".join(found[a:b]) for a, b in zip(bounds, bounds[1:], strict=False)]
+
+
 def encode(text: Column, table: DataFrame, definition: str) -> Column:
-    """The token ids of a text column, without added special tokens; null is an empty text.
+    """``ids`` and ``decoded`` of a text column, without added special tokens.
 
-    ``table`` comes from ``word_table``; it speeds up the encoding and never changes it.
+    ``decoded`` is what the ids stand for, special tokens included.  Null is an empty text.
+    ``table`` comes from ``word_table``; it speeds up the encoding and never changes it.  Both
+    directions share a task's worker, which keeps its memory small.
     """
     found = table.toArrow()
     words = table.sparkSession.sparkContext.broadcast(
         (found.column("word").to_pylist(), found.column("ids").combine_chunks(), definition)
     )
 
-    @F.arrow_udf(T.ArrayType(T.IntegerType()))
+    @F.arrow_udf(ENCODED)
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known, ids, source = words.value
-        tokenizer = _load(source)
+        tokenizer, pieces = _load(source), _pieces(source)
         encoder = Encoder(tokenizer, known, ids)
         for texts in batches:
-            parts = []
+            parts, decoded = [pa.array([], pa.list_(pa.int32()))], [pa.array([], pa.string())]
             for at in range(0, len(texts), TEXTS):
                 if len(encoder) > len(known) + TASK_WORDS:
                     encoder = Encoder(tokenizer, known, ids)
                 parts.append(encoder.encode(_texts(texts.slice(at, TEXTS))))
-            yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+                decoded.append(pa.array(_join_pieces(parts[-1], pieces), pa.string()))
+            yield pa.StructArray.from_arrays(
+                [pa.concat_arrays(parts), pa.concat_arrays(decoded)], names=["ids", "decoded"]
+            )
 
     return run(text)
 
@@ -174,37 +202,26 @@ def decode(ids: Column, definition: str) -> Column:
     Follows the tokenizer's own rule for a vocabulary without a decoder: its pieces joined by
     one space.
     """
-    tokenizer = _load(definition)
-    if tokenizer.decoder is not None:
-        raise ValueError("the tokenizer has a decoder of its own")
-    vocabulary = tokenizer.get_vocab(with_added_tokens=True)
-    pieces = [""] * (max(vocabulary.values(), default=-1) + 1)
-    for piece, place in vocabulary.items():
-        pieces[place] = piece
 
     @F.arrow_udf(T.StringType())
-    def run(column: pa.Array) -> pa.Array:
-        table = np.array(pieces, object)
-        texts = []
-        for at in range(0, len(column), TEXTS):
-            part = column.slice(at, TEXTS)
-            bounds = part.offsets.to_numpy() - part.offsets[0].as_py()
-            found = table[part.flatten().to_numpy()]
-            texts += [" ".join(found[a:b]) for a, b in zip(bounds, bounds[1:], strict=False)]
-        return pa.array(texts, pa.string())
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        pieces = _pieces(definition)
+        for column in batches:
+            yield pa.array(_join_pieces(column, pieces), pa.string())
 
     return run(ids)
 
 
 def encode_documents(documents: DataFrame, path: str | None = None) -> DataFrame:
-    """Adds ``ids``, the token ids of ``text``, to ``documents``.
+    """Adds ``ids``, the token ids of ``text``, and ``decoded``, what they stand for.
 
     ``path`` is a tokenizer's JSON file, by default ``word_bpe_49k.json`` in the folder that
     TOKENIZER_DIR names.
     """
     definition = read_tokenizer(path or default_tokenizer())
     table = staged(word_table(documents, definition), "bpe")
-    return documents.withColumn("ids", encode(F.col("text"), table, definition))
+    found = documents.withColumn("_encoded", encode(F.col("text"), table, definition))
+    return found.select(*documents.columns, "_encoded.ids", "_encoded.decoded")
 
 
 def default_tokenizer() -> str:
@@ -214,11 +231,9 @@ def default_tokenizer() -> str:
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document, its number of tokens and digests of its ids and decoded text."""
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    definition = read_tokenizer(default_tokenizer())
-    encoded = encode_documents(documents)
-    return encoded.select(
+    return encode_documents(documents).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("ids"), definition), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
