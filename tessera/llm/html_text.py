@@ -174,12 +174,13 @@ def _subtree_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         hosts, values, texts = [], [], []
         for host, html in zip(batch.column("host"), batch.column("html"), strict=True):
             page = Page(html.as_py())
-            main = max((p for p in page.pieces if p), key=len, default="")
-            text = int.from_bytes(blake2b(main.encode("utf-8", "replace"), digest_size=7).digest())
-            for value in {value for _, value in page.subtrees()}:
+            longest = sorted(range(len(page.pieces)), key=lambda at: -len(page.pieces[at] or ""))
+            for (*_, first, last), value in page.subtrees():
+                main = next((page.pieces[at] for at in longest if not first <= at < last), None)
+                text = blake2b((main or "").encode("utf-8", "replace"), digest_size=7).digest()
                 hosts.append(host.as_py())
                 values.append(value)
-                texts.append(text)
+                texts.append(int.from_bytes(text))
         yield pa.RecordBatch.from_arrays(
             [pa.array(hosts, pa.string()), pa.array(values, pa.int64()), pa.array(texts, pa.int64())],
             names=["host", "subtree", "main"],
@@ -189,8 +190,8 @@ def _subtree_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
     """``host`` and ``template``, the hashes of the subtrees that its pages share.
 
-    ``pages`` has ``host`` and ``html``.  A subtree counts once for each different main text,
-    so copies of one page make no template.  The share bounds a template's length.
+    ``pages`` has ``host`` and ``html``.  A subtree counts once for each different longest text
+    beside it, so copies of one page make no template.  The share bounds a template's length.
     """
     seen = (
         pages.where("host IS NOT NULL AND html IS NOT NULL")

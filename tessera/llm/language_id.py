@@ -188,6 +188,9 @@ def _has_letter(text: bytes) -> bool:
 
 
 def _label(model: Model, texts: list[bytes | None], penalty: float) -> list[dict]:
+    unknown = {"lang": UNKNOWN, "score": 0.0, "spans": []}
+    if not model.languages:
+        return [unknown] * len(texts)
     found = []
     for piece in pieces(texts):
         found.append((piece, *model.word_scores(b"\n".join(piece))))
@@ -207,8 +210,8 @@ def _label(model: Model, texts: list[bytes | None], penalty: float) -> list[dict
     stops = np.cumsum(counts)
     rows = []
     for text, stop, count, offset in zip(texts, stops, counts, offsets, strict=True):
-        if not model.languages or not count or not _has_letter(text or b""):
-            rows.append({"lang": UNKNOWN, "score": 0.0, "spans": []})
+        if not count or not _has_letter(text or b""):
+            rows.append(unknown)
             continue
         own = slice(stop - count, stop)
         labels = path[own]
