@@ -26,13 +26,13 @@ def flag_present(df: DataFrame, column: str, out: str) -> DataFrame:
     return df.withColumn(out, F.col(column).isNotNull())
 
 
-def scale_round(value: Column, divisor: float = 1_000_000.0, digits: int = 2) -> Column:
-    """``value / divisor`` rounded to ``digits`` decimals, halves away from zero on the decimal value.
+def scale_round(value: Column, power: int = 6, digits: int = 2) -> Column:
+    """``value / 10**power`` rounded to ``digits`` decimals, halves away from zero.
 
-    The division and rounding run on decimals so that 2.675 rounds to 2.68 as written.
+    The decimal value is rounded once, before the division, which is then exact.
     """
-    exact = value.try_cast("decimal(38,10)") / F.lit(divisor).cast("decimal(38,10)")
-    return F.round(exact, digits).cast("double")
+    rounded = F.round(value.try_cast("decimal(38,10)"), digits - power)
+    return (rounded / F.lit(10**power)).cast("double")
 
 
 def nan_to_null(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:

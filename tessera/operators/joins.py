@@ -1,8 +1,7 @@
 """Joins against the platform's dimensions: store locations and the fiscal calendar.
 
-Both dimensions have a fixed, small size, so facts join them through a broadcast after a
-row-count check: the fact side is never shuffled, and a hot store or a hot date cannot
-skew the join.  Past the bound the join falls back to a shuffle join.
+Both dimensions are small, and Spark broadcasts them by their size in bytes: the fact side is
+then not shuffled, and a hot store or a hot date cannot skew the join.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import wall_time_in_zone
-from tessera.session import BROADCAST_MAX_ROWS, scalar, within_rows
+from tessera.session import scalar
 
 
 def valid_zone_names(spark: SparkSession) -> DataFrame:
@@ -30,20 +29,15 @@ def store_dimension(spark: SparkSession, stores: DataFrame) -> DataFrame:
     """
     tz = F.nullif(F.regexp_replace(F.col("tz"), r"^\s+|\s+$", ""), F.lit(""))
     dim = stores.select("store_number", "brand", tz.alias("tz"))
-    zones = F.broadcast(valid_zone_names(spark))
+    zones = valid_zone_names(spark)
     return dim.join(zones, dim["tz"] == zones["zone"], "left").select(
         "store_number", "brand", "tz", F.col("zone").isNotNull().alias("zone_ok")
     )
 
 
 def attach_stores(spark: SparkSession, facts: DataFrame, stores: DataFrame) -> DataFrame:
-    """Left-joins the store dimension on ``store_number``; unknown stores keep nulls.
-
-    The size check runs on the raw store table (a cheap count); the derived dimension has
-    the same rows, since the zone lookup it joins is unique per zone name.
-    """
-    dim = store_dimension(spark, stores)
-    return facts.join(F.broadcast(dim) if within_rows(stores) else dim, "store_number", "left")
+    """Left-joins the store dimension on ``store_number``; unknown stores keep nulls."""
+    return facts.join(store_dimension(spark, stores), "store_number", "left")
 
 
 def local_wall_time(ts: Column) -> Column:
@@ -80,20 +74,9 @@ def fiscal_days(weeks: DataFrame) -> DataFrame:
 FISCAL_COLUMNS = ("fiscal_year", "fiscal_week", "fiscal_quarter", "fiscal_period")
 
 
-def calendar_days(weeks: DataFrame) -> int:
-    """Number of (week, day) rows the calendar expands to: its broadcast size bound."""
-    start = F.try_to_date(F.substring("weekStart", 1, 10), "yyyy-MM-dd")
-    end = F.try_to_date(F.substring("weekEnd", 1, 10), "yyyy-MM-dd")
-    return scalar(weeks, F.coalesce(F.sum(F.greatest(F.datediff(end, start) + 1, F.lit(0))), F.lit(0)))
-
-
 def attach_fiscal(facts: DataFrame, date_col: Column, weeks: DataFrame, keep: Sequence[str] = FISCAL_COLUMNS) -> DataFrame:
-    """Left-joins the fiscal attributes of ``date_col``'s day; days outside any week get nulls.
-
-    The calendar is broadcast when its expanded days are within the broadcast bound.
-    """
+    """Left-joins the fiscal attributes of ``date_col``'s day; days outside any week get nulls."""
     cal = fiscal_days(weeks).select("business_date", *keep).withColumnRenamed("business_date", "_fd")
-    cal = F.broadcast(cal) if calendar_days(weeks) <= BROADCAST_MAX_ROWS else cal
     return facts.join(cal, date_col == F.col("_fd"), "left").drop("_fd")
 
 

@@ -44,7 +44,7 @@ def global_positions(
     within = Window.partitionBy("_slice").orderBy(*order)
     local = F.row_number().over(within) if ties == "row_number" else F.rank().over(within)
     return (
-        sliced.join(F.broadcast(offsets), "_slice")
+        sliced.join(offsets, "_slice")
         .withColumn(out, (F.col("_offset") + local).cast("long"))
         .drop("_slice", "_offset")
     )

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.dates import relative_date
+from tessera.functions.dates import relative_date, wall_time_in_zone
 from tessera.functions.text import count_line, last_digits, mask_non_ascii, strip_non_ascii, tokens
 from tessera.operators.aggregates import global_mean as mean_of, mean_by_key as means, sum_by_key as sums
 from tessera.operators.cleaning import (
@@ -35,7 +35,7 @@ from tessera.sources.bus import order_events
 from tessera.sources.notices import decode_notifications as notification_columns
 from tessera.sources.notices import distinct_messages, merged_fields
 from tessera.sources.order_feed import ORDER_COLUMNS, is_valid_order, order_fields, parsed_orders
-from tessera.sources.tables import read_spread, read_table
+from tessera.sources.tables import read_table
 
 
 def project_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def project_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 def split_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order lines split at every comma (no quoting) and cast in the standard column order;
     ``fields_ok`` flags lines whose field count is not six instead of failing the job."""
-    feed = read_spread(spark, tables_dir, "order_feed")
+    feed = read_table(spark, tables_dir, "order_feed")
     parts = F.split(F.col("line"), ",")
     return feed.select(
         "file_path",
@@ -71,7 +71,7 @@ def split_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parse_csv_column(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order lines parsed as quoted CSV into the six named text fields of their file's header."""
-    return order_fields(read_spread(spark, tables_dir, "order_feed"))
+    return order_fields(read_table(spark, tables_dir, "order_feed"))
 
 
 ORDER_SCHEMA = (
@@ -82,7 +82,7 @@ ORDER_SCHEMA = (
 
 def coerce_to_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order data lines coerced value by value to the declared order schema (junk becomes null)."""
-    fields = order_fields(read_spread(spark, tables_dir, "order_feed")).filter(~F.col("is_header") & ~F.col("is_blank"))
+    fields = order_fields(read_table(spark, tables_dir, "order_feed")).filter(~F.col("is_header") & ~F.col("is_blank"))
     return coerce(fields, ORDER_SCHEMA)
 
 
@@ -96,7 +96,7 @@ def filter_business_date(spark: SparkSession, tables_dir: str, day: dt.date = dt
     """Order events whose event time falls on ``day`` (UTC), as a half-open time range."""
     use_utc(spark)
     start = dt.datetime.combine(day, dt.time(), tzinfo=dt.timezone.utc)
-    events = order_events(read_spread(spark, tables_dir, "bus_records"))
+    events = order_events(read_table(spark, tables_dir, "bus_records"))
     in_day = (F.col("event_ts") >= F.lit(start)) & (F.col("event_ts") < F.lit(start + dt.timedelta(days=1)))
     return events.filter(in_day).select("topic", "partition", "offset", "event_id", "store_number", "event_ts")
 
@@ -122,7 +122,7 @@ def flag_present(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every token of every document with its position in the document."""
-    docs = read_spread(spark, tables_dir, "documents")
+    docs = read_table(spark, tables_dir, "documents")
     return docs.select("doc_id", F.posexplode(tokens(F.col("text"))).alias("position", "token"))
 
 
@@ -138,7 +138,7 @@ def format_strings(spark: SparkSession, tables_dir: str, prefix: str = "ORD-") -
 
 def ascii_sanitize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Document texts with non-ASCII characters dropped, and with each replaced by ``?``."""
-    docs = read_spread(spark, tables_dir, "documents")
+    docs = read_table(spark, tables_dir, "documents")
     return docs.select("doc_id", strip_non_ascii(F.col("text")).alias("ascii_text"), mask_non_ascii(F.col("text")).alias("masked_text"))
 
 
@@ -150,7 +150,7 @@ def scale_round_earnings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def merge_maps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each notification's payload fields overlaid with its attributes (attributes win)."""
-    notices = distinct_messages(read_spread(spark, tables_dir, "bucket_notices"))
+    notices = distinct_messages(read_table(spark, tables_dir, "bucket_notices"))
     return notices.select("message_id", merged_fields(F.col("data"), F.col("attributes")).alias("fields"))
 
 
@@ -176,7 +176,7 @@ REPORTING_ZONE = "America/Toronto"
 def convert_timezone(spark: SparkSession, tables_dir: str, reporting_zone: str = REPORTING_ZONE) -> DataFrame:
     """Bus event times as the store's local wall time and as wall time in a reporting zone."""
     use_utc(spark)
-    events = order_events(read_spread(spark, tables_dir, "bus_records"), topics=None).filter(F.col("event_ts").isNotNull())
+    events = order_events(read_table(spark, tables_dir, "bus_records"), topics=None).filter(F.col("event_ts").isNotNull())
     joined = attach_stores(spark, events, read_table(spark, tables_dir, "store_locations"))
     local = local_wall_time(F.col("event_ts"))
     return joined.select(
@@ -186,7 +186,7 @@ def convert_timezone(spark: SparkSession, tables_dir: str, reporting_zone: str =
         "store_number",
         "tz",
         local.alias("local_ts"),
-        F.when(local.isNotNull(), F.convert_timezone(F.col("tz"), F.lit(reporting_zone), local)).alias("reporting_ts"),
+        F.when(local.isNotNull(), wall_time_in_zone(F.col("event_ts"), F.lit(reporting_zone))).alias("reporting_ts"),
     )
 
 
@@ -228,23 +228,23 @@ def classify_vs_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def log_problem_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every error, warning and critical line of the job logs with its record fields."""
-    return problem_lines(read_spread(spark, tables_dir, "job_log"))
+    return problem_lines(read_table(spark, tables_dir, "job_log"))
 
 
 def log_suppress(spark: SparkSession, tables_dir: str, rules: Sequence[str] = DEFAULT_SUPPRESSION_RULES) -> DataFrame:
     """Problem lines left after the suppression rules."""
-    return problem_lines(read_spread(spark, tables_dir, "job_log"), rules)
+    return problem_lines(read_table(spark, tables_dir, "job_log"), rules)
 
 
 def stream_decode_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Notifications decoded into the typed history columns, each message once (the same
     decoding the history stream applies to each micro-batch)."""
-    return notification_columns(distinct_messages(read_spread(spark, tables_dir, "bucket_notices")))
+    return notification_columns(distinct_messages(read_table(spark, tables_dir, "bucket_notices")))
 
 
 def write_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid orders loaded twice into a table created on first use: replace, then append."""
-    rows = parsed_orders(read_spread(spark, tables_dir, "order_feed")).filter(is_valid_order())
+    rows = parsed_orders(read_table(spark, tables_dir, "order_feed")).filter(is_valid_order())
     typed = rows.select(
         "brand", F.col("customer_id_int").alias("customer_id"), F.col("order_id_int").alias("order_id"),
         F.col("order_ts").alias("order_date"), F.col("channel_id_int").alias("channel_id"),
@@ -354,7 +354,7 @@ def lookback_range(spark: SparkSession, tables_dir: str, days_to_start: int = -1
 
 def log_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per log file, the digest of every problem line, before any suppression rule."""
-    return alert_digest(read_spread(spark, tables_dir, "job_log"))
+    return alert_digest(read_table(spark, tables_dir, "job_log"))
 
 
 def replace_partition(spark: SparkSession, tables_dir: str, day: dt.date = dt.date(2026, 3, 1)) -> DataFrame:
@@ -364,7 +364,7 @@ def replace_partition(spark: SparkSession, tables_dir: str, day: dt.date = dt.da
     the reloaded partition.
     """
     use_utc(spark)
-    events = order_events(read_spread(spark, tables_dir, "bus_records")).filter(F.col("event_ts").isNotNull())
+    events = order_events(read_table(spark, tables_dir, "bus_records")).filter(F.col("event_ts").isNotNull())
     rows = events.select("event_id", "store_number", "event_ts", "amount", F.to_date("event_ts").alias("event_date"))
     name, location = unique_name("order_events_by_date"), work_dir(spark, "replace_partition")
     for _ in range(2):

@@ -15,9 +15,6 @@ from tessera.operators.aggregates import serial_estimate
 from tessera.session import checkpoint_base
 from tessera.sources.tables import read_table
 
-# Pools grow as 2^n - 1 with the number of samples; refuse inputs past this many samples.
-MAX_SAMPLES = 20
-
 
 def estimate_population(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per order priority (null its own group): largest order key, rows, and the estimate."""
@@ -27,7 +24,7 @@ def estimate_population(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def pool_estimates(samples: DataFrame, sample: str, serial: str, max_samples: int = MAX_SAMPLES) -> DataFrame:
+def pool_estimates(samples: DataFrame, sample: str, serial: str) -> DataFrame:
     """Estimates for every non-empty union of samples, with their mean and median.
 
     Samples are numbered 0..n-1 in code-point order; pool ``p`` (1 .. 2^n - 1) holds the
@@ -41,14 +38,12 @@ def pool_estimates(samples: DataFrame, sample: str, serial: str, max_samples: in
     )
     indexed = stats.withColumn("_i", (F.rank().over(Window.orderBy(sample)) - 1).cast("int")).checkpoint(eager=True)
     n = indexed.count()
-    if n > max_samples:
-        raise ValueError(f"{n} samples give {2 ** n - 1} pools; at most {max_samples} samples are supported")
     members = spark.range(1, 2**n).select(
         F.col("id").alias("pool_id"),
         F.explode(F.expr(f"filter(sequence(0, {max(n - 1, 0)}), i -> ((id >> i) & 1) = 1)")).alias("_i"),
     )
     pools = (
-        members.join(F.broadcast(indexed), "_i")
+        members.join(indexed, "_i")
         .groupBy("pool_id")
         .agg(
             F.array_join(F.sort_array(F.collect_list(sample)), "+").alias("pool"),

@@ -1,4 +1,4 @@
-"""Session-level helpers shared by every job: shared work folders, UTC, bounded broadcasts.
+"""Session-level helpers shared by every job: shared work folders, UTC, single values.
 
 Jobs that write intermediate or output tables put them in a fresh folder under the
 cluster's shared checkpoint folder (``spark.checkpoint.dir``), so that every executor
@@ -13,11 +13,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Upper bound on the rows of a dimension that a join may broadcast.  Every broadcast of a
-# table in the library is preceded by a check of its real row count against this bound.
-BROADCAST_MAX_ROWS = 200_000
-
-
 def checkpoint_base(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the session.
 
@@ -45,21 +40,6 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-def within_rows(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """Whether ``df`` holds at most ``max_rows`` rows (counts at most ``max_rows + 1``)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` when it holds at most ``max_rows`` rows, else leave it to the planner.
-
-    The check counts at most ``max_rows + 1`` rows, so it stays cheap for real dimensions.
-    Past the bound the join falls back to a shuffle join, where adaptive execution can
-    still split skewed keys.
-    """
-    return F.broadcast(df) if within_rows(df, max_rows) else df
-
-
 def scalar(df: DataFrame, expr):
     """The single value of a one-row aggregate (``df.agg(expr)``), fetched to the driver.
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -79,18 +80,18 @@ def upsert_by_key(
     spark = updates.sparkSession
     part = partition if partition is not None else F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets))
     fresh = updates.withColumn("_part", part)
-    current = _read_if_present(spark, target)
+    current = read_if_present(spark, target)
     if current is None:
         merged = fresh
     else:
         touched = fresh.select(F.col("_part").alias("_touched")).distinct()
-        in_touched = current.join(F.broadcast(touched), current["_part"].eqNullSafe(touched["_touched"]), "left_semi")
+        in_touched = current.join(touched, current["_part"].eqNullSafe(touched["_touched"]), "left_semi")
         replaced = fresh.select(*[F.col(k).alias(f"_new_{k}") for k in key])
         same_key = [in_touched[k].eqNullSafe(replaced[f"_new_{k}"]) for k in key]
         kept = in_touched.join(replaced, same_key, "left_anti")
         merged = kept.unionByName(fresh.select(*kept.columns)).checkpoint(eager=True)
     (
-        merged.repartition("_part")
+        merged.hint("rebalance", F.col("_part"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("_part")
@@ -99,10 +100,13 @@ def upsert_by_key(
     return merged
 
 
-def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None if there is none; any other failure to read is raised."""
     try:
         return spark.read.parquet(path)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

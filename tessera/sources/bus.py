@@ -57,8 +57,11 @@ def value_fields(value_text: Column) -> Column:
 
 
 def is_json_object(value_text: Column, fields: Column) -> Column:
-    """True when the value parsed as a JSON object."""
-    return value_text.isNotNull() & fields[_CORRUPT].isNull()
+    """True when the value is a JSON object: it parses to one and nothing follows it.
+
+    The parser gives no fields for a blank value, and ignores text behind an object.
+    """
+    return fields.isNotNull() & fields[_CORRUPT].isNull() & value_text.rlike(r"\}\s*$")
 
 
 def integer_field(text: Column) -> Column:

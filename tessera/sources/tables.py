@@ -8,27 +8,3 @@ from pyspark.sql import DataFrame, SparkSession
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """The table ``name`` stored as ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-
-
-# A scan is spread to at most this many partitions per input split.
-SPREAD_FACTOR = 16
-
-
-def spread_to_cores(df: DataFrame) -> DataFrame:
-    """Spreads a scan that arrives in fewer partitions than the cluster has cores.
-
-    A large table already arrives in many splits and is returned as is; a table stored as
-    a few large row groups would otherwise run a CPU-heavy parse on a few cores only.  The
-    fan-out is bounded (``SPREAD_FACTOR`` per split) so a mid-sized table on a very large
-    cluster is not cut into tiny partitions.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    splits = df.rdd.getNumPartitions()
-    if splits < cores:
-        return df.repartition(min(cores, max(splits, 1) * SPREAD_FACTOR))
-    return df
-
-
-def read_spread(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """``read_table`` followed by ``spread_to_cores``, for tables whose rows need parsing."""
-    return spread_to_cores(read_table(spark, tables_dir, name))

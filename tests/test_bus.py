@@ -137,8 +137,6 @@ def test_local_and_reporting_times_match_zoneinfo(spark, data_root):
         instant = r.event_ts.replace(tzinfo=dt.timezone.utc)
         zone = zoneinfo.ZoneInfo(r.tz)
         assert r.local_ts == instant.astimezone(zone).replace(tzinfo=None)
-        ambiguous = zone.utcoffset(r.local_ts.replace(fold=0)) != zone.utcoffset(r.local_ts.replace(fold=1))
-        if not ambiguous:
-            assert r.reporting_ts == instant.astimezone(toronto).replace(tzinfo=None)
-            checked += 1
+        assert r.reporting_ts == instant.astimezone(toronto).replace(tzinfo=None)
+        checked += 1
     assert checked > 0

@@ -351,12 +351,9 @@ def test_list_files_reads_metadata_only(spark, tmp_path):
     assert keys == ["landing/orders/a.csv", "landing/orders/b.csv.gz"]
 
 
-def test_spread_only_fans_out_narrow_scans(spark, tmp_path):
-    from tessera.sources.tables import spread_to_cores
-
-    wide = spark.range(1000).repartition(spark.sparkContext.defaultParallelism * 2)
-    assert spread_to_cores(wide) is wide
-    narrow = spark.range(1000).coalesce(1)
-    spread = spread_to_cores(narrow)
-    assert spread.rdd.getNumPartitions() == min(spark.sparkContext.defaultParallelism, 16)
-    assert sorted(r.id for r in spread.collect()) == list(range(1000))
+def test_scaling_rounds_once(spark):
+    from tessera.operators.cleaning import scale_round
+
+    amounts = {1_004_999.6: 1.0, 1_005_000.0: 1.01, -1_005_000.0: -1.01, 4_999.99: 0.0, None: None}
+    rows = spark.createDataFrame([(a,) for a in amounts], "a double")
+    assert {r.a: r.s for r in rows.select("a", scale_round(F.col("a")).alias("s")).collect()} == amounts
