@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.llm.staging import staged
 from tessera.llm.words import pieces, text_bytes
 from tessera.sources.tables import read_table
 
@@ -89,7 +90,10 @@ def train(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> Mode
     table gives a model without languages.
     """
     labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL")
-    counts = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("_documents"))
+    # Stored, so that the few counts are known to be small and no text moves before the sampling.
+    counts = staged(
+        labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("_documents")), "language-id"
+    )
     chance = F.pmod(F.xxhash64(F.lit(5), "doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
     sample = (
         labelled.join(counts, "lang")
