@@ -114,3 +114,11 @@ def relative_date(as_of: _dt.date, days: int, fmt: str | None = None) -> Column:
 def wall_time_in_zone(ts: Column, zone: Column) -> Column:
     """Local wall time (timestamp_ntz) in ``zone`` at instant ``ts``; the zone must be valid."""
     return F.from_utc_timestamp(ts, zone).cast("timestamp_ntz")
+
+
+def convert_wall_time(value: Column, from_zone: str, to_zone: str) -> Column:
+    """A wall time of ``from_zone``, as text or timestamp_ntz, as the wall time of ``to_zone``.
+
+    Text that is no timestamp gives null.
+    """
+    return F.convert_timezone(F.lit(from_zone), F.lit(to_zone), value.try_cast("timestamp_ntz"))

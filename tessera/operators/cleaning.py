@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, FloatType, StructType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, FloatType, StructField, StructType
 
 DEFAULT_TAX_RATE = 1.13
 
@@ -52,9 +53,46 @@ def band_by_threshold(value: Column, bar: float = 20.0) -> Column:
     return F.when(value > F.lit(bar), F.lit("over")).when(value <= F.lit(bar), F.lit("below"))
 
 
+# Column types of warehouse field lists, and what they are in Spark.
+FIELD_TYPES = {
+    "STRING": "string",
+    "BYTES": "binary",
+    "INTEGER": "bigint",
+    "INT64": "bigint",
+    "FLOAT": "double",
+    "FLOAT64": "double",
+    "NUMERIC": "decimal(38,9)",
+    "BOOLEAN": "boolean",
+    "BOOL": "boolean",
+    "DATE": "date",
+    "DATETIME": "timestamp_ntz",
+    "TIMESTAMP": "timestamp",
+}
+
+
+def field_list_schema(fields: list[dict]) -> StructType:
+    """A schema from a list of fields with ``name``, ``type`` and ``mode``.
+
+    ``mode`` is NULLABLE (the default), REQUIRED or REPEATED, an array.  A field of type
+    RECORD has its own list under ``fields``.
+    """
+    columns = []
+    for field in fields:
+        name, mode = field["type"].upper(), field.get("mode", "NULLABLE").upper()
+        record = name in ("RECORD", "STRUCT")
+        kind = field_list_schema(field["fields"]) if record else DataType.fromDDL(FIELD_TYPES[name])
+        kind = ArrayType(kind) if mode == "REPEATED" else kind
+        columns.append(StructField(field["name"], kind, mode != "REQUIRED"))
+    return StructType(columns)
+
+
 def as_struct(declared: StructType | str) -> StructType:
-    """A schema given as a ``StructType`` or a DDL string."""
-    return declared if isinstance(declared, StructType) else StructType.fromDDL(declared)
+    """A schema given as a ``StructType``, a DDL string or a JSON field list."""
+    if isinstance(declared, StructType):
+        return declared
+    if declared.lstrip().startswith("["):
+        return field_list_schema(json.loads(declared))
+    return StructType.fromDDL(declared)
 
 
 def conform_columns(df: DataFrame, declared: StructType | str, match: bool = False) -> DataFrame:

@@ -22,9 +22,18 @@ from pyspark.sql import functions as F
 from tessera.session import checkpoint_base
 
 
+# Rows that one slice of a global order holds at most, on average.
+SLICE_ROWS = 1_000_000
+
+
+def slice_count(df: DataFrame) -> int:
+    """Into how many range slices to sort ``df``: it grows with the rows."""
+    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), df.count() // SLICE_ROWS + 1)
+
+
 def _sliced(df: DataFrame, order: Sequence[Column], slices: int | None) -> DataFrame:
     checkpoint_base(df.sparkSession)
-    n = slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = slices or slice_count(df)
     return df.repartitionByRange(n, *order).withColumn("_slice", F.spark_partition_id()).checkpoint(eager=True)
 
 
@@ -50,6 +59,27 @@ def global_positions(
     )
 
 
+def global_ranks(
+    df: DataFrame, column: str, descending: bool = False, out: str = "rank", slices: int | None = None
+) -> DataFrame:
+    """Adds ``out``, 1 plus the number of rows before a row's value of ``column``.
+
+    Only the distinct values are sorted, each with its number of rows, and their ranks are
+    joined back; so a value that very many rows share needs no task of its own.
+    """
+    order = [F.col(column).desc() if descending else F.col(column).asc()]
+    values = _sliced(df.groupBy(column).agg(F.count(F.lit(1)).alias("_n")), order, slices)
+    sizes = values.groupBy("_slice").agg(F.sum("_n").alias("_rows"))
+    offsets = sizes.select(
+        "_slice", (F.sum("_rows").over(Window.orderBy("_slice")) - F.col("_rows")).alias("_offset")
+    )
+    before = F.sum("_n").over(Window.partitionBy("_slice").orderBy(*order)) - F.col("_n")
+    ranks = values.join(offsets, "_slice").select(
+        F.col(column).alias("_value"), (F.col("_offset") + before + 1).cast("long").alias(out)
+    )
+    return df.join(ranks, F.col(column).eqNullSafe(F.col("_value"))).drop("_value")
+
+
 def top_k(df: DataFrame, order: Sequence[Column], k: int, out: str = "rank") -> DataFrame:
     """The first ``k`` rows under ``order`` with their position from 1.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.cleaning import drop_missing, flag_present, scale_round
-from tessera.operators.ordering import assign_surrogate_keys as number_after, global_positions
+from tessera.operators.ordering import assign_surrogate_keys as number_after, global_ranks
 from tessera.session import scalar, unique_name, work_dir
 from tessera.sinks.tables import write_table
 from tessera.sources.tables import read_table
@@ -24,8 +24,7 @@ def clean_catalog(spark: SparkSession, tables_dir: str, first_year: int = 1990)
     films = drop_missing(films, ["earnings"]).filter(F.col("year_release") >= first_year)
     films = flag_present(films, "lead_actor_actress", "lead_actor_actress_known")
     films = films.withColumn("earnings", scale_round(F.col("earnings"))).select(*CATALOG_OUTPUT)
-    ranked = global_positions(films, [F.col("earnings").desc()], out="rank", ties="rank")
-    return ranked.orderBy("rank")
+    return global_ranks(films, "earnings", descending=True).orderBy("rank", "title")
 
 
 def catalog_subject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

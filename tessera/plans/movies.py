@@ -278,7 +278,7 @@ def partition_by_time(spark: SparkSession, tables_dir: str, unit: str = "month",
     name = name or unique_name("purchases_by_" + unit)
     location = location or work_dir(spark, "partition_by_time")
     create_table_if_absent(spark, name, purchases.schema, location, [part])
-    purchases.select(*spark.table(name).columns).write.insertInto(name, overwrite=True)
+    purchases.select(*spark.table(name).columns).hint("rebalance", F.col(part)).write.insertInto(name, overwrite=True)
     return spark.table(name).select("mid", "member_id", "create_ts", "quantity", part)
 
 
@@ -302,7 +302,7 @@ def partition_by_range(
     name = name or unique_name("reviews_by_member_range")
     location = location or work_dir(spark, "partition_by_range")
     create_table_if_absent(spark, name, reviews.schema, location, ["range_start"])
-    reviews.select(*spark.table(name).columns).write.insertInto(name, overwrite=True)
+    reviews.select(*spark.table(name).columns).hint("rebalance", F.col("range_start")).write.insertInto(name, overwrite=True)
     return spark.table(name).select("review_id", "review", "rating", "mid", "member_id", "range_start")
 
 

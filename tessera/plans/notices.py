@@ -100,11 +100,6 @@ def current_state(facts: DataFrame) -> DataFrame:
     )
 
 
-def object_current_state(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per object: its live generation, size and type, or that it is deleted."""
-    return current_state(generation_facts(_notices(spark, tables_dir)))
-
-
 # Reference SQL (DuckDB) for the jobs above.
 
 TIMESTAMP_TO_EPOCH_SQL = """

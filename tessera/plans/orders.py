@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from tessera.operators.aggregates import mean_by_key
 from tessera.operators.cleaning import DEFAULT_TAX_RATE, add_tax
 from tessera.operators.joins import attach_fiscal
+from tessera.plans.loads import load_within_budget
 from tessera.session import scalar, unique_name, use_utc, work_dir
 from tessera.sinks.tables import replace_partition, write_table
-from tessera.sources.order_feed import SUBTOTAL, is_data_line, is_valid_order, parsed_orders
+from tessera.sources.order_feed import SUBTOTAL, ascii_text, is_data_line, is_valid_order, may_be_header, parsed_orders
 from tessera.sources.tables import read_table
 
 
@@ -48,8 +49,8 @@ def _trimmed(c: str):
     return F.regexp_replace(F.col(c), r"^\s+|\s+$", "")
 
 
-def _feed(spark: SparkSession, tables_dir: str, ascii_only: bool = False) -> DataFrame:
-    return parsed_orders(read_table(spark, tables_dir, "order_feed"), ascii_only=ascii_only)
+def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return parsed_orders(read_table(spark, tables_dir, "order_feed"))
 
 
 def valid_orders(parsed: DataFrame, trim_brand: bool = True) -> DataFrame:
@@ -94,7 +95,11 @@ def order_load(
     lines whose order date is ``business_date`` load.  Reruns give the same table.
     """
     day = dt.date.fromisoformat(business_date)
-    rows = valid_orders(_feed(spark, tables_dir, ascii_only=True)).filter(F.to_date(F.col("order_date")) == F.lit(day))
+    feed = read_table(spark, tables_dir, "order_feed")
+    # Other lines cannot load; testing for the date first spares them the CSV parsing.
+    text = ascii_text(F.col("line"))
+    feed = feed.filter(text.contains(business_date) | may_be_header(text))
+    rows = valid_orders(parsed_orders(feed, ascii_only=True)).filter(F.to_date(F.col("order_date")) == F.lit(day))
     loaded = rows.select(
         "brand", "customer_id", "order_id", "channel_id", SUBTOTAL, F.to_date("order_date").alias("order_date")
     )
@@ -121,10 +126,6 @@ def approx_order_subtotal_quantiles(spark: SparkSession, tables_dir: str) -> Dat
     )
 
 
-class ErrorBudgetExceeded(RuntimeError):
-    """Raised when a load has more bad rows than its error budget allows."""
-
-
 def load_with_error_budget(
     spark: SparkSession,
     tables_dir: str,
@@ -134,28 +135,15 @@ def load_with_error_budget(
 ) -> DataFrame:
     """Loads the valid order lines, or nothing when bad lines exceed ``max_errors``.
 
-    The full parse (every column, so every bad value counts) is staged once in the shared
-    work folder; the counts and the load both read that staged copy, so they agree and a
-    lost executor cannot change them.  Returns one row of counts and the decision.
+    Returns one row of counts and the decision.
     """
-    staged_dir = work_dir(spark, "load_with_error_budget")
-    parsed = _feed(spark, tables_dir).filter(is_data_line()).withColumn("_good", is_valid_order())
-    parsed.write.parquet(f"{staged_dir}/staged")
-    staged = spark.read.parquet(f"{staged_dir}/staged")
-    counts = staged.agg(
-        F.count(F.lit(1)).alias("data_lines"), F.count_if(~F.col("_good")).alias("bad_lines")
-    ).first()
-    accepted = counts["bad_lines"] <= max_errors
-    loaded = 0
-    if accepted:
-        good = valid_orders(staged.filter("_good"))
-        write_table(good, table or unique_name("orders_loaded"), f"{staged_dir}/target", "append")
-        loaded = counts["data_lines"] - counts["bad_lines"]
-    elif raise_on_reject:
-        raise ErrorBudgetExceeded(f"{counts['bad_lines']} bad lines exceed the budget of {max_errors}")
-    return spark.createDataFrame(
-        [(counts["data_lines"], counts["bad_lines"], loaded, accepted)],
-        "data_lines bigint, bad_lines bigint, loaded_rows bigint, accepted boolean",
+    return load_within_budget(
+        _feed(spark, tables_dir).filter(is_data_line()),
+        is_valid_order(),
+        valid_orders,
+        table or unique_name("orders_loaded"),
+        max_errors,
+        raise_on_reject,
     )
 
 

@@ -6,14 +6,17 @@ job controls exactly where its data lives and reruns never collide.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from tessera.session import scalar
+from tessera.session import checkpoint_base, scalar
 
 
 def _quote(name: str) -> str:
@@ -65,45 +68,119 @@ def replace_partition(df: DataFrame, name: str, location: str, partition_col: st
     spark.catalog.dropTempView(view)
 
 
+# The partition of rows whose partition expression is null.
+NO_PARTITION = "none"
+
+
+def hash_bucket(key: Sequence[str], buckets: int) -> Column:
+    """A partition expression for keys without a natural one, such as a date.
+
+    Choose ``buckets`` from the size that the table will reach, so that one bucket fits a few
+    tasks, and keep it for as long as the table lives.
+    """
+    return F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets))
+
+
 def upsert_by_key(
-    updates: DataFrame, target: str, key: Sequence[str], partition: Column | None = None, buckets: int = 64
-) -> DataFrame:
-    """Replaces the rows of ``target`` (a Parquet folder) whose ``key`` appears in ``updates``.
-
-    Rows are stored in partitions given by ``partition`` (an expression that depends only
-    on the key, such as an event's date) or else by ``buckets`` hash buckets of the key.
-    Only the partitions an update touches are read, merged and rewritten (dynamic
-    partition overwrite), so the cost follows the update rather than the table; applying
-    the same update twice gives the same table, which makes streaming replays safe.
-    Without a table format that offers MERGE, this is the narrowest rewrite Parquet allows.
+    updates: DataFrame,
+    target: str,
+    key: Sequence[str],
+    partition: Column,
+    combine: Callable[[DataFrame], DataFrame] | None = None,
+    batch: tuple[str, int] | None = None,
+) -> None:
+    """Merges ``updates`` into the table kept in the folder ``target``.
+
+    Without ``combine``, updates replace the stored rows with the same ``key``.  ``combine``
+    takes the stored and new rows together and returns one row for each key, so that it can
+    add up counts.  ``partition`` is an expression that depends only on the key.
+
+    Only the partitions that an update touches are read.  Their new content goes to a new
+    version folder; a small manifest file, written last, makes it the live one.  A job that
+    stops before that leaves the table as it was, and readers never see half an update.  With
+    ``batch``, a stream's checkpoint and batch number, a batch that is already in the table is
+    not merged again.  A table has one writer at a time.  Replaced versions stay on disk.
     """
     spark = updates.sparkSession
-    part = partition if partition is not None else F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets))
-    fresh = updates.withColumn("_part", part)
-    current = read_if_present(spark, target)
-    if current is None:
-        merged = fresh
-    else:
-        touched = fresh.select(F.col("_part").alias("_touched")).distinct()
-        in_touched = current.join(touched, current["_part"].eqNullSafe(touched["_touched"]), "left_semi")
-        replaced = fresh.select(*[F.col(k).alias(f"_new_{k}") for k in key])
-        same_key = [in_touched[k].eqNullSafe(replaced[f"_new_{k}"]) for k in key]
-        kept = in_touched.join(replaced, same_key, "left_anti")
-        merged = kept.unionByName(fresh.select(*kept.columns)).checkpoint(eager=True)
+    checkpoint_base(spark)
+    manifest = _manifest(spark, target)
+    number = 1
+    if manifest is not None:
+        number += scalar(manifest, F.max("number"))
+        if batch is not None:
+            done = (F.col("stream") == batch[0]) & (F.col("batch_id") >= batch[1])
+            if not manifest.where(done).isEmpty():
+                return
+    part = F.coalesce(partition.cast("string"), F.lit(NO_PARTITION))
+    fresh = updates.withColumn("_part", part).checkpoint(eager=True)
+    touched = fresh.select("_part").distinct()
+    stored = None
+    if manifest is not None:
+        stored = _live_rows(spark, target, manifest, [r["_part"] for r in touched.collect()])
+    rows = fresh.drop("_part")
+    if stored is not None:
+        if combine is None:
+            replaced = fresh.select(*[F.col(k).alias(f"_new_{k}") for k in key])
+            same_key = [stored[k].eqNullSafe(replaced[f"_new_{k}"]) for k in key]
+            stored = stored.join(replaced, same_key, "left_anti")
+        rows = stored.unionByName(rows)
+    if combine is not None:
+        rows = combine(rows)
+    version = uuid.uuid4().hex
     (
-        merged.hint("rebalance", F.col("_part"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("_part")
-        .parquet(target)
+        rows.withColumn("_part", part)
+        .hint("rebalance", F.col("_part"))
+        .write.partitionBy("_part")
+        .parquet(f"{target}/data/_version={version}")
     )
-    return merged
+    _publish(touched, target, number, version, batch or (None, None))
+
+
+def _publish(touched: DataFrame, target: str, number: int, version: str, batch: tuple) -> None:
+    """Makes ``version`` the live one of the touched partitions, by adding one file."""
+    stream, batch_id = batch
+    (
+        touched.select(
+            F.lit(number).cast("long").alias("number"),
+            F.lit(version).alias("version"),
+            F.col("_part").alias("part"),
+            F.lit(stream).cast("string").alias("stream"),
+            F.lit(batch_id).cast("long").alias("batch_id"),
+        )
+        .coalesce(1)
+        .write.mode("append")
+        .parquet(f"{target}/manifest")
+    )
+
+
+MANIFEST = "number long, version string, part string, stream string, batch_id long"
+
+
+def _manifest(spark: SparkSession, target: str) -> DataFrame | None:
+    return read_if_present(spark, f"{target}/manifest", MANIFEST)
+
+
+def _live_rows(
+    spark: SparkSession, target: str, manifest: DataFrame, parts: list[str] | None = None
+) -> DataFrame | None:
+    """The live rows of ``parts`` (of all partitions if None), or None if they have none."""
+    wanted = manifest if parts is None else manifest.where(F.col("part").isin(parts))
+    newest = wanted.groupBy("part").agg(F.max_by("version", "number").alias("version"))
+    live = newest.groupBy("version").agg(F.collect_list("part").alias("parts")).collect()
+    if not live:
+        return None
+    folders = [f"{target}/data/_version={r['version']}" for r in live]
+    stored = spark.read.parquet(folders[0]).drop("_part").schema
+    schema = StructType([*stored.fields, StructField("_version", StringType()), StructField("_part", StringType())])
+    rows = spark.read.schema(schema).option("basePath", f"{target}/data").parquet(*folders)
+    is_live = reduce(or_, [(F.col("_version") == r["version"]) & F.col("_part").isin(r["parts"]) for r in live])
+    return rows.where(is_live).drop("_version", "_part")
 
 
-def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+def read_if_present(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
     """The table at ``path``, or None if there is none; any other failure to read is raised."""
     try:
-        return spark.read.parquet(path)
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -112,7 +189,7 @@ def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
 
 def read_upserted(spark: SparkSession, target: str) -> DataFrame:
     """The current rows of a folder maintained by ``upsert_by_key``."""
-    return spark.read.parquet(target).drop("_part")
+    return _live_rows(spark, target, spark.read.schema(MANIFEST).parquet(f"{target}/manifest"))
 
 
 def copy_table(spark: SparkSession, source: str, destination: str, location: str) -> DataFrame:

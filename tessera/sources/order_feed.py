@@ -3,9 +3,9 @@
 Files come from many point-of-sale exporters.  Most start with a header naming the six
 order columns; some name them in another order and their data lines follow that order;
 some have no header and use the standard order.  Parsing therefore needs, for every
-line, the header of its own file: the headers are pulled out (one row per file) and
-joined back on ``file_path``.  That join is one row per file against all lines; adaptive
-execution broadcasts the header side when it is small and splits a hot file otherwise.
+line, the header of its own file: the first header of each file is pulled out, and those
+in another than the standard order are joined back on ``file_path``.  Adaptive execution
+broadcasts them when they are few and splits a hot file otherwise.
 """
 
 from __future__ import annotations
@@ -51,6 +51,11 @@ def may_be_header(line: Column) -> Column:
     return check
 
 
+def ascii_text(text: Column) -> Column:
+    """The text without its non-ASCII characters."""
+    return F.regexp_replace(text, r"[^\x00-\x7F]", "")
+
+
 def parse_integer(text: Column) -> Column:
     """A whole number written in decimal digits, else null."""
     return F.when(text.rlike(_INTEGER), text.try_cast("long"))
@@ -73,7 +78,7 @@ def order_fields(feed: DataFrame, ascii_only: bool = False) -> DataFrame:
     the six order columns as text (null where the line has no such field).  With
     ``ascii_only`` non-ASCII characters are removed from each line before parsing.
     """
-    text = F.regexp_replace("line", r"[^\x00-\x7F]", "") if ascii_only else F.col("line")
+    text = ascii_text(F.col("line")) if ascii_only else F.col("line")
     raw = feed.select("file_path", "line_number", "line", is_blank(text).alias("is_blank"), text.alias("_text"))
     lines = add_once(raw, "fields", split_csv_line(F.col("_text"))).withColumn(
         "is_header", may_be_header(F.col("_text")) & is_header_fields(F.col("fields"))
@@ -83,6 +88,7 @@ def order_fields(feed: DataFrame, ascii_only: bool = False) -> DataFrame:
         lines.filter("is_header")
         .groupBy("file_path")
         .agg(F.min_by("fields", "line_number").alias("header"))
+        .where(F.col("header") != _standard_order())
     )
     order = F.coalesce(F.col("header"), _standard_order())
     named = [

@@ -8,7 +8,7 @@ from collections import Counter
 
 import pytest
 
-from tessera.plans import orders
+from tessera.plans import loads, orders
 from tests import order_reference as ref
 
 SCALES = ["sf0.01", "odd"]
@@ -91,11 +91,11 @@ def test_load_with_error_budget(spark, data_root, scale):
     assert (rejected.data_lines, rejected.bad_lines, rejected.loaded_rows, rejected.accepted) == (len(data), bad, 0, bad == 0)
     accepted = orders.load_with_error_budget(spark, folder, max_errors=bad).first()
     assert (accepted.loaded_rows, accepted.accepted) == (len(data) - bad, True)
-    with pytest.raises(orders.ErrorBudgetExceeded):
+    with pytest.raises(loads.ErrorBudgetExceeded):
         if bad > 0:
             orders.load_with_error_budget(spark, folder, max_errors=bad - 1, raise_on_reject=True)
         else:
-            raise orders.ErrorBudgetExceeded("nothing bad to refuse")
+            raise loads.ErrorBudgetExceeded("nothing bad to refuse")
 
 
 @pytest.mark.parametrize("scale", SCALES)

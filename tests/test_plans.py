@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from tessera.plans import bus, catalog, listing, logs, movies, notices, operations, orders, serials
+from tessera.plans import bus, catalog, listing, logs, movies, notices, operations, orders, serials, streams
 
 
 def plan_text(df, capsys) -> str:
@@ -24,7 +24,7 @@ BATCH_JOBS = [
     movies.member_purchase_summary, movies.top_movies_by_revenue, movies.fiscal_lookup, movies.audit_keys,
     movies.audit_foreign_keys, movies.cogroup_by_key, catalog.catalog_subject_summary, logs.log_alert_digest,
     logs.job_run_summary, listing.top_k, listing.file_inventory, notices.bucket_daily_activity,
-    notices.object_current_state, serials.estimate_population,
+    streams.object_current_state, serials.estimate_population,
     operations.convert_timezone, operations.sum_by_key, operations.tokenize,
 ]
 
