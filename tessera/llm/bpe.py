@@ -25,9 +25,9 @@ from tessera.llm.staging import staged
 from tessera.sources.tables import read_table
 
 # Words in the broadcast table.
-TABLE_WORDS = 400_000
+TABLE_WORDS = 200_000
 # Words that a task keeps besides the table before it starts afresh.
-TASK_WORDS = 300_000
+TASK_WORDS = 150_000
 TEXTS = 500
 ENCODED = T.StructType(
     [
@@ -148,9 +148,8 @@ class Encoder(dict):
         return pa.ListArray.from_arrays(ends[bounds].astype(np.int32), flat.astype(np.int32))
 
 
-def _pieces(definition: str) -> np.ndarray:
+def _pieces(tokenizer: Tokenizer) -> np.ndarray:
     """The vocabulary's piece for each id."""
-    tokenizer = _load(definition)
     if tokenizer.decoder is not None:
         raise ValueError("the tokenizer has a decoder of its own")
     vocabulary = tokenizer.get_vocab(with_added_tokens=True)
@@ -180,18 +179,17 @@ def encode(text: Column, table: DataFrame, definition: str) -> Column:
     @F.arrow_udf(ENCODED)
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known, ids, source = words.value
-        tokenizer, pieces = _load(source), _pieces(source)
+        tokenizer = _load(source)
+        pieces = _pieces(tokenizer)
         encoder = Encoder(tokenizer, known, ids)
         for texts in batches:
-            parts, decoded = [pa.array([], pa.list_(pa.int32()))], [pa.array([], pa.string())]
+            # Passed on in small parts, as ids and decoded texts take several times a text's memory.
             for at in range(0, len(texts), TEXTS):
                 if len(encoder) > len(known) + TASK_WORDS:
                     encoder = Encoder(tokenizer, known, ids)
-                parts.append(encoder.encode(_texts(texts.slice(at, TEXTS))))
-                decoded.append(pa.array(_join_pieces(parts[-1], pieces), pa.string()))
-            yield pa.StructArray.from_arrays(
-                [pa.concat_arrays(parts), pa.concat_arrays(decoded)], names=["ids", "decoded"]
-            )
+                found = encoder.encode(_texts(texts.slice(at, TEXTS)))
+                decoded = pa.array(_join_pieces(found, pieces), pa.string())
+                yield pa.StructArray.from_arrays([found, decoded], names=["ids", "decoded"])
 
     return run(text)
 
@@ -205,7 +203,7 @@ def decode(ids: Column, definition: str) -> Column:
 
     @F.arrow_udf(T.StringType())
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pieces = _pieces(definition)
+        pieces = _pieces(_load(definition))
         for column in batches:
             yield pa.array(_join_pieces(column, pieces), pa.string())
 
