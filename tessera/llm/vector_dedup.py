@@ -34,7 +34,11 @@ DEGREE = 24
 CANDIDATES = 96
 ALPHA = 1.2
 BEAM = 32
+# Rows searched together, a multiple of 8.
 QUERIES = 256
+# Links followed, and products computed, at a time.
+PAIRS = 1 << 20
+PRODUCTS = 1 << 14
 AUDITED = 200
 
 
@@ -128,43 +132,83 @@ def build_graph(unit: np.ndarray) -> list[list[int]]:
     return [sorted(own) for own in links]
 
 
-def search(
-    unit: np.ndarray, links: np.ndarray, start: int, queries: np.ndarray, least: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (query, row) with a cosine of at least ``least`` that the graph leads to.
+def link_table(ids: np.ndarray, links: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """The links of the sorted ``ids`` as row numbers, and where each row's links begin.
+
+    Links to ids outside ``ids`` are left out.
+    """
+    to = links.flatten().to_numpy()
+    at = np.minimum(np.searchsorted(ids, to), len(ids) - 1)
+    inside = ids[at] == to
+    of = np.repeat(np.arange(len(ids)), np.diff(links.offsets.to_numpy()))[inside]
+    return at[inside], np.searchsorted(of, np.arange(len(ids) + 1))
+
 
-    ``links`` holds row numbers, padded with -1.  All queries walk together.
+def _neighbours(
+    links: tuple[np.ndarray, np.ndarray], of: np.ndarray, at: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs (query, linked row) for the rows ``at`` that the queries ``of`` stand at.
+
+    They come in parts, as a row in the middle of a tight cluster is linked with most of it.
     """
-    size = len(unit)
-    score = np.full((len(queries), size), -2.0, np.float32)
+    rows, bounds = links
+    sizes = bounds[at + 1] - bounds[at]
+    ends = np.cumsum(sizes)
+    cuts = np.searchsorted(ends, np.arange(PAIRS, ends[-1] + PAIRS, PAIRS), side="right")
+    first = 0
+    for last in np.unique(np.append(cuts, len(at))):
+        own = sizes[first:last]
+        skipped = np.repeat(np.cumsum(own) - own, own)
+        places = np.repeat(bounds[at[first:last]], own) + np.arange(own.sum()) - skipped
+        yield np.repeat(of[first:last], own), rows[places]
+        first = last
+
+
+def cosines(left: np.ndarray, right: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The products of the rows ``a`` of ``left`` with the rows ``b`` of ``right``."""
+    found = np.empty(len(a), left.dtype)
+    for at in range(0, len(a), PRODUCTS):
+        part = slice(at, at + PRODUCTS)
+        found[part] = np.einsum("ij,ij->i", left[a[part]], right[b[part]])
+    return found
+
+
+def search(
+    unit: np.ndarray,
+    links: tuple[np.ndarray, np.ndarray],
+    start: int,
+    queries: np.ndarray,
+    least: float,
+) -> np.ndarray:
+    """For each query, the rows with a cosine of at least ``least`` that the graph leads to.
+
+    The result has a row of flags for each of ``queries``, which walk together from ``start``.
+    """
+    score = np.full((len(queries), len(unit)), -2.0, np.float32)
     score[:, start] = unit[queries] @ unit[start]
     unseen = np.ones(score.shape, bool)
     unseen[:, start] = False
     unspread = ~unseen
     rows = np.arange(len(queries))
+    beam = min(BEAM, len(unit))
     while True:
         waiting = np.where(unspread, score, -2)
-        bar = np.partition(score, -min(BEAM, size), axis=1)[:, -min(BEAM, size)]
+        bar = np.partition(score, -beam, axis=1)[:, -beam]
         best = waiting.argmax(1)
         go = waiting >= least
         go[rows, best] |= (waiting[rows, best] > -2) & (waiting[rows, best] >= bar)
         of, at = np.nonzero(go)
         if not len(of):
-            break
+            return score >= least
         unspread[of, at] = False
-        next_rows = links[at]
-        of = np.repeat(of, links.shape[1])[next_rows.ravel() >= 0]
-        to = next_rows.ravel()[next_rows.ravel() >= 0]
-        new = unseen[of, to]
-        flat = np.unique(of[new] * size + to[new])
-        of, to = flat // size, flat % size
-        unseen[of, to] = False
-        unspread[of, to] = True
-        for part in range(0, len(of), 1 << 16):
-            a, b = of[part : part + (1 << 16)], to[part : part + (1 << 16)]
-            score[a, b] = np.einsum("ij,ij->i", unit[queries[a]], unit[b])
-    of, to = np.nonzero(score >= least)
-    return queries[of], to
+        new = np.zeros(score.shape, bool)
+        for query, row in _neighbours(links, of, at):
+            new[query, row] = True
+        new &= unseen
+        unseen ^= new
+        unspread |= new
+        of, to = np.nonzero(new)
+        score[of, to] = cosines(unit[queries], unit, of, to)
 
 
 def _graph_rows(table: pa.Table) -> pa.Table:
@@ -173,52 +217,50 @@ def _graph_rows(table: pa.Table) -> pa.Table:
     return pa.table({"node": ids, "links": pa.array([ids[own] for own in links], pa.list_(pa.int64()))})
 
 
+def _similar(
+    vectors: np.ndarray, links: tuple[np.ndarray, np.ndarray], least: float
+) -> Iterator[tuple[slice, np.ndarray]]:
+    """For blocks of rows, flags of the other rows that are similar enough.
+
+    The search may find a pair from one end only, so the flags of all rows are kept, as bits,
+    and each block is united with what the others found of it.
+    """
+    size, unit = len(vectors), vectors.astype(np.float32)
+    start = int((vectors @ vectors.mean(0)).argmax())
+    bits = np.zeros((size, -(-size // 8)), np.uint8)
+    for at in range(0, size, QUERIES):
+        queries = np.arange(at, min(at + QUERIES, size))
+        flags = search(unit, links, start, queries, least - 1e-4)
+        flags[queries - at, queries] = False
+        a, b = np.nonzero(flags)
+        flags[a, b] = cosines(vectors[queries], vectors, a, b) >= least
+        bits[queries] = np.packbits(flags, axis=1)
+    for at in range(0, size, QUERIES):
+        block = slice(at, min(at + QUERIES, size))
+        own = np.unpackbits(bits[block], axis=1, count=size)
+        other = np.unpackbits(bits[:, at // 8 : (at + QUERIES) // 8], axis=1)
+        yield block, (own | other[:, : len(own)].T).astype(bool)
+
+
 def _link_rows(least: float):
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by("node")
         ids, copies = table.column("node").to_numpy(), table.column("copies").to_numpy()
-        vectors = matrix(table.column("vector").combine_chunks())
-        exact, size = _unit(vectors), len(ids)
-        unit = exact.astype(np.float32)
-        own = [np.searchsorted(ids, x) for x in table.column("links").to_pylist()]
-        lists = [
-            at[(at < size) & (ids[np.minimum(at, size - 1)] == np.asarray(x, np.int64))]
-            if len(at)
-            else at
-            for at, x in zip(own, table.column("links").to_pylist(), strict=True)
-        ]
-        links = np.full((size, max(1, max(map(len, lists)))), -1, np.int64)
-        for row, near in enumerate(lists):
-            links[row, : len(near)] = near
+        links = link_table(ids, table.column("links").combine_chunks())
         # A pair that shares several shards counts in the first of them only.
         shard = table.column("shard")[0].as_py()
         earlier = [{x for x in shards if x < shard} for shards in table.column("shards").to_pylist()]
-        start = int((exact @ exact.mean(0)).argmax())
-        counts = np.zeros(size, np.int64)
-        edges = []
-        for at in range(0, size, QUERIES):
-            queries = np.arange(at, min(at + QUERIES, size))
-            a, b = search(unit, links, start, queries, least - 1e-4)
-            a, b = a[a != b], b[a != b]
-            close = np.concatenate(
-                [np.zeros(0, bool)]
-                + [
-                    np.einsum("ij,ij->i", exact[a[p : p + 65536]], exact[b[p : p + 65536]]) >= least
-                    for p in range(0, len(a), 65536)
-                ]
-            )
-            edges.append(np.stack([a[close], b[close]]).astype(np.int32))
-        # The search may find a pair from one end only.
-        pairs = np.concatenate(edges, 1).astype(np.int64)
-        flat = np.unique(np.minimum(*pairs) * size + np.maximum(*pairs))
-        a, b = flat // size, flat % size
         groups: dict[frozenset, int] = {}
         kind = np.array([groups.setdefault(frozenset(x), len(groups)) for x in earlier])
         apart = np.array([[x.isdisjoint(y) for y in groups] for x in groups])
-        first = apart[kind[a], kind[b]]
-        np.add.at(counts, a[first], copies[b[first]])
-        np.add.at(counts, b[first], copies[a[first]])
-        label = joined(size, a, b)
+        counts, label = np.zeros(len(ids), np.int64), np.arange(len(ids))
+        vectors = _unit(matrix(table.column("vector").combine_chunks()))
+        for block, similar in _similar(vectors, links, least):
+            a, b = np.nonzero(similar)
+            a = label[a + block.start]
+            b = label[b]
+            label = joined(len(ids), a[a != b], b[a != b])[label]
+            counts[block] = (similar & apart[kind[block]][:, kind]) @ copies
         return pa.table({"node": ids, "found": counts, "near": ids[label]})
 
     return run

@@ -7,10 +7,12 @@ import hashlib
 import io
 import math
 import os
+import tracemalloc
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -265,6 +267,26 @@ def test_near_vectors_match_brute_force(spark):
     assert all(found[n].n_links == 0 and found[n].kept for n in range(301, 306))
 
 
+def test_tight_cluster_of_vectors_is_counted_in_full():
+    random = np.random.default_rng(5)
+    # Made-up vectors: 900 near copies of one vector among 300 others.
+    vectors = random.normal(size=(1200, 16))
+    vectors[300:] = vectors[0] + 0.02 * random.normal(size=(900, 16))
+    ids = np.sort(random.choice(10_000, len(vectors), replace=False))
+    table = pa.table({"node": ids, "vector": list(vectors), "copies": np.ones(len(ids), np.int64)})
+    links = vector_dedup._graph_rows(table).column("links")
+    table = table.append_column("links", links).append_column("shard", pa.array([7] * len(ids)))
+    table = table.append_column("shards", pa.array([[7]] * len(ids)))
+    tracemalloc.start()
+    found = vector_dedup._link_rows(0.98)(table)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    assert (found.column("found").to_numpy() == (unit @ unit.T >= 0.98).sum(1) - 1).all()
+    assert len(set(found.column("near").to_pylist()[300:])) == 1
+    assert peak < 100 << 20
+
+
 def test_held_out_rules(spark):
     rows = spark.range(50).select("id", language_id.held_out("id").alias("a"), ngram_lm.held_out("id").alias("b")).collect()
     assert all((r.a, r.b) == (zlib.crc32(str(r.id).encode()) % 3 == 1, zlib.crc32(str(r.id).encode()) % 5 == 1) for r in rows)
