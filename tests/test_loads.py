@@ -11,7 +11,7 @@ from tessera.operators.cleaning import as_struct
 from tessera.operators.ordering import global_ranks
 from tessera.plans.loads import load_csv_within_budget
 from tessera.session import unique_name
-from tessera.sources.files import read_json_documents
+from tessera.sources.files import read_json_documents, read_json_lines
 
 FIELDS = """[
   {"name": "id", "type": "INTEGER", "mode": "REQUIRED"},
@@ -63,3 +63,25 @@ def test_ranks_with_one_very_common_value(spark):
     ranked = global_ranks(rows, "v", descending=True, slices=3)
     got = {r.v: (r.rank, r["count"]) for r in ranked.groupBy("v", "rank").count().collect()}
     assert got == {9.0: (1, 1), 7.0: (2, 2), 5.0: (4, 300), 1.0: (304, 1), None: (305, 1)}
+
+
+def test_json_lines_take_only_strings_as_text(spark, tmp_path):
+    # Made-up lines: fields of the right type, of another type, missing, and no object at all.
+    lines = [
+        '{"id": "a1", "amount": 12.50, "n": 3}',
+        '{"id": 17, "amount": "7", "n": "x"}',
+        '{"id": true, "n": 4}',
+        '{"id": {"a": 1}, "amount": null}',
+        '{"id": "a", "id": "b"}',
+        '"text"',
+        '{"id": "cut',
+    ]
+    (tmp_path / "events.json").write_text("\n".join(lines))
+    found = read_json_lines(spark, str(tmp_path), "id string, amount string, n long", ("amount",))
+    assert [tuple(row) for row in found.collect()] == [
+        ("a1", "12.50", 3),
+        (None, "7", None),
+        (None, None, 4),
+        (None, None, None),
+        ("b", None, None),
+    ]
