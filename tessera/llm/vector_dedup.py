@@ -1,20 +1,19 @@
-"""Near-duplicate vectors by search on a robust-pruned flat graph.
-
-The vectors of a label are clustered around random pivots into overlapping shards.  Each
-shard links its vectors to near neighbours, pruned so that links lead in different
-directions; the adjacency lists that a vector gets in several shards are united.  Then every
-vector is searched from its shards' medoids: a greedy walk that, once inside the similarity
-range, widens to everything in range.  What is found is verified in double precision, and a
-sample of vectors is compared with all others to audit the recall.
+"""Near-duplicate vectors by exact comparison within overlapping shards.
+
+The vectors of a label are clustered around random pivots into overlapping shards.  Within a shard every two vectors are compared in double precision,
+in pairs of bounded blocks, so a tight cluster of any size is spread over many tasks.  A sample
+of vectors is compared with all others to audit the recall.  While that finds links between
+vectors without a common shard, the shards are made anew with a wider overlap, at last so wide
+that no link can be missed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,21 +23,14 @@ from tessera.llm.staging import staged
 from tessera.sources.tables import read_table
 
 MIN_COSINE = 0.98
-# Shards are split until they hold about this many vectors, or no longer shrink.
+# Shards with more vectors than this are split, or else compared in blocks of about this many.
 SHARD_VECTORS = 2_000
 MAX_PIVOTS = 32
 MAX_SPLITS = 6
 # A vector joins every pivot whose cosine is at most this much below that of its nearest.
 OVERLAP = 0.06
-DEGREE = 24
-CANDIDATES = 96
-ALPHA = 1.2
-BEAM = 32
-# Rows searched together, a multiple of 8.
-QUERIES = 256
-# Links followed, and products computed, at a time.
-PAIRS = 1 << 20
-PRODUCTS = 1 << 14
+# Rows compared with a block at a time.
+ROWS = 256
 AUDITED = 200
 
 
@@ -52,21 +44,29 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-@F.arrow_udf(T.ArrayType(T.IntegerType()))
-def near_pivots(vectors: pa.Array, pivots: pa.Array) -> pa.Array:
-    """For each vector, the indexes of the pivots that it joins."""
-    found = []
-    for vector, own in zip(vectors, pivots, strict=True):
-        if not own.is_valid:
-            found.append([0])
-            continue
-        one = np.asarray(vector.values, np.float64)
-        cosines = _unit(matrix(own.values)) @ (one / np.linalg.norm(one))
-        found.append(np.flatnonzero(cosines >= cosines.max() - OVERLAP).tolist())
-    return pa.array(found, pa.list_(pa.int32()))
+def near_pivots(overlap: float) -> Callable[..., Column]:
+    """A function of vectors, their shards and the shards' pivots.
+
+    It gives the indexes of the pivots that each vector joins.
+    """
+
+    @F.arrow_udf(T.ArrayType(T.IntegerType()))
+    def run(vectors: pa.Array, shards: pa.Array, pivots: pa.Array) -> pa.Array:
+        found = [[0]] * len(vectors)
+        shard = shards.to_numpy()
+        for one in np.unique(shard):
+            rows = np.flatnonzero(shard == one)
+            own = pivots[int(rows[0])]
+            if own.is_valid:
+                cosines = _unit(matrix(vectors.take(pa.array(rows)))) @ _unit(matrix(own.values)).T
+                for row, near in zip(rows, cosines >= cosines.max(1, keepdims=True) - overlap, strict=True):
+                    found[row] = np.flatnonzero(near).tolist()
+        return pa.array(found, pa.list_(pa.int32()))
+
+    return run
 
 
-def overlapping_shards(nodes: DataFrame) -> DataFrame:
+def overlapping_shards(nodes: DataFrame, overlap: float = OVERLAP) -> DataFrame:
     """``node`` and ``shard`` for each shard that a vector belongs to.
 
     ``nodes`` has ``node``, ``vector`` and ``space``; only vectors of a space share shards.
@@ -88,10 +88,10 @@ def overlapping_shards(nodes: DataFrame) -> DataFrame:
             .agg(F.slice(F.collect_list("vector"), 1, 2 * MAX_PIVOTS).alias("pivots")),
             "vector-dedup",
         )
+        near = near_pivots(overlap)("vector", "shard", "pivots")
         members = staged(
-            members.drop("n")
-            .join(pivots, "shard", "left")
-            .select("node", "vector", "shard", F.explode(near_pivots("vector", "pivots")).alias("p"))
+            members.join(pivots, "shard", "left")
+            .select("node", "vector", "shard", F.explode(near).alias("p"))
             .select("node", "vector", F.xxhash64("shard", "p").alias("shard")),
             "vector-dedup",
         )
@@ -101,171 +101,65 @@ def overlapping_shards(nodes: DataFrame) -> DataFrame:
     return found
 
 
-def prune(unit: np.ndarray, node: int, ranked: np.ndarray) -> list[int]:
-    """Of the ``ranked`` neighbours of ``node``, those that no chosen one already leads to."""
-    far = 1 - unit[ranked] @ unit[node]
-    between = 1 - unit[ranked] @ unit[ranked].T
-    alive = np.ones(len(ranked), bool)
-    chosen = []
-    for at in range(len(ranked)):
-        if alive[at]:
-            chosen.append(int(ranked[at]))
-            if len(chosen) == DEGREE:
-                break
-            alive &= ALPHA * between[at] > far
-    return chosen
-
-
-def build_graph(unit: np.ndarray) -> list[list[int]]:
-    """Pruned neighbours of each row of ``unit``, with links in both directions."""
-    links: list[set[int]] = [set() for _ in unit]
-    count = min(CANDIDATES, len(unit) - 1)
-    for at in range(0, len(unit) if count else 0, QUERIES):
-        cosines = unit[at : at + QUERIES] @ unit.T
-        cosines[np.arange(len(cosines)), np.arange(at, at + len(cosines))] = -2
-        near = np.argpartition(-cosines, count - 1, axis=1)[:, :count]
-        for row, own in enumerate(near):
-            ranked = own[np.argsort(-cosines[row, own], kind="stable")]
-            for other in prune(unit, at + row, ranked):
-                links[at + row].add(other)
-                links[other].add(at + row)
-    return [sorted(own) for own in links]
-
-
-def link_table(ids: np.ndarray, links: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """The links of the sorted ``ids`` as row numbers, and where each row's links begin.
-
-    Links to ids outside ``ids`` are left out.
-    """
-    to = links.flatten().to_numpy()
-    at = np.minimum(np.searchsorted(ids, to), len(ids) - 1)
-    inside = ids[at] == to
-    of = np.repeat(np.arange(len(ids)), np.diff(links.offsets.to_numpy()))[inside]
-    return at[inside], np.searchsorted(of, np.arange(len(ids) + 1))
-
-
-def _neighbours(
-    links: tuple[np.ndarray, np.ndarray], of: np.ndarray, at: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs (query, linked row) for the rows ``at`` that the queries ``of`` stand at.
-
-    They come in parts, as a row in the middle of a tight cluster is linked with most of it.
-    """
-    rows, bounds = links
-    sizes = bounds[at + 1] - bounds[at]
-    ends = np.cumsum(sizes)
-    cuts = np.searchsorted(ends, np.arange(PAIRS, ends[-1] + PAIRS, PAIRS), side="right")
-    first = 0
-    for last in np.unique(np.append(cuts, len(at))):
-        own = sizes[first:last]
-        skipped = np.repeat(np.cumsum(own) - own, own)
-        places = np.repeat(bounds[at[first:last]], own) + np.arange(own.sum()) - skipped
-        yield np.repeat(of[first:last], own), rows[places]
-        first = last
-
-
-def cosines(left: np.ndarray, right: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The products of the rows ``a`` of ``left`` with the rows ``b`` of ``right``."""
-    found = np.empty(len(a), left.dtype)
-    for at in range(0, len(a), PRODUCTS):
-        part = slice(at, at + PRODUCTS)
-        found[part] = np.einsum("ij,ij->i", left[a[part]], right[b[part]])
-    return found
-
-
-def search(
-    unit: np.ndarray,
-    links: tuple[np.ndarray, np.ndarray],
-    start: int,
-    queries: np.ndarray,
-    least: float,
-) -> np.ndarray:
-    """For each query, the rows with a cosine of at least ``least`` that the graph leads to.
-
-    The result has a row of flags for each of ``queries``, which walk together from ``start``.
-    """
-    score = np.full((len(queries), len(unit)), -2.0, np.float32)
-    score[:, start] = unit[queries] @ unit[start]
-    unseen = np.ones(score.shape, bool)
-    unseen[:, start] = False
-    unspread = ~unseen
-    rows = np.arange(len(queries))
-    beam = min(BEAM, len(unit))
-    while True:
-        waiting = np.where(unspread, score, -2)
-        bar = np.partition(score, -beam, axis=1)[:, -beam]
-        best = waiting.argmax(1)
-        go = waiting >= least
-        go[rows, best] |= (waiting[rows, best] > -2) & (waiting[rows, best] >= bar)
-        of, at = np.nonzero(go)
-        if not len(of):
-            return score >= least
-        unspread[of, at] = False
-        new = np.zeros(score.shape, bool)
-        for query, row in _neighbours(links, of, at):
-            new[query, row] = True
-        new &= unseen
-        unseen ^= new
-        unspread |= new
-        of, to = np.nonzero(new)
-        score[of, to] = cosines(unit[queries], unit, of, to)
-
-
-def _graph_rows(table: pa.Table) -> pa.Table:
-    ids = table.column("node").to_numpy()
-    links = build_graph(_unit(matrix(table.column("vector").combine_chunks())).astype(np.float32))
-    return pa.table({"node": ids, "links": pa.array([ids[own] for own in links], pa.list_(pa.int64()))})
-
-
-def _similar(
-    vectors: np.ndarray, links: tuple[np.ndarray, np.ndarray], least: float
-) -> Iterator[tuple[slice, np.ndarray]]:
-    """For blocks of rows, flags of the other rows that are similar enough.
-
-    The search may find a pair from one end only, so the flags of all rows are kept, as bits,
-    and each block is united with what the others found of it.
-    """
-    size, unit = len(vectors), vectors.astype(np.float32)
-    start = int((vectors @ vectors.mean(0)).argmax())
-    bits = np.zeros((size, -(-size // 8)), np.uint8)
-    for at in range(0, size, QUERIES):
-        queries = np.arange(at, min(at + QUERIES, size))
-        flags = search(unit, links, start, queries, least - 1e-4)
-        flags[queries - at, queries] = False
-        a, b = np.nonzero(flags)
-        flags[a, b] = cosines(vectors[queries], vectors, a, b) >= least
-        bits[queries] = np.packbits(flags, axis=1)
-    for at in range(0, size, QUERIES):
-        block = slice(at, min(at + QUERIES, size))
-        own = np.unpackbits(bits[block], axis=1, count=size)
-        other = np.unpackbits(bits[:, at // 8 : (at + QUERIES) // 8], axis=1)
-        yield block, (own | other[:, : len(own)].T).astype(bool)
+def _earlier(shards: pa.ListArray, shard: int) -> np.ndarray:
+    """For each row, flags of the shards before ``shard`` that it belongs to."""
+    flat = shards.flatten().to_numpy()
+    row = np.repeat(np.arange(len(shards)), np.diff(shards.offsets.to_numpy()))
+    names, column = np.unique(flat[flat < shard], return_inverse=True)
+    flags = np.zeros((len(shards), len(names)), np.float32)
+    flags[row[flat < shard], column] = 1
+    return flags
 
 
 def _link_rows(least: float):
+    """Compares the vectors of two blocks of a shard, or those of one block with each other."""
+
     def run(table: pa.Table) -> pa.Table:
-        table = table.sort_by("node")
         ids, copies = table.column("node").to_numpy(), table.column("copies").to_numpy()
-        links = link_table(ids, table.column("links").combine_chunks())
+        block = table.column("block").to_numpy()
+        left, right = (np.flatnonzero(block == table.column(side)[0].as_py()) for side in "ij")
+        same = table.column("i")[0] == table.column("j")[0]
         # A pair that shares several shards counts in the first of them only.
-        shard = table.column("shard")[0].as_py()
-        earlier = [{x for x in shards if x < shard} for shards in table.column("shards").to_pylist()]
-        groups: dict[frozenset, int] = {}
-        kind = np.array([groups.setdefault(frozenset(x), len(groups)) for x in earlier])
-        apart = np.array([[x.isdisjoint(y) for y in groups] for x in groups])
+        earlier = _earlier(table.column("shards").combine_chunks(), table.column("shard")[0].as_py())
         counts, label = np.zeros(len(ids), np.int64), np.arange(len(ids))
         vectors = _unit(matrix(table.column("vector").combine_chunks()))
-        for block, similar in _similar(vectors, links, least):
+        others, others_earlier = vectors[right].T, earlier[right].T
+        for at in range(0, len(left), ROWS):
+            rows = left[at : at + ROWS]
+            similar = vectors[rows] @ others >= least
+            if same:
+                similar[np.arange(len(rows)), np.arange(at, at + len(rows))] = False
             a, b = np.nonzero(similar)
-            a = label[a + block.start]
-            b = label[b]
+            a, b = label[rows[a]], label[right[b]]
             label = joined(len(ids), a[a != b], b[a != b])[label]
-            counts[block] = (similar & apart[kind[block]][:, kind]) @ copies
+            similar &= earlier[rows] @ others_earlier == 0
+            counts[rows] += similar @ copies[right]
+            if not same:
+                counts[right] += copies[rows] @ similar
         return pa.table({"node": ids, "found": counts, "near": ids[label]})
 
     return run
 
 
+def shard_links(nodes: DataFrame, shards: DataFrame, least: float) -> DataFrame:
+    """``node``, ``found`` and ``near`` for each vector and pair of blocks that it is part of.
+
+    ``found`` counts the similar vectors, and ``near`` is a vector that links lead to.
+    """
+    blocks = shards.groupBy("shard").agg(F.ceil(F.count(F.lit(1)) / SHARD_VECTORS).alias("blocks"))
+    homes = shards.groupBy("node").agg(F.collect_list("shard").alias("shards"))
+    return (
+        shards.join(blocks, "shard")
+        .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+        .select("node", "shard", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+        .join(nodes.select("node", "vector", "copies"), "node")
+        .join(homes, "node")
+        .groupBy("shard", "i", "j")
+        .applyInArrow(_link_rows(least), "node long, found long, near long")
+    )
+
+
 def _true_links(queries: list, least: float):
     """Counts, for a few vectors, all the vectors of their space that are similar enough."""
     known: dict[str, tuple[list[int], np.ndarray]] = {}
@@ -336,30 +230,22 @@ def near_vectors(vectors: DataFrame, least: float = MIN_COSINE) -> DataFrame:
         .withColumn("node", F.monotonically_increasing_id()),
         "vector-dedup",
     )
-    shards = staged(overlapping_shards(nodes).distinct(), "vector-dedup")
-    members = shards.join(nodes.select("node", "vector", "copies"), "node")
-    graph = (
-        members.groupBy("shard")
-        .applyInArrow(_graph_rows, "node long, links array<long>")
-        .groupBy("node")
-        .agg(F.array_distinct(F.flatten(F.collect_list("links"))).alias("links"))
-    )
-    homes = shards.groupBy("node").agg(F.collect_list("shard").alias("shards"))
-    found = staged(
-        members.join(graph, "node")
-        .join(homes, "node")
-        .groupBy("shard")
-        .applyInArrow(_link_rows(least), "node long, found long, near long"),
-        "vector-dedup",
-    )
+    # Similar vectors differ by at most half of this in their cosine with any pivot.
+    overlap, widest = OVERLAP, 2 * (2 - 2 * least) ** 0.5
+    while True:
+        shards = staged(overlapping_shards(nodes, overlap).distinct(), "vector-dedup")
+        found = staged(shard_links(nodes, shards, least), "vector-dedup")
+        linked = staged(
+            nodes.select("node", "copies")
+            .join(found.groupBy("node").agg(F.sum("found").alias("found")), "node")
+            .select("node", (F.col("found") + F.col("copies") - 1).alias("n_links")),
+            "vector-dedup",
+        )
+        recall = audit(nodes, linked, least)
+        if recall >= 1 or overlap >= widest:
+            break
+        overlap = min(2 * overlap, widest)
     classes = components(found.select(F.col("node").alias("a"), F.col("near").alias("b")))
-    linked = staged(
-        nodes.select("node", "copies")
-        .join(found.groupBy("node").agg(F.sum("found").alias("found")), "node")
-        .select("node", (F.col("found") + F.col("copies") - 1).alias("n_links")),
-        "vector-dedup",
-    )
-    recall = audit(nodes, linked, least)
     named = (
         nodes.join(linked, "node")
         .join(classes, "node", "left")

@@ -274,9 +274,8 @@ def test_tight_cluster_of_vectors_is_counted_in_full():
     vectors[300:] = vectors[0] + 0.02 * random.normal(size=(900, 16))
     ids = np.sort(random.choice(10_000, len(vectors), replace=False))
     table = pa.table({"node": ids, "vector": list(vectors), "copies": np.ones(len(ids), np.int64)})
-    links = vector_dedup._graph_rows(table).column("links")
-    table = table.append_column("links", links).append_column("shard", pa.array([7] * len(ids)))
-    table = table.append_column("shards", pa.array([[7]] * len(ids)))
+    for name, value in {"shard": 7, "shards": [7], "block": 0, "i": 0, "j": 0}.items():
+        table = table.append_column(name, pa.array([value] * len(ids)))
     tracemalloc.start()
     found = vector_dedup._link_rows(0.98)(table)
     peak = tracemalloc.get_traced_memory()[1]
@@ -287,6 +286,18 @@ def test_tight_cluster_of_vectors_is_counted_in_full():
     assert peak < 100 << 20
 
 
+def test_large_groups_of_near_vectors_are_linked_in_full(spark):
+    random = np.random.default_rng(8)
+    # Made-up vectors: two groups of 100 near copies.
+    centres = np.repeat(random.normal(size=(2, 16)), 100, axis=0)
+    vectors = centres + 0.01 * random.normal(size=centres.shape)
+    rows = [(n, v.tolist(), 0) for n, v in enumerate(vectors)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in vector_dedup.near_vectors(frame).collect()}
+    wanted = [(99, 0)] * 100 + [(99, 100)] * 100
+    assert found == dict(enumerate(wanted))
+
+
 def test_held_out_rules(spark):
     rows = spark.range(50).select("id", language_id.held_out("id").alias("a"), ngram_lm.held_out("id").alias("b")).collect()
     assert all((r.a, r.b) == (zlib.crc32(str(r.id).encode()) % 3 == 1, zlib.crc32(str(r.id).encode()) % 5 == 1) for r in rows)
