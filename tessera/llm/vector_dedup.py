@@ -1,6 +1,7 @@
 """Near-duplicate vectors by exact comparison within overlapping shards.
 
-The vectors of a label are clustered around random pivots into overlapping shards.  Within a shard every two vectors are compared in double precision,
+The vectors of a label are clustered around random pivots into overlapping shards, for as long
+as that saves comparisons.  Within a shard every two vectors are compared in double precision,
 in pairs of bounded blocks, so a tight cluster of any size is spread over many tasks.  A sample
 of vectors is compared with all others to audit the recall.  While that finds links between
 vectors without a common shard, the shards are made anew with a wider overlap, at last so wide
@@ -10,6 +11,7 @@ that no link can be missed.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +28,8 @@ MIN_COSINE = 0.98
 # Shards with more vectors than this are split, or else compared in blocks of about this many.
 SHARD_VECTORS = 2_000
 MAX_PIVOTS = 32
-MAX_SPLITS = 6
+# A shard is split if that leaves at most this share of its comparisons.
+WORTHWHILE = 0.75
 # A vector joins every pivot whose cosine is at most this much below that of its nearest.
 OVERLAP = 0.06
 # Rows compared with a block at a time.
@@ -66,14 +69,20 @@ def near_pivots(overlap: float) -> Callable[..., Column]:
     return run
 
 
+def _comparisons(size: str) -> Column:
+    """What a shard of ``size`` vectors costs: each meets all blocks of the shard."""
+    return F.col(size) * F.ceil(F.col(size) / SHARD_VECTORS)
+
+
 def overlapping_shards(nodes: DataFrame, overlap: float = OVERLAP) -> DataFrame:
     """``node`` and ``shard`` for each shard that a vector belongs to.
 
-    ``nodes`` has ``node``, ``vector`` and ``space``; only vectors of a space share shards.
+    ``nodes`` has ``node``, ``vector`` and ``space``; only vectors of a space share shards.  A
+    large shard stays whole if its parts would overlap too much to save comparisons.
     """
     members = nodes.select("node", "vector", F.xxhash64("space").alias("shard"))
     done = []
-    for split in range(MAX_SPLITS):
+    for split in count():
         sizes = staged(members.groupBy("shard").agg(F.count(F.lit(1)).alias("n")), "vector-dedup")
         large = sizes.where(F.col("n") > SHARD_VECTORS)
         if large.isEmpty():
@@ -88,10 +97,24 @@ def overlapping_shards(nodes: DataFrame, overlap: float = OVERLAP) -> DataFrame:
             .agg(F.slice(F.collect_list("vector"), 1, 2 * MAX_PIVOTS).alias("pivots")),
             "vector-dedup",
         )
-        near = near_pivots(overlap)("vector", "shard", "pivots")
+        near = near_pivots(overlap)("vector", "shard", "pivots").alias("near")
+        members = staged(
+            members.join(pivots, "shard", "left").select("node", "vector", "shard", "n", near),
+            "vector-dedup",
+        )
+        parts = members.select("shard", "n", F.explode("near").alias("p")).groupBy("shard", "n", "p")
+        tight = staged(
+            parts.agg(F.count(F.lit(1)).alias("part"))
+            .groupBy("shard", "n")
+            .agg(F.sum(_comparisons("part")).alias("left"))
+            .where(F.col("left") > WORTHWHILE * _comparisons("n"))
+            .select("shard"),
+            "vector-dedup",
+        )
+        done.append(members.join(tight, "shard").select("node", "shard"))
         members = staged(
-            members.join(pivots, "shard", "left")
-            .select("node", "vector", "shard", F.explode(near).alias("p"))
+            members.join(tight, "shard", "left_anti")
+            .select("node", "vector", "shard", F.explode("near").alias("p"))
             .select("node", "vector", F.xxhash64("shard", "p").alias("shard")),
             "vector-dedup",
         )

@@ -286,16 +286,19 @@ def test_tight_cluster_of_vectors_is_counted_in_full():
     assert peak < 100 << 20
 
 
-def test_large_groups_of_near_vectors_are_linked_in_full(spark):
+def test_large_groups_of_near_vectors_are_linked_in_full(spark, monkeypatch):
     random = np.random.default_rng(8)
-    # Made-up vectors: two groups of 100 near copies.
-    centres = np.repeat(random.normal(size=(2, 16)), 100, axis=0)
+    # Made-up vectors: two groups of 100 near copies, and one larger than a shard.
+    centres = np.repeat(random.normal(size=(3, 16)), [100, 100, 500], axis=0)
     vectors = centres + 0.01 * random.normal(size=centres.shape)
-    rows = [(n, v.tolist(), 0) for n, v in enumerate(vectors)]
+    rows = [(n, v.tolist(), int(n >= 200)) for n, v in enumerate(vectors)]
     frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    monkeypatch.setattr(vector_dedup, "SHARD_VECTORS", 210)
     found = {r.vec_id: (r.n_links, r.component_id) for r in vector_dedup.near_vectors(frame).collect()}
-    wanted = [(99, 0)] * 100 + [(99, 100)] * 100
+    wanted = [(99, 0)] * 100 + [(99, 100)] * 100 + [(499, 200)] * 500
     assert found == dict(enumerate(wanted))
+    nodes = frame.where("label = 1").selectExpr("vec_id AS node", "embedding AS vector", "'x' AS space")
+    assert vector_dedup.overlapping_shards(nodes).count() == 500
 
 
 def test_held_out_rules(spark):
