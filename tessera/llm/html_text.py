@@ -21,8 +21,8 @@ from pyspark.sql import types as T
 from tessera.llm.staging import staged
 from tessera.sources.tables import read_table
 
-# A subtree is part of a host's template if it occurs with this many different main texts, and
-# on this share of the host's pages.
+# A subtree is part of a host's template if it occurs on this many different pages, and on
+# this share of the host's pages.
 MIN_PAGES = 10
 MIN_SHARE = 0.01
 
@@ -142,15 +142,25 @@ class Page(HTMLParser):
             if any(piece and not piece.isspace() for piece in self.pieces[first:last][:50]):
                 yield element, (sums[last] - sums[first] * powers[last - first]) % _MODULUS
 
+    def _kept(self) -> bytearray:
+        """Flags of the pieces outside dropped elements."""
+        kept = bytearray(b"\x01") * len(self.pieces)
+        for _, dropped, _, first, last in self.elements:
+            if dropped:
+                kept[first:last] = bytes(last - first)
+        return kept
+
+    def text_hash(self) -> int:
+        """A hash of all text outside dropped elements."""
+        text = "\n".join(self._texts(self._kept())).encode("utf-8", "replace")
+        return int.from_bytes(blake2b(text, digest_size=7).digest())
+
     def blocks(self, template: set[int]) -> list[str]:
         """The blocks of the main text in page order."""
-        kept = bytearray(b"\x01") * len(self.pieces)
         if template:
             for element, value in self.subtrees():
                 element[1] |= value in template
-        for _, dropped, _, first, last in self.elements:
-            if dropped:
-                kept[first:last] = bytes(last - first)
+        kept = self._kept()
         article = bytearray(len(self.pieces))
         for tag, _, _, first, last in self.elements:
             if tag in ARTICLE:
@@ -174,29 +184,27 @@ def _subtree_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         hosts, values, texts = [], [], []
         for host, html in zip(batch.column("host"), batch.column("html"), strict=True):
             page = Page(html.as_py())
-            longest = sorted(range(len(page.pieces)), key=lambda at: -len(page.pieces[at] or ""))
-            for (*_, first, last), value in page.subtrees():
-                main = next((page.pieces[at] for at in longest if not first <= at < last), None)
-                text = blake2b((main or "").encode("utf-8", "replace"), digest_size=7).digest()
+            text = page.text_hash()
+            for _, value in page.subtrees():
                 hosts.append(host.as_py())
                 values.append(value)
-                texts.append(int.from_bytes(text))
+                texts.append(text)
         yield pa.RecordBatch.from_arrays(
             [pa.array(hosts, pa.string()), pa.array(values, pa.int64()), pa.array(texts, pa.int64())],
-            names=["host", "subtree", "main"],
+            names=["host", "subtree", "text"],
         )
 
 
 def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
     """``host`` and ``template``, the hashes of the subtrees that its pages share.
 
-    ``pages`` has ``host`` and ``html``.  A subtree counts once for each different longest text
-    beside it, so copies of one page make no template.  The share bounds a template's length.
+    ``pages`` has ``host`` and ``html``.  A subtree counts once for each different text of
+    the pages that it is on, so copies of one page make no template.  The share bounds a template's length.
     """
     seen = (
         pages.where("host IS NOT NULL AND html IS NOT NULL")
         .select("host", "html")
-        .mapInArrow(_subtree_rows, "host string, subtree long, main long")
+        .mapInArrow(_subtree_rows, "host string, subtree long, text long")
         .distinct()
     )
     counts = seen.groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("pages"))
