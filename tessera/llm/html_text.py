@@ -8,7 +8,6 @@ the main text, or the whole body where no article is marked.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from hashlib import blake2b
 from html.parser import HTMLParser
@@ -39,7 +38,7 @@ DROPPED = frozenset(
     "aside button dialog footer form head iframe menu nav noscript object script select style "
     "svg template textarea title".split()
 )
-# Words of class, id and role attributes that mark other parts than the main text.
+# Classes, ids and roles that mark other parts than the main text.
 DROPPED_NAMES = frozenset(
     "ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies copyright disqus gdpr menu modal nav navbar "
@@ -49,6 +48,8 @@ DROPPED_NAMES = frozenset(
 # Elements and names that mark a page's header or footer, but may hold an article's title.
 OUTER = frozenset("header footer masthead".split())
 ARTICLE = frozenset("article main".split())
+# Marks an element that is dropped for its name only, which an article within it overrules.
+BY_NAME = 2
 # Blocks of running text: within an article they stay even where many pages repeat them.
 PROSE = frozenset(
     "address blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup hr li ol p pre "
@@ -110,9 +111,15 @@ class Page(HTMLParser):
         if attrs and tag not in ("html", "body"):
             values = {name: value or "" for name, value in attrs}
             marks = " ".join(values.get(name, "") for name in ("class", "id", "role")).lower()
-            names = set(re.split(r"[^a-z0-9]+", marks)) if marks.strip() else set()
+            names = set(marks.split())
             dropped |= "hidden" in values or values.get("aria-hidden") == "true"
-            dropped |= bool(names & DROPPED_NAMES) or (not self.articles and bool(names & OUTER))
+            named = names & DROPPED_NAMES or (not self.articles and names & OUTER)
+            if named and not dropped and tag not in ARTICLE:
+                dropped = BY_NAME
+        if tag in ARTICLE:
+            for outer in self.open:
+                if outer[1] == BY_NAME:
+                    outer[1] = False
         element = [tag, dropped, self.articles > 0, len(self.pieces), 0]
         self.articles += tag in ARTICLE
         self.open.append(element)

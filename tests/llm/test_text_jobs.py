@@ -199,6 +199,20 @@ def test_templates_are_counted_by_page(spark):
     assert all(found[n] == "Join our club\n\none page" for n in range(1500, 1530))
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        "<main class='has-sidebar'><p>text</main>",
+        "<article class='post comments-open comment'><p>text</article>",
+        "<div id='search-results'><p>text</div>",
+        "<div class='search'><article><p>text</article></div>",
+        "<p>text</p><div class='wide search'>find</div>",
+    ],
+)
+def test_names_never_drop_the_article(html):
+    assert html_text.Page(html).blocks(set()) == ["text"]
+
+
 def test_tokens_equal_the_tokenizer(documents, none):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     odd = documents.sparkSession.createDataFrame(
