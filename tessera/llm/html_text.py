@@ -20,10 +20,8 @@ from pyspark.sql import types as T
 from tessera.llm.staging import staged
 from tessera.sources.tables import read_table
 
-# A subtree is part of a host's template if it occurs on this many different pages, and on
-# this share of the host's pages.
+# A subtree is part of a host's template if it occurs on this many different pages.
 MIN_PAGES = 10
-MIN_SHARE = 0.01
 
 # Elements without a box of their own: text before and after them belongs to one block.
 INLINE = frozenset(
@@ -188,40 +186,47 @@ class Page(HTMLParser):
 
 def _subtree_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        hosts, values, texts = [], [], []
-        for host, html in zip(batch.column("host"), batch.column("html"), strict=True):
+        texts, values = [], []
+        for html in batch.column("html"):
             page = Page(html.as_py())
-            text = page.text_hash()
-            for _, value in page.subtrees():
-                hosts.append(host.as_py())
-                values.append(value)
-                texts.append(text)
+            texts.append(page.text_hash())
+            values.append(list({value for _, value in page.subtrees()}))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(hosts, pa.string()), pa.array(values, pa.int64()), pa.array(texts, pa.int64())],
-            names=["host", "subtree", "text"],
+            [
+                batch.column("page"),
+                batch.column("host"),
+                pa.array(texts, pa.int64()),
+                pa.array(values, pa.list_(pa.int64())),
+            ],
+            names=["page", "host", "text", "subtrees"],
         )
 
 
-def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
-    """``host`` and ``template``, the hashes of the subtrees that its pages share.
+def page_templates(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
+    """``page`` and ``template``, the hashes of those of its subtrees that its host's pages share.
 
-    ``pages`` has ``host`` and ``html``.  A subtree counts once for each different text of
-    the pages that it is on, so copies of one page make no template.  The share bounds a template's length.
+    ``pages`` has ``page``, a key of host and html, and these two.  A subtree counts once for
+    each different text of the pages that it is on, so copies of one page make no template.
     """
-    seen = (
+    found = staged(
         pages.where("host IS NOT NULL AND html IS NOT NULL")
-        .select("host", "html")
-        .mapInArrow(_subtree_rows, "host string, subtree long, text long")
+        .select("page", "host", "html")
+        .mapInArrow(_subtree_rows, "page long, host string, text long, subtrees array<long>"),
+        "html-text",
+    )
+    shared = (
+        found.select("host", "text", F.explode("subtrees").alias("subtree"))
         .distinct()
+        .groupBy("host", "subtree")
+        .agg(F.count(F.lit(1)).alias("pages"))
+        .where(F.col("pages") >= min_pages)
+        .select("host", "subtree")
     )
-    counts = seen.groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("pages"))
-    sizes = pages.groupBy("host").agg(F.count(F.lit(1)).alias("all_pages"))
     return (
-        counts.where(F.col("pages") >= min_pages)
-        .join(sizes, "host")
-        .where(F.col("pages") >= min_share * F.col("all_pages"))
-        .groupBy("host")
-        .agg(F.collect_list("subtree").alias("template"))
+        found.select("page", "host", F.explode("subtrees").alias("subtree"))
+        .join(staged(shared, "html-text"), ["host", "subtree"])
+        .groupBy("page")
+        .agg(F.collect_set("subtree").alias("template"))
     )
 
 
@@ -242,14 +247,16 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     alone.  Repeated rows each get their text.
     """
     host = F.lower(F.regexp_extract("url", r"^\w+://(?:[^/?#@]*@)?([^/?#:]+)", 1))
-    hosted = pages.withColumn("_host", F.when(host != "", host))
-    templates = staged(
-        site_templates(hosted.select(F.col("_host").alias("host"), "html")), "html-text"
-    ).select(F.col("host").alias("_host"), F.col("template").alias("_template"))
+    key = F.when(host != "", F.xxhash64(host, "html"))
+    keyed = pages.select(F.when(host != "", host).alias("host"), "html", key.alias("page"))
+    templates = staged(page_templates(keyed), "html-text").select(
+        F.col("page").alias("_page"), F.col("template").alias("_template")
+    )
     return (
-        hosted.join(templates, "_host", "left")
+        pages.withColumn("_page", key)
+        .join(templates, "_page", "left")
         .withColumn("text", main_text("html", "_template"))
-        .drop("_host", "_template")
+        .drop("_page", "_template")
     )
 
 

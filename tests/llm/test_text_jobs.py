@@ -185,17 +185,17 @@ def test_main_text_and_site_template(spark):
 
 
 def test_templates_are_counted_by_page(spark):
-    # Made-up pages: a script longer than any text.
+    # Made-up pages: a script longer than any text, and a notice on few of a host's pages.
     page = "<script>{s}</script>{notice}<p>body {n}"
     notice = "<div>Join our club</div>"
     rows = [
-        (n, f"http://a.example/{n}", page.format(s="x" * 500, notice=notice, n=n))
-        for n in range(30)
+        (n, f"http://a.example/{n}", page.format(s="x" * 500, notice=notice if n < 12 else "", n=n))
+        for n in range(1500)
     ]
     rows += [(n, f"http://b.example/{n}", notice + "<p>one page") for n in range(1500, 1530)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     found = {r.page_id: r.text for r in html_text.extract_main_text(pages).collect()}
-    assert all(found[n] == f"body {n}" for n in range(30))
+    assert all(found[n] == f"body {n}" for n in range(1500))
     assert all(found[n] == "Join our club\n\none page" for n in range(1500, 1530))
 
 
