@@ -1,14 +1,16 @@
 """Balanced shards by vector bin packing.
 
 Equal texts form a group and travel together.  Groups are gathered into a bounded number of
-lots, each with its bytes, tokens and rows; a group too large for one lot is cut into
-pieces.  The lots, largest first, each go to the shard where the dot product of the lot's
-vector with the shard's residual capacity is highest.
+lots, each with its bytes, tokens and rows; a group too large for one lot has lots of its own,
+which are placed together unless they would fill much of a shard.  What is placed together,
+largest first, goes to the shard where the dot product of its vector with the shard's residual
+capacity is highest.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ from tessera.sources.tables import read_table
 SHARDS = 24
 # Lots for each shard: more make the shards more even, and the packing step longer.
 LOTS_PER_SHARD = 400
+# A group stays whole up to this share of a shard's capacity.
+WHOLE_SHARE = 0.5
 DIMENSIONS = ("bytes", "tokens", "rows")
 
 
@@ -34,14 +38,29 @@ def pack(vectors: np.ndarray, shards: int) -> np.ndarray:
     return chosen
 
 
+def placed_together(lots: pd.DataFrame, shards: int) -> np.ndarray:
+    """A number for each of ``lots`` that those share which must go to one shard.
+
+    ``lots`` is sorted by ``_lot``, the group or 0 for lots of several groups, and ``_piece``.
+    """
+    sizes = lots[list(DIMENSIONS)].astype(float)
+    capacity = np.maximum(sizes.sum() / shards, 1e-9)
+    groups = lots.groupby("_lot")["_piece"]
+    whole = (sizes.groupby(lots["_lot"]).transform("sum") / capacity).max(axis=1)
+    parts = np.maximum(np.ceil(whole / WHOLE_SHARE), 1).astype(int)
+    part = groups.cumcount() * parts // groups.transform("size")
+    part = part.where(lots["_lot"] != 0, lots["_piece"])
+    return lots[["_lot"]].assign(part=part).groupby(["_lot", "part"]).ngroup().to_numpy()
+
+
 def shard_rows(
     rows: DataFrame, shards: int = SHARDS, lots_per_shard: int = LOTS_PER_SHARD
 ) -> DataFrame:
     """Adds ``shard`` (0 to ``shards`` - 1) and ``slot`` (gapless from 0 in each shard).
 
     ``rows`` has ``doc_id``, the sizes ``bytes`` and ``tokens``, and ``group``, a hash that
-    equal texts share.  Rows of a group stay in one shard unless the group holds more than a
-    lot's share of all rows, bytes or tokens; such a group is cut into pieces by ``doc_id``.
+    equal texts share.  Rows of a group stay in one shard unless the group holds more than
+    half a shard's share of all rows, bytes or tokens; such a group is cut by ``doc_id``.
     The table of lots is bounded by the arguments, whatever the input's size.  An empty table
     gives an empty result; repeated rows each get a slot.
     """
@@ -69,8 +88,9 @@ def shard_rows(
         .alias("_piece"),
     )
     found = placed.groupBy("_lot", "_piece").agg(*sizes).orderBy("_lot", "_piece").toPandas()
-    chosen = pack(found[list(DIMENSIONS)].to_numpy(np.float64), shards)
-    found["shard"] = chosen
+    item = placed_together(found, shards)
+    items = found.groupby(item)[list(DIMENSIONS)].sum().to_numpy(np.float64)
+    found["shard"] = pack(items, shards)[item]
     found["_first"] = found.groupby("shard")["rows"].cumsum() - found["rows"]
     where = spark.createDataFrame(
         list(found[["_lot", "_piece", "shard", "_first"]].itertuples(index=False, name=None)),

@@ -143,6 +143,16 @@ def test_shards_are_gapless(documents, none):
     assert sharding.shard_rows(rows.limit(0), shards=3).count() == 0
 
 
+def test_equal_texts_share_a_shard(spark):
+    # Made-up sizes: 60 groups of up to five copies, and one that fills more than a shard.
+    groups = [n // 5 + 1 for n in range(300)] + [99] * 200
+    rows = spark.createDataFrame([(n, 10, 2, g) for n, g in enumerate(groups)], "doc_id long, bytes long, tokens long, group long")
+    found = sharding.shard_rows(rows, shards=4).collect()
+    homes = {g: {r.shard for r in found if r.group == g} for g in set(groups)}
+    assert all(len(shards) == 1 for g, shards in homes.items() if g != 99) and len(homes[99]) > 1
+    assert max(Counter(r.shard for r in found).values()) <= 140
+
+
 def test_archives_round_trip_with_revisits(spark, tmp_path):
     page = "<p>" + "text " * 50
     rows = [(3, "http://a/3", page), (1, None, page), (2, "http://a/2", "short"), (4, "u", "short"), (5, "u", None)]
