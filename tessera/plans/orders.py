@@ -17,7 +17,7 @@ from tessera.operators.cleaning import DEFAULT_TAX_RATE, add_tax
 from tessera.operators.joins import attach_fiscal
 from tessera.plans.loads import load_within_budget
 from tessera.session import scalar, unique_name, use_utc, work_dir
-from tessera.sinks.tables import replace_partition, write_table
+from tessera.sinks.tables import read_upserted, replace_partition, upsert_and_move, write_table
 from tessera.sources.order_feed import SUBTOTAL, ascii_text, is_data_line, is_valid_order, may_be_header, parsed_orders
 from tessera.sources.tables import read_table
 
@@ -159,6 +159,57 @@ def brand_fiscal_week_sales(spark: SparkSession, tables_dir: str, rate: float =
     )
 
 
+# Orders for each bucket of the index of a merged order table.
+BUCKET_ORDERS = 10_000_000
+
+
+def _latest(orders: DataFrame) -> DataFrame:
+    """One row per order: the values of its last line, and how many lines it has."""
+    return orders.groupBy("order_id").agg(F.max_by("line", "sent").alias("line"), F.max("sent").alias("sent"), F.sum("n_lines").alias("n_lines"))
+
+
+def merge_orders(lines: DataFrame, target: str, buckets: int, batch: tuple[str, int] | None = None) -> None:
+    """Merges order lines into the table in the folder ``target``, one current row per order.
+
+    An order has the values of its last valid line: by the drop date in the path, then the
+    path, then the line number.  So files can be merged in any order.  The table is partitioned
+    by the order's date, and an order whose date changes moves to its new partition.  Invalid
+    lines are left out.  ``batch`` names a load that must not be merged twice.
+    """
+    sent = F.struct(
+        F.regexp_extract("file_path", r"(?:^|/)([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1).alias("dropped"), "file_path", "line_number"
+    )
+    valid = parsed_orders(lines).filter(is_valid_order()).select(
+        F.col("order_id_int").alias("order_id"),
+        F.struct(
+            _trimmed("brand").alias("brand"),
+            F.col("customer_id_int").alias("customer_id"),
+            F.to_date("order_ts").alias("order_date"),
+            F.col("channel_id_int").alias("channel_id"),
+            F.col("subtotal").alias(SUBTOTAL),
+        ).alias("line"),
+        sent.alias("sent"),
+        F.lit(1).cast("long").alias("n_lines"),
+    )
+    upsert_and_move(_latest(valid), target, ["order_id"], F.col("line.order_date"), _latest, buckets, batch)
+
+
+def merged_orders(spark: SparkSession, target: str) -> DataFrame:
+    """The orders kept by ``merge_orders``."""
+    columns = [f"line.{name}" for name in ("brand", "customer_id", "order_date", "channel_id", SUBTOTAL)]
+    return read_upserted(spark, target).select("order_id", *columns, "n_lines")
+
+
+def order_dedup_by_order_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One current row per order after the order drops and the later files that send orders again."""
+    feed = read_table(spark, tables_dir, "order_feed")
+    target = work_dir(spark, "merged_orders")
+    buckets = feed.count() // BUCKET_ORDERS + 1
+    merge_orders(feed, target, buckets)
+    merge_orders(read_table(spark, tables_dir, "order_resends"), target, buckets)
+    return merged_orders(spark, target)
+
+
 REASONS = ("wrong_field_count", "bad_integer", "bad_date", "bad_amount")
 
 
@@ -318,6 +369,15 @@ SELECT regexp_replace(brand, '^\s+|\s+$', '', 'g') AS brand, cust AS customer_id
 FROM v WHERE is_valid AND CAST(ts AS DATE) = DATE '2026-01-17'
 """
 
+ORDER_DEDUP_SQL = order_lines_sql().replace("FROM order_feed)", "FROM (FROM order_feed UNION ALL FROM order_resends))") + r"""
+SELECT oid AS order_id,
+       unnest(arg_max({brand: regexp_replace(brand, '^\s+|\s+$', '', 'g'), customer_id: cust,
+                       order_date: CAST(ts AS DATE), channel_id: chan, ORDER_SUBTOTAL_BEFORE_DDDCT: sub},
+                      {d: regexp_extract(file_path, '(?:^|/)([0-9]{4}-[0-9]{2}-[0-9]{2})/', 1), f: file_path, n: line_number})),
+       count(*) AS n_lines
+FROM v WHERE is_valid GROUP BY oid
+"""
+
 BRAND_FISCAL_WEEK_SQL = order_lines_sql() + r""",
 w AS (SELECT CAST(substr(weekStart, 1, 10) AS DATE) AS s, CAST(substr(weekEnd, 1, 10) AS DATE) AS e, year, week
       FROM fiscal_weeks),

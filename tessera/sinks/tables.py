@@ -7,7 +7,7 @@ job controls exactly where its data lives and reruns never collide.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 from operator import or_
 
@@ -88,36 +88,31 @@ def upsert_by_key(
     partition: Column,
     combine: Callable[[DataFrame], DataFrame] | None = None,
     batch: tuple[str, int] | None = None,
+    also: Sequence[str] = (),
 ) -> None:
     """Merges ``updates`` into the table kept in the folder ``target``.
 
     Without ``combine``, updates replace the stored rows with the same ``key``.  ``combine``
     takes the stored and new rows together and returns one row for each key, so that it can
-    add up counts.  ``partition`` is an expression that depends only on the key.
-
-    Only the partitions that an update touches are read.  Their new content goes to a new
-    version folder; a small manifest file, written last, makes it the live one.  A job that
-    stops before that leaves the table as it was, and readers never see half an update.  With
-    ``batch``, a stream's checkpoint and batch number, a batch that is already in the table is
-    not merged again.  A table has one writer at a time.  Replaced versions stay on disk.
+    add up counts.  ``partition`` is an expression that depends only on the key; where it can
+    change, use ``upsert_and_move``.
+
+    Only the partitions that an update touches are read, and those that ``also`` names.  Their
+    new content goes to a new version folder; a small manifest file, written last, makes it the
+    live one.  A job that stops before that leaves the table as it was, and readers never see
+    half an update.  With ``batch``, a stream's checkpoint and batch number, a batch that is
+    already in the table is not merged again.  A table has one writer at a time.  Replaced
+    versions stay on disk.
     """
     spark = updates.sparkSession
-    checkpoint_base(spark)
-    manifest = _manifest(spark, target)
-    number = 1
-    if manifest is not None:
-        number += scalar(manifest, F.max("number"))
-        if batch is not None:
-            done = (F.col("stream") == batch[0]) & (F.col("batch_id") >= batch[1])
-            if not manifest.where(done).isEmpty():
-                return
-    part = F.coalesce(partition.cast("string"), F.lit(NO_PARTITION))
+    number = _next_number(spark, target, batch)
+    if number is None:
+        return
+    part = _part(partition)
     fresh = updates.withColumn("_part", part).checkpoint(eager=True)
-    touched = fresh.select("_part").distinct()
-    stored = None
-    if manifest is not None:
-        stored = _live_rows(spark, target, manifest, [r["_part"] for r in touched.collect()])
+    touched = {r["_part"] for r in fresh.select("_part").distinct().collect()} | set(also)
     rows = fresh.drop("_part")
+    stored = _live_rows(spark, target, sorted(touched)) if number > 1 else None
     if stored is not None:
         if combine is None:
             replaced = fresh.select(*[F.col(k).alias(f"_new_{k}") for k in key])
@@ -126,47 +121,144 @@ def upsert_by_key(
         rows = stored.unionByName(rows)
     if combine is not None:
         rows = combine(rows)
-    version = uuid.uuid4().hex
-    (
-        rows.withColumn("_part", part)
-        .hint("rebalance", F.col("_part"))
-        .write.partitionBy("_part")
-        .parquet(f"{target}/data/_version={version}")
-    )
-    _publish(touched, target, number, version, batch or (None, None))
-
-
-def _publish(touched: DataFrame, target: str, number: int, version: str, batch: tuple) -> None:
-    """Makes ``version`` the live one of the touched partitions, by adding one file."""
-    stream, batch_id = batch
-    (
-        touched.select(
-            F.lit(number).cast("long").alias("number"),
-            F.lit(version).alias("version"),
-            F.col("_part").alias("part"),
-            F.lit(stream).cast("string").alias("stream"),
-            F.lit(batch_id).cast("long").alias("batch_id"),
-        )
-        .coalesce(1)
-        .write.mode("append")
-        .parquet(f"{target}/manifest")
+    _write_version(rows.withColumn("_part", part), target, number, True, batch, touched)
+
+
+def upsert_and_move(
+    updates: DataFrame,
+    target: str,
+    key: Sequence[str],
+    partition: Column,
+    combine: Callable[[DataFrame], DataFrame],
+    buckets: int,
+    batch: tuple[str, int] | None = None,
+) -> None:
+    """Like ``upsert_by_key`` with ``combine``, for rows whose partition can change.
+
+    An index, stored by ``buckets`` hashes of the key, names every partition in which a key has
+    ever been.  These are merged with the updates, so a row leaves its old partition in the same
+    version in which it appears in the new one.  The index is written first: a job that stops
+    in between only leaves an entry that leads to no row.
+    """
+    spark = updates.sparkSession
+    checkpoint_base(spark)
+    places = updates.select(*key, _part(partition).alias("at")).distinct().checkpoint(eager=True)
+    bucket = hash_bucket(key, buckets)
+    index = f"{target}/index"
+    earlier = []
+    if _next_number(spark, index, None) > 1:
+        wanted = [str(r[0]) for r in places.select(bucket).distinct().collect()]
+        known = _live_rows(spark, index, wanted)
+        if known is not None:
+            same_key = [known[k].eqNullSafe(places[k]) for k in key]
+            earlier = [r["at"] for r in known.join(places, same_key, "left_semi").select("at").distinct().collect()]
+    append_partial(places, index, bucket, DataFrame.distinct, batch)
+    upsert_by_key(updates, target, key, partition, combine, batch, earlier)
+
+
+# A partition is merged once it has this many appended versions and as many appended rows as others.
+MERGED_VERSIONS = 8
+
+
+def append_partial(
+    updates: DataFrame,
+    target: str,
+    partition: Column,
+    combine: Callable[[DataFrame], DataFrame],
+    batch: tuple[str, int] | None = None,
+) -> None:
+    """Adds rows that readers combine with those already in the table, such as partial counts.
+
+    Nothing stored is read or rewritten, so a batch writes what it brings.  ``combine`` takes
+    any rows of a partition and returns one for each key; ``read_combined`` applies it to all.
+    A partition is merged into one version when its appended rows have grown as many as the
+    rest, so that over time each row is rewritten only a few times.  Versions, ``batch`` and
+    stops work as in ``upsert_by_key``.
+    """
+    spark = updates.sparkSession
+    number = _next_number(spark, target, batch)
+    if number is None:
+        return
+    _write_version(updates.withColumn("_part", _part(partition)), target, number, False, batch)
+    since = _since_replaced(_manifest(spark, target))
+    grown = since.groupBy("part").agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.sum(F.when(F.col("replaces"), 0).otherwise(F.col("rows"))).alias("appended"),
+        F.sum("rows").alias("all"),
     )
+    due = grown.where((F.col("versions") > MERGED_VERSIONS) & (2 * F.col("appended") >= F.col("all")))
+    parts = [r["part"] for r in due.select("part").collect()]
+    if parts:
+        merged = combine(_live_rows(spark, target, parts)).withColumn("_part", _part(partition))
+        _write_version(merged, target, number + 1, True, None, parts)
+
+
+def read_combined(spark: SparkSession, target: str, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of a table kept by ``append_partial``, one for each key."""
+    return combine(_live_rows(spark, target))
+
+
+def _part(partition: Column) -> Column:
+    return F.coalesce(partition.cast("string"), F.lit(NO_PARTITION))
+
+
+def _next_number(spark: SparkSession, target: str, batch: tuple[str, int] | None) -> int | None:
+    """The number of the table's next version; None if it already has the stream's ``batch``."""
+    checkpoint_base(spark)
+    manifest = _manifest(spark, target)
+    if manifest is None:
+        return 1
+    done = F.lit(False) if batch is None else (F.col("stream") == batch[0]) & (F.col("batch_id") >= batch[1])
+    found = manifest.agg(F.max("number").alias("number"), F.bool_or(done).alias("done")).first()
+    return None if found["done"] else found["number"] + 1
+
+
+def _write_version(
+    rows: DataFrame,
+    target: str,
+    number: int,
+    replaces: bool,
+    batch: tuple[str, int] | None,
+    touched: Iterable[str] = (),
+) -> None:
+    """Writes ``rows`` (with ``_part``) as a new version and makes it live in their partitions.
+
+    Partitions in ``touched`` that have no rows in the version are empty from then on.
+    """
+    version = uuid.uuid4().hex
+    folder = f"{target}/data/_version={version}"
+    rows.hint("rebalance", F.col("_part")).write.partitionBy("_part").parquet(folder)
+    spark = rows.sparkSession
+    schema = StructType([*rows.drop("_part").schema.fields, StructField("_part", StringType())])
+    written = spark.read.schema(schema).parquet(folder).groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect()
+    counts = dict.fromkeys(touched, 0) | {r["_part"]: r["n"] for r in written}
+    _publish(spark, target, [(number, version, part, replaces, n, *(batch or (None, None))) for part, n in counts.items()])
+
 
+def _publish(spark: SparkSession, target: str, entries: list[tuple]) -> None:
+    """Makes a version the live one of its partitions, by adding one file."""
+    spark.createDataFrame(entries, MANIFEST).coalesce(1).write.mode("append").parquet(f"{target}/manifest")
 
-MANIFEST = "number long, version string, part string, stream string, batch_id long"
+
+MANIFEST = "number long, version string, part string, replaces boolean, rows long, stream string, batch_id long"
 
 
 def _manifest(spark: SparkSession, target: str) -> DataFrame | None:
     return read_if_present(spark, f"{target}/manifest", MANIFEST)
 
 
-def _live_rows(
-    spark: SparkSession, target: str, manifest: DataFrame, parts: list[str] | None = None
-) -> DataFrame | None:
+def _since_replaced(manifest: DataFrame) -> DataFrame:
+    """The entries of each partition's live versions: the last that replaced it, and later ones."""
+    last = manifest.groupBy("part").agg(F.max(F.when(F.col("replaces"), F.col("number"))).alias("_from"))
+    return manifest.join(last, "part").where(F.col("number") >= F.coalesce("_from", F.lit(0))).drop("_from")
+
+
+def _live_rows(spark: SparkSession, target: str, parts: Sequence[str] | None = None) -> DataFrame | None:
     """The live rows of ``parts`` (of all partitions if None), or None if they have none."""
-    wanted = manifest if parts is None else manifest.where(F.col("part").isin(parts))
-    newest = wanted.groupBy("part").agg(F.max_by("version", "number").alias("version"))
-    live = newest.groupBy("version").agg(F.collect_list("part").alias("parts")).collect()
+    manifest = spark.read.schema(MANIFEST).parquet(f"{target}/manifest")
+    wanted = manifest if parts is None else manifest.where(F.col("part").isin(list(parts)))
+    live = _since_replaced(wanted).where("rows > 0")
+    live = live.groupBy("version").agg(F.collect_list("part").alias("parts")).collect()
     if not live:
         return None
     folders = [f"{target}/data/_version={r['version']}" for r in live]
@@ -189,7 +281,7 @@ def read_if_present(spark: SparkSession, path: str, schema: str | None = None) -
 
 def read_upserted(spark: SparkSession, target: str) -> DataFrame:
     """The current rows of a folder maintained by ``upsert_by_key``."""
-    return _live_rows(spark, target, spark.read.schema(MANIFEST).parquet(f"{target}/manifest"))
+    return _live_rows(spark, target)
 
 
 def copy_table(spark: SparkSession, source: str, destination: str, location: str) -> DataFrame:

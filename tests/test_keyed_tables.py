@@ -87,7 +87,7 @@ def test_copies_and_events_that_come_months_late_count(spark, tmp_path):
         spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(topic)
         stream = folder_stream(spark, topic, schema)
         bus_streams.deduplicate_order_events(stream, target, checkpoint)
-    found = {r.event_id: r.n_copies for r in read_upserted(spark, target).collect()}
+    found = {r.event_id: r.n_copies for r in bus_streams.read_order_events(spark, target).collect()}
     assert found == {"a": 3, "b": 1, "c": 1}
 
 
@@ -101,3 +101,17 @@ def test_an_hour_is_final_once_and_open_hours_are_reported(spark, tmp_path):
     final = [(r.hour_start.day, r.orders) for r in spark.read.parquet(target).collect()]
     still_open = [(r.hour_start.day, r.orders) for r in bus_streams.open_hours(spark, checkpoint).collect()]
     assert (final, still_open) == ([(1, 1)], [(11, 2)])
+
+
+def test_appended_parts_are_combined_and_merged_now_and_then(spark, tmp_path):
+    target = str(tmp_path / "t")
+    first = [("a", DAY, 1), ("b", DAY, 1), ("c", None, 1)]
+    for number in range(2 * tables.MERGED_VERSIONS):
+        rows = spark.createDataFrame(first if number == 0 else [("a", DAY, 1)], SCHEMA)
+        for _ in range(2):
+            tables.append_partial(rows, target, F.col("d"), total, ("stream", number))
+    found = {r.k: r.n for r in tables.read_combined(spark, target, total).collect()}
+    assert found == {"a": 2 * tables.MERGED_VERSIONS, "b": 1, "c": 1}
+    manifest = spark.read.parquet(f"{target}/manifest")
+    assert manifest.where("replaces").count() == 1
+    assert read_upserted(spark, target).count() < 2 * tables.MERGED_VERSIONS
