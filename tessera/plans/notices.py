@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import epoch_seconds_floor, parse_instant, utc_date
@@ -47,6 +47,71 @@ def bucket_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def generation_spans(notices: DataFrame) -> DataFrame:
+    """Per object generation: its bytes, the day it was stored and the day it was deleted."""
+    a = F.col("attributes")
+    day = utc_date(parse_instant(a["eventTime"]))
+    stored = a["eventType"] == FINALIZE
+    events = notices.select(
+        a["bucketId"].alias("bucketId"),
+        a["objectId"].alias("object"),
+        a["objectGeneration"].alias("generation"),
+        day.alias("day"),
+        F.when(stored, day).alias("stored"),
+        F.when(a["eventType"] == DELETE, day).alias("deleted"),
+        F.when(stored, whole_number(payload_fields(F.col("data"))["size"])).alias("size"),
+    ).dropna(subset=["bucketId", "object", "generation", "day"])
+    return events.groupBy("bucketId", "object", "generation").agg(
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+        F.min("stored").alias("stored"),
+        F.min("deleted").alias("deleted"),
+        F.coalesce(F.max("size"), F.lit(0)).alias("size"),
+    )
+
+
+def bucket_daily_storage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per bucket and day, the object generations live at its end and the bytes they hold.
+
+    A generation adds itself on the day it is stored and takes itself away on the day it is
+    deleted.  These changes are summed per bucket and day first; a running sum over the days
+    then gives the state, so no generation makes a row for every day of its life.
+    """
+    spans = generation_spans(_notices(spark, tables_dir))
+    lives = F.col("stored").isNotNull() & (F.col("deleted").isNull() | (F.col("deleted") > F.col("stored")))
+
+    def change(day: str, sign: int, when: Column) -> Column:
+        counts = when.cast("long") * sign
+        return F.struct(F.col(day).alias("day"), counts.alias("generations"), (counts * F.col("size")).alias("bytes"))
+
+    # The first and last event only make sure that the bucket has these days.
+    nothing = F.lit(False)
+    changes = spans.select(
+        "bucketId",
+        F.inline(
+            F.array(
+                change("stored", 1, lives),
+                change("deleted", -1, lives),
+                change("first_day", 1, nothing),
+                change("last_day", 1, nothing),
+            )
+        ),
+    ).where("day IS NOT NULL")
+    daily = changes.groupBy("bucketId", "day").agg(F.sum("generations").alias("generations"), F.sum("bytes").alias("bytes"))
+    over = Window.partitionBy("bucketId").orderBy("day")
+    running = daily.select(
+        "bucketId",
+        "day",
+        F.sum("generations").over(over).alias("live_generations"),
+        F.sum("bytes").over(over).alias("live_bytes"),
+        F.coalesce(F.date_sub(F.lead("day").over(over), 1), "day").alias("_until"),
+    )
+    # A day without changes is like the one before it.
+    return running.select(
+        "bucketId", F.explode(F.sequence("day", "_until")).alias("day"), "live_generations", "live_bytes"
+    )
+
+
 def generation_facts(notices: DataFrame) -> DataFrame:
     """Per object generation: whether it was finalized or deleted, its finalize size and
     type, and its latest event time.  Every column is an order-free merge (max / or), so
@@ -129,6 +194,23 @@ SELECT bucketId, day, count_if(et = 'OBJECT_FINALIZE') AS finalized,
 FROM e GROUP BY ALL
 """
 
+BUCKET_DAILY_STORAGE_SQL = f"""
+WITH d AS (SELECT DISTINCT ON (message_id) * FROM bucket_notices),
+e AS (SELECT attributes['bucketId'] AS bucketId, attributes['objectId'] AS o, attributes['objectGeneration'] AS g,
+             try_cast(attributes['eventTime'] AS TIMESTAMPTZ) AS t, attributes['eventType'] AS et, {_PAYLOAD_SIZE} AS size
+      FROM d),
+k AS (SELECT * FROM e WHERE bucketId IS NOT NULL AND o IS NOT NULL AND g IS NOT NULL AND t IS NOT NULL),
+s AS (SELECT bucketId, o, g, min(t) FILTER (et = 'OBJECT_FINALIZE') AS stored, min(t) FILTER (et = 'OBJECT_DELETE') AS deleted,
+             coalesce(max(size) FILTER (et = 'OBJECT_FINALIZE'), 0) AS size
+      FROM k GROUP BY ALL),
+b AS (SELECT bucketId, unnest(generate_series(CAST(min(t) AS DATE), CAST(max(t) AS DATE), INTERVAL 1 DAY)) AS day
+      FROM k GROUP BY bucketId)
+SELECT b.bucketId, CAST(day AS DATE) AS day, count(s.o) AS live_generations, CAST(coalesce(sum(size), 0) AS BIGINT) AS live_bytes
+FROM b LEFT JOIN s ON s.bucketId = b.bucketId AND s.stored < day + INTERVAL 1 DAY
+                   AND NOT coalesce(s.deleted < day + INTERVAL 1 DAY, false)
+GROUP BY ALL
+"""
+
 OBJECT_STATE_SQL = f"""
 WITH d AS (SELECT DISTINCT ON (message_id) * FROM bucket_notices),
 e AS (SELECT attributes['bucketId'] AS bucket, attributes['objectId'] AS name,
