@@ -3,7 +3,7 @@
 Producers write UTF-8 JSON objects, but a topic also carries heartbeats (bare JSON
 strings), truncated values and retried copies.  Values are parsed once into a map of
 field texts: a JSON object gives a map (numbers keep their digits, nested values keep
-their JSON text), anything else gives null, so "is an object" is simply a non-null map.
+their JSON text), anything else gives null, so "is an object" is simply a non-null value.
 """
 
 from __future__ import annotations
@@ -23,19 +23,57 @@ _NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 LINES_SCHEMA = "array<struct<sku:string,qty:bigint>>"
 
 
-def number_as_written(json_text: Column, field: str) -> Column:
-    """The literal text of a top-level JSON number field (``12.50`` stays ``12.50``), or ''.
+# Put behind a value to see that it is one whole JSON value; parsers ignore what follows one.
+_END, _MARK = "~end", "~"
+
+
+def whole_value(json_text: Column) -> Column:
+    """The text to parse, as an array, for ``only_object``."""
+    return F.concat(F.lit("["), json_text, F.lit(f',{{"{_END}": "{_MARK}"}}]'))
+
+
+def only_object(parsed: Column) -> Column:
+    """The object of a ``whole_value`` parsed as an array of structs or maps.
+
+    It is null for anything else: other JSON, broken JSON, or an object with text behind it.
+    Structs need the field ``~end``.
+    """
+    return F.when((F.size(parsed) == 2) & (parsed[1][_END] == _MARK), parsed[0])
+
+
+def json_kind(json_text: Column, field: str) -> Column:
+    """The JSON type of an object's own field, such as STRING; null when it is absent."""
+    value = F.try_variant_get(F.try_parse_json(json_text), f'$["{field}"]', "variant")
+    return F.schema_of_variant(value)
+
+
+def number_as_written(json_text: Column, fields: Column, field: str) -> Column:
+    """The literal text of an object's own number (``12.50`` stays ``12.50``), or ''.
 
     JSON parsers normalise numbers (``12.50`` reads back as ``12.5``); this keeps the text
-    the producer wrote.  An escaped key inside a string value never matches.
+    the producer wrote.  Where the name also occurs in nested objects, the object's own value
+    in ``fields`` tells which text it is.
     """
-    return F.regexp_extract(json_text, '"' + field + r'"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    texts = F.regexp_extract_all(json_text, F.lit(f'"{field}"' + r"\s*:\s*(-?[0-9][0-9.eE+-]*|)"), F.lit(1))
+    same = F.filter(texts, lambda text: text.try_cast("double") == fields[field].try_cast("double"))
+    own = F.when(json_kind(json_text, field) != "STRING", F.get(same, F.lit(0)))
+    return F.coalesce(F.when(F.size(texts) == 1, texts[0]).when(F.size(texts) > 1, own), F.lit(""))
 
 
 def text_as_written(json_text: Column, fields: Column, field: str) -> Column:
     """A field's text: a string's content, or a number exactly as written; null when absent."""
-    literal = number_as_written(json_text, field)
-    return F.when(literal != "", literal).otherwise(fields[field])
+    literal = number_as_written(json_text, fields, field)
+    return F.when(fields[field].isNotNull() & (literal != ""), literal).otherwise(fields[field])
+
+
+def text_field(json_text: Column, fields: Column, field: str) -> Column:
+    """A field's content if it is a JSON string, else null.
+
+    Only text that could also be a number, a truth value or a nested value needs a closer look.
+    """
+    text = fields[field]
+    unclear = text.rlike(r"^(-?[0-9][0-9.eE+-]*$|true$|false$|[\[{])")
+    return F.when(~unclear | (json_kind(json_text, field) == "STRING"), text)
 
 
 def utf8_text(data: Column) -> Column:
@@ -44,24 +82,9 @@ def utf8_text(data: Column) -> Column:
 
 
 # Top-level fields of an order or visit event, all read as text (a string's content, a
-# number's digits, a nested value's JSON), plus the parser's record of malformed input.
+# number's digits, a nested value's JSON).
 EVENT_FIELDS = ("event_id", "event_type", "store_number", "customer_id", "ts", "amount", "currency", "lines", "note")
-_CORRUPT = "_corrupt_record"
-_EVENT_TEXT_SCHEMA = ", ".join(f"{f} string" for f in EVENT_FIELDS + (_CORRUPT,))
-
-
-def value_fields(value_text: Column) -> Column:
-    """The event fields of a JSON value as text, in one parse.  ``_corrupt_record`` holds
-    the text when the value is not a JSON object (a bare string, an array, truncated)."""
-    return F.from_json(value_text, _EVENT_TEXT_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT})
-
-
-def is_json_object(value_text: Column, fields: Column) -> Column:
-    """True when the value is a JSON object: it parses to one and nothing follows it.
-
-    The parser gives no fields for a blank value, and ignores text behind an object.
-    """
-    return fields.isNotNull() & fields[_CORRUPT].isNull() & value_text.rlike(r"\}\s*$")
+_EVENTS = f"array<struct<{', '.join(f'`{name}`: string' for name in (*EVENT_FIELDS, _END))}>>"
 
 
 def integer_field(text: Column) -> Column:
@@ -83,8 +106,9 @@ def decoded(records: DataFrame) -> DataFrame:
     """Adds ``key_text``, ``value_text``, ``j`` (the value's event fields as text) and
     ``is_object`` (whether the value is a JSON object)."""
     texts = records.withColumn("key_text", utf8_text(F.col("key"))).withColumn("value_text", utf8_text(F.col("value")))
-    parsed = add_once(texts, "j", value_fields(F.col("value_text")))
-    return parsed.withColumn("is_object", is_json_object(F.col("value_text"), F.col("j")))
+    parsed = add_once(texts, "_values", F.from_json(whole_value(F.col("value_text")), _EVENTS))
+    found = parsed.withColumn("j", only_object(F.col("_values"))).drop("_values")
+    return found.withColumn("is_object", F.col("j").isNotNull())
 
 
 def order_events(records: DataFrame, topics: tuple[str, ...] | None = (ORDERS_TOPIC,)) -> DataFrame:
@@ -104,7 +128,7 @@ def order_events(records: DataFrame, topics: tuple[str, ...] | None = (ORDERS_TO
             "offset",
             "key_text",
             "timestamp",
-            j["event_id"].alias("event_id"),
+            text_field(F.col("value_text"), j, "event_id").alias("event_id"),
             j["event_type"].alias("event_type"),
             integer_field(j["store_number"]).alias("store_number"),
             integer_field(j["customer_id"]).alias("customer_id"),
