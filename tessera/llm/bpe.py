@@ -214,12 +214,16 @@ def encode_documents(documents: DataFrame, path: str | None = None) -> DataFrame
     """Adds ``ids``, the token ids of ``text``, and ``decoded``, what they stand for.
 
     ``path`` is a tokenizer's JSON file, by default ``word_bpe_49k.json`` in the folder that
-    TOKENIZER_DIR names.
+    TOKENIZER_DIR names.  Columns of these two names are replaced and all others kept.  An
+    empty table gives an empty one.
     """
     definition = read_tokenizer(path or default_tokenizer())
     table = staged(word_table(documents, definition), "bpe")
-    found = documents.withColumn("_encoded", encode(F.col("text"), table, definition))
-    return found.select(*documents.columns, "_encoded.ids", "_encoded.decoded")
+    kept = documents.drop("ids", "decoded")
+    found = kept.select(
+        F.struct("*").alias("document"), encode(F.col("text"), table, definition).alias("encoded")
+    )
+    return found.select("document.*", "encoded.ids", "encoded.decoded")
 
 
 def default_tokenizer() -> str:

@@ -257,7 +257,8 @@ def identify(text: Column, model: Model, penalty: float = SWITCH_PENALTY) -> Col
             rows += _label(model, text_bytes(texts.slice(at, 2_000)), penalty)
         return pa.array(rows, kind)
 
-    return run(text)
+    # Marked so that a filter on the result does not make Spark run the function twice.
+    return run.asNondeterministic()(text)
 
 
 def held_out(doc_id: str = "doc_id") -> Column:

@@ -35,8 +35,8 @@ CHUNK_SLOTS = 5
 # One bit of each slot, as a quick test: texts with 80% in common differ in 6.4 of the 64 bits
 # on average, and in more than 20 once in ten million pairs; unrelated texts differ in 32.
 MAX_SKETCH_DISTANCE = 20
-# The ids of the texts to compare are broadcast up to this number of rows, of 16 bytes each.
-MAX_BROADCAST_ROWS = 2_000_000
+# Rows of a block that are compared with all its rows at a time, which bounds the memory.
+STRIP = 256
 
 # Stands for the id of a row without one, behind all others.
 NO_ID = (1 << 63) - 1
@@ -152,8 +152,6 @@ def _alike(a: str, b: str, percent: int) -> Column:
 def _shingle_sets(documents: DataFrame, nodes: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
     """``node`` and ``shingles``, the full shingle set, of each ``node`` in ``wanted``."""
     keys = staged(nodes.join(wanted.distinct(), "node").select("node", "row_key"), "near-dedup")
-    if keys.count() <= MAX_BROADCAST_ROWS:
-        keys = F.broadcast(keys)
     texts = documents.join(keys, "row_key").select("node", "text")
     sets = texts.mapInArrow(_sets(length), "node long, shingles binary")
     return staged(sets, "near-dedup")
@@ -199,12 +197,16 @@ def _open_pairs(block: pa.Table, percent: int) -> np.ndarray:
         block.column(name).to_numpy() for name in ("component", "sketch", "n_shingles", "block")
     )
     bits = sketch.view(np.uint64)
-    near = np.bitwise_count(bits[:, None] ^ bits[None, :]) <= MAX_SKETCH_DISTANCE
-    near &= part[:, None] != part[None, :]
-    near &= 100 * np.minimum.outer(size, size) >= percent * np.maximum.outer(size, size)
-    if (side != side[0]).any():
-        near &= side[:, None] != side[None, :]
-    return near
+    pairs = np.empty((len(bits), len(bits)), bool)
+    for at in range(0, len(bits), STRIP):
+        own = slice(at, at + STRIP)
+        near = np.bitwise_count(bits[own, None] ^ bits) <= MAX_SKETCH_DISTANCE
+        near &= part[own, None] != part
+        near &= 100 * np.minimum.outer(size[own], size) >= percent * np.maximum.outer(size[own], size)
+        if (side != side[0]).any():
+            near &= side[own, None] != side
+        pairs[own] = near
+    return pairs
 
 
 def _may_link(percent: int):
@@ -232,9 +234,9 @@ def _common_counts(sets: list[np.ndarray]) -> np.ndarray:
     shared = copies[column] > 1
     row, column = row[shared], place[column[shared]]
     counts = np.zeros((len(sets), len(sets)), np.float32)
-    for begin in range(0, int(column.max(initial=-1)) + 1, 4096):
-        inside = (column >= begin) & (column < begin + 4096)
-        part = np.zeros((len(sets), 4096), np.float32)
+    for begin in range(0, int(column.max(initial=-1)) + 1, 1024):
+        inside = (column >= begin) & (column < begin + 1024)
+        part = np.zeros((len(sets), 1024), np.float32)
         part[row[inside], column[inside] - begin] = 1
         counts += part @ part.T
     return counts
@@ -258,8 +260,9 @@ def _block_links(percent: int):
             sizes = block.column("n_shingles").to_numpy()
             sets = [np.frombuffer(s, np.uint64) for s in block.column("shingles").to_pylist()]
             common = _common_counts(sets)
-            alike = 100 * common >= percent * (np.add.outer(sizes, sizes) - common)
-            a, b = np.nonzero(alike & _open_pairs(block, percent))
+            a, b = np.nonzero(_open_pairs(block, percent))
+            alike = 100 * common[a, b] >= percent * (sizes[a] + sizes[b] - common[a, b])
+            a, b = a[alike], b[alike]
             ids = block.column("node").to_numpy()
             label = joined(len(ids), a, b)
             far = np.flatnonzero(label != np.arange(len(ids)))
@@ -395,16 +398,16 @@ def near_duplicates(documents: DataFrame, length: int = 5, percent: int = 80) ->
 def drop_near_duplicates(documents: DataFrame, length: int = 5, percent: int = 80) -> DataFrame:
     """``documents`` with one row of each group of near duplicates, that with the smallest id.
 
-    Rows whose id and text are both equal count as one row and stay together.
+    Rows whose id and text are both equal count as one row and stay together.  Further columns
+    pass through, whatever their names; an empty table gives an empty one.
     """
     found = near_duplicates(documents, length, percent)
     dropped = staged(found.where("row_key <> stays").select("row_key"), "near-dedup").distinct()
-    names = documents.columns
-    return (
-        documents.withColumn("_row_key", F.xxhash64(F.col("doc_id").cast("long"), "text"))
-        .join(dropped, F.col("_row_key") == F.col("row_key"), "left_anti")
-        .select(*names)
+    keyed = documents.select(
+        F.struct("*").alias("document"),
+        F.xxhash64(F.col("doc_id").cast("long"), "text").alias("row_key"),
     )
+    return keyed.join(dropped, "row_key", "left_anti").select("document.*")
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

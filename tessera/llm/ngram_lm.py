@@ -145,6 +145,8 @@ class Model:
                 layout.append((array.dtype.str, at, len(array)))
                 out.write(data + b"\0" * (-len(data) % 8))
                 at += len(data) + -len(data) % 8
+            if not at:
+                out.write(b"\0")  # an empty file cannot be mapped
         shapes = [(sequence.size, sequence.low_bits) for sequence, _, _ in self.levels]
         return {"layout": layout, "shapes": shapes, "total": self.total, "distinct": self.distinct}
 
@@ -243,11 +245,16 @@ SCORED = "n_tokens long, n_known long, base double, score double, rare array<lon
 def score_texts(texts: DataFrame, model: Model, counts: DataFrame) -> DataFrame:
     """Adds ``n_tokens``, ``n_known``, ``base_score`` and ``score`` to ``texts``.
 
-    ``texts`` has ``text`` and further columns, which stay, without the text itself.  Null is
-    an empty text, which has one token, its end.
+    ``texts`` has ``text`` and further columns, which stay, without the text itself; columns of
+    the four names are replaced.  Null is an empty text, which has one token, its end.  An
+    empty table gives an empty one, and a model of no texts gives every token the same score.
     """
     load = shared(texts.sparkSession, model)
-    others = [name for name in texts.columns if name != "text"]
+    given = texts.drop("text", "n_tokens", "n_known", "base_score", "score").columns
+    others = [f"given_{n}" for n in range(len(given))]
+    texts = texts.select(
+        "text", *[F.col(f"`{name}`").alias(own) for name, own in zip(given, others, strict=True)]
+    )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = load()
@@ -288,7 +295,7 @@ def score_texts(texts: DataFrame, model: Model, counts: DataFrame) -> DataFrame:
     )
     rest = F.coalesce("_rest", F.lit(0.0))
     return scored.join(rare, "_row", "left").select(
-        *others,
+        *[F.col(own).alias(name) for name, own in zip(given, others, strict=True)],
         "n_tokens",
         (F.col("n_known") + F.coalesce("_known", F.lit(0))).alias("n_known"),
         (F.col("base") + rest).alias("base_score"),
