@@ -2,12 +2,15 @@
 
 Every element's subtree gets a hash.  Subtrees that recur in many different pages of a host
 are its template and are deleted there.  What varies from page to page but is marked as
-navigation, advert, form, comment or the like is deleted too.  Of the rest, the article is
-the main text, or the whole body where no article is marked.
+navigation, advert, form, comment or the like is deleted too, other articles such as reader
+comments and teasers included.  Of the rest, the article is the main text, or the whole body
+where no article is marked.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterator
 from hashlib import blake2b
 from html.parser import HTMLParser
@@ -38,15 +41,16 @@ DROPPED = frozenset(
 )
 # Classes, ids and roles that mark other parts than the main text.
 DROPPED_NAMES = frozenset(
-    "ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright disqus gdpr menu modal nav navbar "
+    "ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment "
+    "comment-list comment-section comment-thread commentlist comments comments-area "
+    "comments-section complementary consent contentinfo cookie cookies copyright disqus gdpr menu modal nav navbar "
     "navigation newsletter notice pager pagination popup promo promotion related search share "
     "sharing sidebar social sponsor sponsored subscribe subscription toolbar widget".split()
 )
 # Elements and names that mark a page's header or footer, but may hold an article's title.
 OUTER = frozenset("header footer masthead".split())
 ARTICLE = frozenset("article main".split())
-# Marks an element that is dropped for its name only, which an article within it overrules.
+# Marks an element that is dropped for its name only.
 BY_NAME = 2
 # Blocks of running text: within an article they stay even where many pages repeat them.
 PROSE = frozenset(
@@ -72,14 +76,17 @@ class Page(HTMLParser):
         self.pieces: list[str | None] = []  # None divides blocks
         self.elements: list[list] = []  # tag, dropped, within an article, first and last piece
         self.open: list[list] = []
+        self.depths: defaultdict[str, list[int]] = defaultdict(list)  # where each tag is open
         self.articles = 0
         self.feed(html)
         self.close()
         self._close_to(0)
+        self._overrule_names()
 
     def _close_to(self, depth: int) -> None:
         while len(self.open) > depth:
             element = self.open.pop()
+            self.depths[element[0]].pop()
             if element[0] not in INLINE:
                 self.pieces.append(None)
             if element[0] in ARTICLE:
@@ -88,13 +95,29 @@ class Page(HTMLParser):
 
     def _close(self, tags: set[str], within: set[str]) -> None:
         """Closes the nearest open element with one of ``tags``, unless ``within`` comes first."""
-        for depth in range(len(self.open) - 1, -1, -1):
-            tag = self.open[depth][0]
-            if tag in tags:
-                return self._close_to(depth)
-            if tag in within:
-                return None
-        return None
+        nearest = max((self.depths[tag][-1] for tag in tags if self.depths[tag]), default=-1)
+        barrier = max((self.depths[tag][-1] for tag in within if self.depths[tag]), default=-1)
+        if nearest >= max(barrier, 0):
+            self._close_to(nearest)
+
+    def _overrule_names(self) -> None:
+        """Keeps articles, and what they are in, in spite of their names if no other one has text."""
+        articles = [e for e in self.elements if e[0] in ARTICLE]
+        if not articles or self._texts(self._within(articles, self._kept())):
+            return
+        spans = sorted((first, last) for *_, first, last in articles)
+        starts = [first for first, _ in spans]
+        for element in self.elements:
+            at = bisect_left(starts, element[3])
+            if element[1] == BY_NAME and at < len(spans) and spans[at][1] <= element[4]:
+                element[1] = False
+
+    def _within(self, articles: list[list], kept: bytearray) -> bytearray:
+        """The flags of the pieces in ``articles``, and none elsewhere."""
+        found = bytearray(len(kept))
+        for *_, first, last in articles:
+            found[first:last] = kept[first:last]
+        return found
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
@@ -103,7 +126,8 @@ class Page(HTMLParser):
         if tag in CLOSED_BY_SIBLING:
             self._close(CLOSED_BY_SIBLING[tag], SCOPES.get(tag, set()))
         if tag in VOID:
-            self.pieces.append(" ")
+            if tag == "br":
+                self.pieces.append(" ")
             return
         dropped = tag in DROPPED or (tag in OUTER and not self.articles)
         if attrs and tag not in ("html", "body"):
@@ -112,14 +136,11 @@ class Page(HTMLParser):
             names = set(marks.split())
             dropped |= "hidden" in values or values.get("aria-hidden") == "true"
             named = names & DROPPED_NAMES or (not self.articles and names & OUTER)
-            if named and not dropped and tag not in ARTICLE:
+            if named and not dropped:
                 dropped = BY_NAME
-        if tag in ARTICLE:
-            for outer in self.open:
-                if outer[1] == BY_NAME:
-                    outer[1] = False
         element = [tag, dropped, self.articles > 0, len(self.pieces), 0]
         self.articles += tag in ARTICLE
+        self.depths[tag].append(len(self.open))
         self.open.append(element)
         self.elements.append(element)
 
@@ -132,19 +153,20 @@ class Page(HTMLParser):
 
     def subtrees(self) -> Iterator[tuple[list, int]]:
         """Elements that a template may consist of, each with the hash of its subtree."""
-        sums, powers = [0], [1]
+        sums, powers, filled = [0], [1], [0]
         for piece in self.pieces:
             words = b"\n" if piece is None else " ".join(piece.split()).encode("utf-8", "replace")
             value = int.from_bytes(blake2b(words, digest_size=7).digest()) if words else 0
             sums.append((sums[-1] * _BASE + value) % _MODULUS)
             powers.append(powers[-1] * _BASE % _MODULUS)
+            filled.append(filled[-1] + (piece is not None and words != b""))
         for element in self.elements:
             tag, _, inside, first, last = element
             if tag in INLINE or tag in ARTICLE or tag in ("html", "body", "head"):
                 continue
             if inside and tag in PROSE:
                 continue
-            if any(piece and not piece.isspace() for piece in self.pieces[first:last][:50]):
+            if filled[last] > filled[first]:
                 yield element, (sums[last] - sums[first] * powers[last - first]) % _MODULUS
 
     def _kept(self) -> bytearray:
@@ -166,11 +188,8 @@ class Page(HTMLParser):
             for element, value in self.subtrees():
                 element[1] |= value in template
         kept = self._kept()
-        article = bytearray(len(self.pieces))
-        for tag, _, _, first, last in self.elements:
-            if tag in ARTICLE:
-                article[first:last] = kept[first:last]
-        return self._texts(article) or self._texts(kept)
+        articles = [e for e in self.elements if e[0] in ARTICLE]
+        return self._texts(self._within(articles, kept)) or self._texts(kept)
 
     def _texts(self, chosen: bytearray) -> list[str]:
         found, block = [], []
@@ -244,7 +263,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """Adds ``text`` to ``pages`` (``url``, ``html`` and any further columns).
 
     Null html has an empty text.  A page without a host in its url is treated by its markup
-    alone.  Repeated rows each get their text.
+    alone.  Repeated rows each get their text; an empty table gives an empty one.  A page is
+    parsed whole, in time that grows in step with its length.
     """
     host = F.lower(F.regexp_extract("url", r"^\w+://(?:[^/?#@]*@)?([^/?#:]+)", 1))
     key = F.when(host != "", F.xxhash64(host, "html"))

@@ -7,6 +7,7 @@ that begins a valid record, goes on from there, and reports the bytes between as
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import re
 import uuid
@@ -42,7 +43,9 @@ class Record:
     end: int = 0
 
     def payload(self) -> tuple[dict[str, str], bytes]:
-        """HTTP header fields and body of a block that holds an HTTP message."""
+        """HTTP header fields and body of a block that holds an HTTP message, else the block."""
+        if not self.headers.get("content-type", "").lower().startswith("application/http"):
+            return {}, self.block
         head, _, body = self.block.partition(b"\r\n\r\n")
         return _fields(head), body
 
@@ -71,9 +74,23 @@ def _window(source: BinaryIO, start: int) -> Iterator[bytes]:
         yield chunk
 
 
+def fits(named: str, data: bytes) -> bool:
+    """Whether ``data`` has the digest that a header names, as hex or base32.
+
+    A missing digest, or one by another algorithm than these, cannot be checked and fits.
+    """
+    algorithm, _, value = named.partition(":")
+    algorithm = algorithm.strip().lower().replace("-", "")
+    if algorithm not in ("md5", "sha1", "sha256", "sha512"):
+        return True
+    found = hashlib.new(algorithm, data, usedforsecurity=False)
+    letters = base64.b32encode(found.digest()).decode()
+    value = value.strip()
+    return value.lower() == found.hexdigest() or value.upper().rstrip("=") == letters.rstrip("=")
+
+
 def _check(headers: dict[str, str], block: bytes) -> None:
-    named = headers.get("warc-block-digest", "")
-    if named.startswith("sha256:") and named[7:] != hashlib.sha256(block).hexdigest():
+    if not fits(headers.get("warc-block-digest", ""), block):
         raise Damaged("block digest differs")
 
 
@@ -229,7 +246,8 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
 
     Of pages with equal html of at least ``MIN_REVISIT_BYTES``, the one with the smallest
     ``page_id`` is stored in full and the others refer to it.  Null html is an empty payload;
-    a page without an id is never referred to.  Only files that a task has finished are
+    a page without an id is never referred to.  Rows that repeat the smallest id are all stored in
+    full.  An empty table gives no archive.  Only files that a task has finished are
     named, so a task that ran again leaves no record twice.
     """
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -274,8 +292,10 @@ def read_archives(paths: DataFrame, payloads: bool = True) -> DataFrame:
     """The records and gaps of all archives in ``paths`` (column ``path``), one row each.
 
     A gap has its byte range and the reason in ``gap`` and null in the record's columns.  An
-    HTTP payload is checked against its digest; a record that fails is a gap too.  Without
-    ``payloads`` that column stays null.
+    payload is checked against the digest that its record names, if any; a record that fails is
+    a gap too.  ``payload_digest`` is the payload's SHA-256 in hex.  A revisit holds no payload,
+    so there it is the named digest, or null if that is of another kind.  Without ``payloads``
+    that column stays null.
     """
 
     def rows(path: str) -> Iterator[dict]:
@@ -288,8 +308,12 @@ def read_archives(paths: DataFrame, payloads: bool = True) -> DataFrame:
                     continue
                 http, body = item.payload()
                 kind = item.headers.get("warc-type", "")
-                digest = item.headers.get("warc-payload-digest", "").removeprefix("sha256:")
-                if kind == "response" and digest != hashlib.sha256(body).hexdigest():
+                named = item.headers.get("warc-payload-digest", "")
+                if kind == "revisit":
+                    digest = named[7:].lower() if named.lower().startswith("sha256:") else None
+                elif fits(named, body):
+                    digest = hashlib.sha256(body).hexdigest()
+                else:
                     yield place | {"gap": "payload digest differs"}
                     continue
                 length = http.get("content-length", "")
@@ -328,13 +352,17 @@ def read_archives(paths: DataFrame, payloads: bool = True) -> DataFrame:
 
 
 def page_archive_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Writes all pages as WARC archives and returns what reading them back gives."""
+    """Writes all pages as WARC archives and returns what reading them back gives.
+
+    Byte ranges that hold no valid record are logged in a table of their own.
+    """
     pages = read_table(spark, tables_dir, "pages")
     archives = write_archives(pages, f"{work_dir(spark, 'warc-archives')}")
     page = r"^<urn:page:(-?\d+)>$"
+    found = staged(read_archives(archives, payloads=False), "warc-records")
+    staged(found.where("gap IS NOT NULL").select("path", "start", "end", "gap"), "warc-gaps")
     return (
-        read_archives(archives, payloads=False)
-        .where("gap IS NULL")
+        found.where("gap IS NULL")
         .select(
             F.regexp_extract("record_id", page, 1).try_cast("long").alias("page_id"),
             "payload_bytes",

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import base64
 import gzip
 import hashlib
 import io
 import math
 import os
+import time
 import tracemalloc
 import zlib
 from collections import Counter
@@ -164,6 +166,23 @@ def test_archives_round_trip_with_revisits(spark, tmp_path):
     assert all(r.gap is None for r in found)
 
 
+def test_ordinary_archives_are_read_and_gaps_named(spark, tmp_path):
+    body = b"<p>page</p>"
+    sha1 = base64.b32encode(hashlib.sha1(body).digest()).decode()
+    kinds = [f"sha1:{sha1}", f"SHA-256:{hashlib.sha256(body).hexdigest()}", "", "sha1:WRONG"]
+    data = b""
+    for digest in kinds:
+        headers = {"WARC-Type": "response", "Content-Type": "application/http; msgtype=response"}
+        headers |= {"WARC-Payload-Digest": digest} if digest else {}
+        data += warc.record_bytes(headers, b"HTTP/1.1 200 OK\r\n\r\n" + body)
+    (tmp_path / "a.warc.gz").write_bytes(data)
+    paths = spark.createDataFrame([(f"file:{tmp_path}/a.warc.gz",)], "path string")
+    found = warc.read_archives(paths).orderBy("start").collect()
+    assert [r.payload_digest for r in found] == [hashlib.sha256(body).hexdigest()] * 3 + [None]
+    assert [r.gap for r in found] == [None] * 3 + ["payload digest differs"]
+    assert found[3].end == len(data)
+
+
 def test_damaged_archives_are_salvaged():
     records = [warc.record_bytes({"WARC-Type": "resource"}, f"block {n}".encode() * 40) for n in range(5)]
     broken = bytearray(b"".join(records))
@@ -223,6 +242,38 @@ def test_names_never_drop_the_article(html):
     assert html_text.Page(html).blocks(set()) == ["text"]
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        "<article><p>text</p></article><article class='comment'><p>nice read</article>",
+        "<main><p>text<section class=comments><article class=comment>me too</article></section></main>",
+        "<div class=related><article>another story</article></div><article>text</article>",
+        "<article>text</article><ul class='comment-list'><li>first</ul>",
+        "<article>te<wbr>xt</article>",
+    ],
+)
+def test_comments_and_teasers_are_no_main_text(html):
+    assert html_text.Page(html).blocks(set()) == ["text"]
+
+
+def test_template_after_many_blank_pieces(spark):
+    # A made-up notice that stands behind line breaks on every page.
+    notice = f"<div>{'<br>' * 60}Join our club</div>"
+    rows = [(n, f"http://a.example/{n}", f"{notice}<p>body {n}") for n in range(30)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.text for r in html_text.extract_main_text(pages).collect()} == {f"body {n}" for n in range(30)}
+    assert html_text.extract_main_text(pages.limit(0)).count() == 0
+
+
+def test_unclosed_tags_do_not_slow_a_page_down():
+    steps = []
+    for n in (2_000, 16_000):
+        begin = time.process_time()
+        assert len(html_text.Page("<b>" * n + "<p>text</p>" * n).blocks(set())) == n
+        steps.append(time.process_time() - begin)
+    assert steps[1] < 30 * steps[0]
+
+
 def test_tokens_equal_the_tokenizer(documents, none):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     odd = documents.sparkSession.createDataFrame(
