@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.dates import parse_wall_time
+from tessera.functions.dates import convert_wall_time, parse_wall_time, wall_time_in_zone
 
 # Words that mark a line as a problem, matched anywhere and case-sensitively.
 PROBLEM_WORDS = ("ERROR", "WARNING", "CRITICAL")
@@ -102,6 +102,68 @@ def run_summary(lines: DataFrame) -> DataFrame:
     )
 
 
+def error_signatures(lines: DataFrame) -> DataFrame:
+    """How often each kind of error occurs, in how many log files, and when first and last.
+
+    Errors are records of level ERROR or CRITICAL that name their source.  They are of one
+    kind if their messages differ only in numbers, each of which the signature gives as ``#``.
+    """
+    pattern = r"^(.{19}) \[(ERROR|CRITICAL)\] : <([^>]*)> : ([\s\S]*)$"
+    stamp, level, source, message = (F.regexp_extract("line", pattern, n) for n in range(1, 5))
+    found = lines.where(F.col("line").rlike(pattern)).select(
+        level.alias("level"),
+        source.alias("source"),
+        F.regexp_replace(message, "[0-9]+", "#").alias("signature"),
+        "log_file",
+        F.when(F.length(stamp) == 19, parse_wall_time(stamp)).alias("logged_at"),
+    )
+    # Counted for each file first, so that one very common error does not meet in one task.
+    by_file = (
+        found.where("logged_at IS NOT NULL")
+        .groupBy("level", "source", "signature", "log_file")
+        .agg(F.count(F.lit(1)).alias("lines"), F.min("logged_at").alias("first"), F.max("logged_at").alias("last"))
+    )
+    return by_file.groupBy("level", "source", "signature").agg(
+        F.sum("lines").alias("lines"),
+        F.count(F.lit(1)).alias("log_files"),
+        F.min("first").alias("first_seen"),
+        F.max("last").alias("last_seen"),
+    )
+
+
+def hourly_timeline(lines: DataFrame, records: DataFrame, log_zone: str, report_zone: str) -> DataFrame:
+    """Log lines, problems among them and bus messages for each hour of ``report_zone``.
+
+    ``lines`` are written in the wall time of ``log_zone``: one that occurs twice means the
+    first occurrence, and one that the zone skips moves forward by the gap.
+    """
+    written = F.when(F.col("line").rlike(_RECORD), parse_wall_time(F.regexp_extract("line", _RECORD, 1)))
+    problem = F.regexp_extract("line", _RECORD, 2).isin("ERROR", "CRITICAL")
+    logged = lines.select(
+        convert_wall_time(written, log_zone, report_zone).alias("at"),
+        F.lit(1).alias("log"),
+        problem.cast("int").alias("problem"),
+        F.lit(0).alias("message"),
+    )
+    arrived = records.select(
+        wall_time_in_zone(F.col("timestamp"), F.lit(report_zone)).alias("at"),
+        F.lit(0).alias("log"),
+        F.lit(0).alias("problem"),
+        F.lit(1).alias("message"),
+    )
+    hour = F.make_timestamp_ntz(*[part("at") for part in (F.year, F.month, F.day, F.hour)], F.lit(0), F.lit(0))
+    return (
+        logged.union(arrived)
+        .where("at IS NOT NULL")
+        .groupBy(hour.alias("report_hour"))
+        .agg(
+            F.sum("log").alias("log_lines"),
+            F.sum("problem").alias("problem_lines"),
+            F.sum("message").alias("bus_messages"),
+        )
+    )
+
+
 def problem_lines(lines: DataFrame, rules: Sequence[str] = ()) -> DataFrame:
     """Problem lines (ERROR, WARNING or CRITICAL anywhere) not matched by a suppression rule,
     with the record fields split out where the line has the standard prefix."""

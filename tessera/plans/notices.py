@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import epoch_seconds_floor, parse_instant, utc_date
+from tessera.sinks.tables import replace_rows
+from tessera.sources.files import read_json_documents
 from tessera.sources.notices import distinct_messages, payload_fields, whole_number
 from tessera.sources.tables import read_table
 
@@ -16,6 +18,29 @@ def _notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distinct_messages(read_table(spark, tables_dir, "bucket_notices"))
 
 
+def rebuild_history(spark: SparkSession, archive: str, history: str) -> list[str]:
+    """Replaces the history table with the notifications in the archived JSON files.
+
+    A file holds one notification or an array of them.  A text field takes only JSON text, a
+    whole number may also be written as text, and a value that does not fit is null.  Returns
+    the files whose rows are stored, which their owner may delete from then on.  A file that is
+    no JSON stops the job; until all is stored, the earlier history stays in place.
+    """
+    names = ("message_id", "bucketId", "objectId", "eventType", "eventTime", "objectGeneration", "size", "contentType")
+    documents = read_json_documents(spark, archive, ", ".join(f"{n} variant" for n in names), mode="FAILFAST")
+
+    def text(name: str) -> Column:
+        return F.when(F.schema_of_variant(name) == "STRING", F.try_variant_get(name, "$", "string"))
+
+    def number(name: str) -> Column:
+        return whole_number(F.try_variant_get(name, "$", "string"))
+
+    kinds = {"eventTime": lambda name: parse_instant(text(name)), "objectGeneration": number, "size": number}
+    rows = documents.select(*[kinds.get(name, text)(name).alias(name) for name in names])
+    replace_rows(rows, history, utc_date(F.col("eventTime")))
+    return documents.inputFiles()
+
+
 def timestamp_to_epoch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole epoch seconds of each notification's event time text."""
     text = F.col("attributes")["eventTime"]

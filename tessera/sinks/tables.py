@@ -198,6 +198,17 @@ def read_combined(spark: SparkSession, target: str, combine: Callable[[DataFrame
     return combine(_live_rows(spark, target))
 
 
+def replace_rows(rows: DataFrame, target: str, partition: Column) -> None:
+    """Replaces all rows of the table in the folder ``target`` in one step.
+
+    A job that stops at any point leaves either the earlier rows live or the new ones.
+    """
+    spark = rows.sparkSession
+    number = _next_number(spark, target, None)
+    earlier = [] if number == 1 else [r["part"] for r in _manifest(spark, target).select("part").distinct().collect()]
+    _write_version(rows.withColumn("_part", _part(partition)), target, number, True, None, earlier)
+
+
 def _part(partition: Column) -> Column:
     return F.coalesce(partition.cast("string"), F.lit(NO_PARTITION))
 
