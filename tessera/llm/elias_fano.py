@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 _ONE = np.uint64(1)
+_BLOCK = 1 << 16
 
 
 class EliasFano:
@@ -26,9 +27,15 @@ class EliasFano:
         top = int(values[-1]) + 1 if size else 1
         low_bits = max(0, (top // max(size, 1)).bit_length() - 1)
         bits = np.arange(low_bits, dtype=np.uint64)
-        packed = np.packbits(
-            (values[:, None] >> bits & _ONE).astype(np.uint8).ravel(), bitorder="little"
-        )
+        # A block has a multiple of 8 values, so its bits fill whole bytes.
+        blocks = [
+            np.packbits(
+                (values[at : at + _BLOCK, None] >> bits & _ONE).astype(np.uint8).ravel(),
+                bitorder="little",
+            )
+            for at in range(0, size, _BLOCK)
+        ]
+        packed = np.concatenate([np.zeros(0, np.uint8), *blocks])
         upper = (values >> np.uint64(low_bits)).astype(np.int64)
         length = size + (int(upper[-1]) if size else 0) + 2
         vector = np.zeros(-(-length // 64) * 64, np.uint8)

@@ -1,46 +1,51 @@
-"""Language-model scores from an n-gram trie.
-
-Tokens are counted over all training texts.  The most frequent n-grams form a trie: each level
-is one Elias-Fano sequence, in which the successors of a context are a run of values relative
-to the context's base, so that finding a successor is one search.  Probabilities and backoff
-weights are quantised to a byte each, always downwards, and the backoff weights are computed
-from the quantised values, so the probabilities after a context never exceed 1.
-
-The levels lie in one file that Spark hands to the executors, where all tasks map it into
-memory.  An n-gram outside the trie backs off to shorter ones and at last to the smoothed
-frequency of its token, for which every token's exact count is used: those of frequent tokens
-in place, all others by a join.
+"""Language-model scores from an n-gram trie that grows with its texts.
+
+Tokens are counted over all training texts, and so is every pair and triple of them: none is
+left out for being rare.  The contexts of n-grams are split into ranges, about as many as the
+texts need, and each range becomes a trie in a file of its own in the shared folder.  To score
+texts, their positions are sent to the range of their context, looked up there, and the sums
+are sent back to the texts.  No task and no machine holds more than the ranges it works on.
+
+A frequent token would make its range too large, so its successors are counted in parts, told
+apart by a hash of the token before it.  Each part is a context of its own with many
+occurrences.  Where a whole range of positions is still far above the usual, as for a pair of
+tokens that fills many texts, the positions to score are spread over several tasks.
+
+A token that follows none of its contexts has the smoothed frequency of the token.  The most
+frequent tokens have their own; all others share one, their mean.  ``base_score`` uses the
+exact count of every token.
 """
 
 from __future__ import annotations
 
-import os
-import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkFiles
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tessera.llm.bpe import most_frequent
-from tessera.llm.elias_fano import EliasFano
-from tessera.llm.staging import file_system, staged
-from tessera.llm.words import hashed_texts, text_bytes
+from tessera.llm.ngram_trie import Trie, quantise
+from tessera.llm.staging import staged
+from tessera.llm.words import hashed_texts, mix, text_bytes
 from tessera.session import work_dir
 from tessera.sources.tables import read_table
 
-ORDER = 3
-# Tokens whose counts are at hand in every task, and those of them that n-grams are made of.
+# Tokens whose counts are at hand in every task; the counts of others are joined.
 TABLE_TOKENS = 500_000
-GRAM_TOKENS = 30_000
-# N-grams of each length in the trie.
-MAX_GRAMS = 1_000_000
-DISCOUNT = 0.5
+# Training tokens for each range of contexts, and occurrences of a context before it is split.
+RANGE_TOKENS = 2_000_000
+PART_TOKENS = 500_000
 END = np.uint64(0x454E44)
-_HELD = 4_000_000
+BEGIN = np.uint64(0x424547)
+_HELD = 2_000_000
+_CONTEXT_BITS = np.uint64(48)
+_HALF = np.uint64(32)
 
 
 def tokens(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -49,24 +54,31 @@ def tokens(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield counts + 1, np.insert(words, np.cumsum(counts), END)
 
 
-def quantise(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A byte for each value, and the 256 values that bytes stand for, rounding down."""
-    low, high = (values.min(), values.max()) if len(values) else (0.0, 0.0)
-    book = np.linspace(low, high, 256)
-    return (np.searchsorted(book, values, side="right") - 1).clip(0, 255).astype(np.uint8), book
-
-
 @dataclass
 class Model:
-    """Token counts and the levels of the trie for n-grams of two tokens and more."""
+    """Token counts, and where the tries of all ranges of contexts are.
+
+    ``spread`` names the ranges with far more positions than usual, and over how many tasks
+    to spread those to score.
+    """
 
     total: int
     distinct: int
     hashes: np.ndarray
     counts: np.ndarray
-    grams: np.ndarray
-    backoffs: list[np.ndarray] = field(default_factory=list)
-    levels: list[tuple[EliasFano, np.ndarray, np.ndarray]] = field(default_factory=list)
+    folder: str = ""
+    spread: dict[int, int] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        rest = self.distinct - len(self.hashes)
+        left = self.total - int(self.counts.sum())
+        # All tokens outside the table, one that was never seen among them, have the same share.
+        mean = np.array([(left + 0.5 * rest + 0.5) / (rest + 1) - 0.5])
+        self.codes, self.book = quantise(self.frequency(np.append(self.counts, mean)))
+
+    @property
+    def ranges(self) -> int:
+        return 1 + self.total // RANGE_TOKENS
 
     def frequency(self, counts: np.ndarray) -> np.ndarray:
         """log10 of the smoothed frequency of tokens with these counts."""
@@ -77,213 +89,288 @@ class Model:
         at = np.minimum(np.searchsorted(self.hashes, found), max(len(self.hashes) - 1, 0))
         return np.where(self.hashes[at] == found, at, -1) if len(self.hashes) else at - 1
 
-    def walk(self, places: np.ndarray, first: np.ndarray) -> tuple[list, list]:
-        """For each length from 2 on, every position's context and n-gram, -1 where absent.
-
-        ``first`` marks the first token of each text.  There is one more context than there
-        are levels: that of the n-grams one token longer than the trie's.
-        """
-        word = np.where((places >= 0) & self.grams[np.maximum(places, 0)], places, -1)
-        contexts, nodes, node = [], [], word
-        for level in [*self.levels, None]:
-            context = np.concatenate([[-1], node[:-1]])
-            context[first] = -1
-            contexts.append(context)
-            if level is None:
-                return contexts, nodes
-            node = np.full(len(word), -1)
-            known = np.flatnonzero((context >= 0) & (word >= 0))
-            wanted = context[known] * len(self.hashes) + word[known]
-            node[known] = level[0].find(wanted)
-            nodes.append(node)
-
-    def scores(self, places: np.ndarray, first: np.ndarray, base: np.ndarray) -> np.ndarray:
-        """log10 probability of each token after those before it; ``base`` is its frequency's."""
-        contexts, nodes = self.walk(places, first)
-        score = base.copy()
-        for context, node, backoff, level in zip(
-            contexts, nodes, self.backoffs, self.levels, strict=False
-        ):
-            score += np.where(context >= 0, backoff[np.maximum(context, 0)], 0)
-            found = node >= 0
-            score[found] = level[2][level[1][node[found]]]
-        return score
-
-    def add_level(self, keys: np.ndarray, counts: np.ndarray, context_counts: np.ndarray) -> None:
-        """Adds n-grams one token longer: ``keys`` is context * table size + token."""
-        order = np.argsort(keys, kind="stable")
-        keys, counts = keys[order], counts[order]
-        context, word = keys // max(len(self.hashes), 1), keys % max(len(self.hashes), 1)
-        codes, book = quantise(np.log10((counts - DISCOUNT) / context_counts[context]))
-        lower = self.frequency(self.counts[word])
-        if self.levels:
-            # The context's last token is the place from which shorter n-grams go on.
-            last = self.gram_keys % len(self.hashes)
-            node = self.levels[0][0].find(last[context] * len(self.hashes) + word)
-            lower += self.backoffs[0][last[context]]
-            lower[node >= 0] = self.levels[0][2][self.levels[0][1][node[node >= 0]]]
-        size = len(context_counts)
-        rest = 1 - np.bincount(context, 10 ** book[codes], size)
-        left = 1 - np.bincount(context, 10**lower, size)
-        weights = np.log10(np.maximum(rest, 1e-9) / np.maximum(left, 1e-9))
-        quantised, values = quantise(weights)
-        self.backoffs.append(np.where(weights == 0, 0, values[quantised]).astype(np.float32))
-        self.levels.append((EliasFano.build(keys), codes, book))
-        self.gram_keys, self.gram_counts = keys, counts
-
-    def save(self, path: str) -> dict:
-        """Writes all arrays to one file; returns what ``load`` needs besides the file."""
-        arrays = [self.hashes, self.counts, self.grams, *self.backoffs]
-        for sequence, codes, book in self.levels:
-            arrays += [sequence.low, sequence.high, sequence.zeros, codes, book]
-        system, inner = file_system(path)
-        system.create_dir(os.path.dirname(inner), recursive=True)
-        layout, at = [], 0
-        with system.open_output_stream(inner, compression=None) as out:
-            for array in arrays:
-                data = np.ascontiguousarray(array).tobytes()
-                layout.append((array.dtype.str, at, len(array)))
-                out.write(data + b"\0" * (-len(data) % 8))
-                at += len(data) + -len(data) % 8
-            if not at:
-                out.write(b"\0")  # an empty file cannot be mapped
-        shapes = [(sequence.size, sequence.low_bits) for sequence, _, _ in self.levels]
-        return {"layout": layout, "shapes": shapes, "total": self.total, "distinct": self.distinct}
-
-    @classmethod
-    def load(cls, path: str, about: dict) -> Model:
-        """Maps a saved model into memory."""
-        data = np.memmap(path, np.uint8, "r")
-        arrays = iter(
-            [
-                data[at : at + size * np.dtype(kind).itemsize].view(kind)
-                for kind, at, size in about["layout"]
-            ]
+    def positions(self, sizes: np.ndarray, found: np.ndarray, places: np.ndarray) -> Positions:
+        """The positions of texts with ``sizes`` tokens, but for the first of each text."""
+        first = np.cumsum(sizes) - sizes
+        before = np.append(BEGIN, found[:-1])
+        earlier = np.append(BEGIN, before[:-1])
+        earlier[first[sizes > 1] + 1] = BEGIN
+        place = np.append(-1, places[:-1])
+        parts = np.where(place >= 0, self.counts[place] if len(self.counts) else 0, 0) // PART_TOKENS
+        split = np.flatnonzero(parts)
+        part = mix(earlier[split]) % (parts[split] + 1).astype(np.uint64)
+        before[split] = mix(before[split] + part)
+        keep = np.ones(len(found), bool)
+        keep[first] = False
+        return Positions(
+            before[keep] >> (np.uint64(64) - _CONTEXT_BITS),
+            (earlier[keep] >> _HALF).astype(np.uint32),
+            (found[keep] >> _HALF).astype(np.uint32),
+            self.codes[places[keep]],
+            np.repeat(np.arange(len(sizes), dtype=np.uint32), sizes - 1),
         )
-        model = cls(about["total"], about["distinct"], next(arrays), next(arrays), next(arrays))
-        model.backoffs = [next(arrays) for _ in about["shapes"]]
-        for size, low_bits in about["shapes"]:
-            sequence = EliasFano(size, low_bits, [next(arrays) for _ in range(3)])
-            model.levels.append((sequence, next(arrays), next(arrays)))
-        return model
 
 
-def shared(spark: SparkSession, model: Model) -> Callable[[], Model]:
-    """Hands ``model`` to the executors; the result loads it within a task."""
-    name = f"ngrams-{uuid.uuid4().hex}.bin"
-    path = f"{work_dir(spark, 'ngram-lm')}/{name}"
-    about = model.save(path)
-    spark.sparkContext.addFile(path)
-    return lambda: Model.load(SparkFiles.get(name), about)
+@dataclass
+class Positions:
+    """Columns of positions: context, token before it, token, code of its frequency, and a number.
 
+    The number is that of the position's text, or how often the position occurs.  Tokens are
+    told apart by 32 bits of their hashes within a context, and contexts by 48 bits.
+    """
 
-def _counted(values: Callable[[pa.Array], Iterator[np.ndarray]]):
-    """Counts of equal integers, summed over as many values as a task holds at once."""
+    context: np.ndarray
+    earlier: np.ndarray
+    token: np.ndarray
+    code: np.ndarray
+    number: np.ndarray
 
-    def rows(held: list[np.ndarray]) -> pa.RecordBatch:
-        found, counts = np.unique(np.concatenate([np.zeros(0, np.int64), *held]), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts)], names=["key", "n"])
+    KINDS = (np.uint64, np.uint32, np.uint32, np.uint8, np.uint32)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for batch in batches:
-            for part in values(batch.column("text")):
-                held.append(part)
-                size += len(part)
-                if size >= _HELD:
-                    yield rows(held)
-                    held, size = [], 0
-        yield rows(held)
+    def columns(self) -> list[np.ndarray]:
+        return [self.context, self.earlier, self.token, self.code, self.number]
 
-    return run
+    def take(self, at: np.ndarray | slice) -> Positions:
+        return Positions(*[column[at] for column in self.columns()])
 
+    @classmethod
+    def joined(cls, parts: list[Positions]) -> Positions:
+        empty = [np.zeros(0, kind) for kind in cls.KINDS]
+        return cls(*map(np.concatenate, zip(empty, *[p.columns() for p in parts], strict=True)))
 
-def _count(texts: DataFrame, values: Callable[[pa.Array], Iterator[np.ndarray]]) -> DataFrame:
-    counted = texts.select("text").mapInArrow(_counted(values), "key long, n long")
-    return staged(counted.groupBy("key").agg(F.sum("n").alias("n")), "ngram-lm")
+    @classmethod
+    def unpacked(cls, data: bytes) -> Positions:
+        sizes = [np.dtype(kind).itemsize for kind in cls.KINDS]
+        count, at, columns = len(data) // sum(sizes), 0, []
+        for kind, size in zip(cls.KINDS, sizes, strict=True):
+            columns.append(np.frombuffer(data, kind, count, at))
+            at += size * count
+        return cls(*columns)
+
+    def counted(self) -> Positions:
+        """Equal positions as one, with their count as its number."""
+        gram = self.earlier.astype(np.uint64) << _HALF | self.token.astype(np.uint64)
+        _, first, counts = np.unique(
+            mix(gram) + self.context, return_index=True, return_counts=True
+        )
+        found = self.take(first)
+        found.number = counts.astype(np.uint32)
+        return found
+
+    def by_range(self, ranges: int) -> Iterator[tuple[int, bytes]]:
+        """The positions of each range of contexts, packed column by column."""
+        ordered = self.take(np.argsort(self.context, kind="stable"))
+        of = (ordered.context >> np.uint64(16)) * np.uint64(ranges) >> _HALF
+        found, starts = np.unique(of, return_index=True)
+        ends = np.append(starts, len(of))[1:]
+        for own, start, end in zip(found, starts, ends, strict=True):
+            part = ordered.take(slice(start, end))
+            yield int(own), b"".join(column.tobytes() for column in part.columns())
+
+
+def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of equal tokens, summed over as many as a task holds at once."""
+    held, size = [np.zeros(0, np.uint64)], 0
+
+    def rows() -> pa.RecordBatch:
+        found, counts = np.unique(np.concatenate(held), return_counts=True)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(found.view(np.int64)), pa.array(counts)], names=["key", "n"]
+        )
 
+    for batch in batches:
+        for _, found in tokens(batch.column("text")):
+            held.append(found)
+            size += len(found)
+            if size >= 2 * _HELD:
+                yield rows()
+                held, size = held[:1], 0
+    yield rows()
 
-def _arrays(counts: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    table = most_frequent(counts, limit).toArrow()
-    return table.column("key").to_numpy(), table.column("n").to_numpy()
 
+def _trie_path(folder: str, number: int) -> str:
+    return f"{folder}/{number}.trie"
 
-def train(texts: DataFrame, order: int = ORDER) -> tuple[Model, DataFrame]:
-    """A model of ``texts`` (column ``text``), and the count ``n`` of every token ``key``."""
-    counts = _count(texts, lambda part: (t.view(np.int64) for _, t in tokens(part)))
+
+def train(texts: DataFrame) -> tuple[Model, DataFrame]:
+    """A model of ``texts`` (column ``text``), and the count ``n`` of every token ``key``.
+
+    Null is an empty text.  Repeated rows count each time.  A model of no texts gives every
+    token the same probability.
+    """
+    spark = texts.sparkSession
+    counted = texts.select("text").mapInArrow(_count_tokens, "key long, n long")
+    counts = staged(counted.groupBy("key").agg(F.sum("n").alias("n")), "ngram-lm")
     sums = counts.agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("distinct")).first()
-    keys, found = _arrays(counts, TABLE_TOKENS)
-    by_hash = np.argsort(keys.view(np.uint64))
-    found = found[by_hash]
-    least = np.sort(found)[-GRAM_TOKENS] if len(found) > GRAM_TOKENS else 0
+    table = most_frequent(counts, TABLE_TOKENS).toArrow()
+    keys = table.column("key").to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    folder = work_dir(spark, "ngram-lm")
     model = Model(
-        sums["total"] or 0, sums["distinct"], keys.view(np.uint64)[by_hash], found, found > least
+        sums["total"] or 0, sums["distinct"], keys[order], table.column("n").to_numpy()[order], folder
     )
-    context_counts = found
-    for _ in range(2, order + 1):
-        load = shared(texts.sparkSession, model)
+    shared = spark.sparkContext.broadcast(model)
 
-        def grams(part: pa.Array, load: Callable[[], Model] = load) -> Iterator[np.ndarray]:
-            known = load()
-            for counts, found in tokens(part):
-                places = known.places(found)
-                contexts, _ = known.walk(places, np.cumsum(counts) - counts)
-                fit = (contexts[-1] >= 0) & (places >= 0) & known.grams[np.maximum(places, 0)]
-                yield contexts[-1][fit] * len(known.hashes) + places[fit]
-
-        keys, found = _arrays(_count(texts, grams).where("n > 1"), MAX_GRAMS)
-        if not len(keys):
-            break
-        model.add_level(keys, found, context_counts)
-        context_counts = model.gram_counts
+    def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, held, size = shared.value, [], 0
+
+        def rows() -> pa.RecordBatch:
+            parts = list(Positions.joined(held).counted().by_range(known.ranges))
+            numbers, data = zip(*parts, strict=True) if parts else ((), ())
+            return pa.RecordBatch.from_arrays(
+                [pa.array(numbers, pa.int32()), pa.array(data, pa.binary())], names=["range", "data"]
+            )
+
+        for batch in batches:
+            for sizes, found in tokens(batch.column("text")):
+                held.append(known.positions(sizes, found, known.places(found)))
+                size += len(found)
+                if size >= _HELD:
+                    yield rows()
+                    held, size = [], 0
+        yield rows()
+
+    def build(group: pa.Table) -> pa.Table:
+        number = group.column("range")[0].as_py()
+        found = Positions.joined([Positions.unpacked(d) for d in group.column("data").to_pylist()])
+        trie = Trie.build(
+            found.context, found.earlier, found.token, shared.value.book[found.code], found.number
+        )
+        trie.save(_trie_path(folder, number))
+        return pa.table({"range": pa.array([number], pa.int32()), "n": [int(found.number.sum())]})
+
+    # Every range has a trie, if only an empty one, so a missing file is an error.
+    every = spark.range(model.ranges).select(F.col("id").cast("int").alias("range"), F.lit(b"").alias("data"))
+    parts = texts.select("text").mapInArrow(grams, "range int, data binary").unionByName(every)
+    built = staged(parts.groupBy("range").applyInArrow(build, "range int, n long"), "ngram-lm")
+    large = built.where(F.col("n") > 4 * RANGE_TOKENS).collect()
+    model.spread = {row["range"]: 1 + row["n"] // RANGE_TOKENS for row in large}
     return model, counts
 
 
-SCORED = "n_tokens long, n_known long, base double, score double, rare array<long>"
+_RESULT = ["n_tokens", "n_known", "base_score", "score"]
+_SCORED = "n_tokens long, n_known long, base double, score double, rare array<long>"
+_MOVED = ["block", "range", "task", "data", "place", "own"]
 
 
-def score_texts(texts: DataFrame, model: Model, counts: DataFrame) -> DataFrame:
-    """Adds ``n_tokens``, ``n_known``, ``base_score`` and ``score`` to ``texts``.
+def _scored_texts(texts: DataFrame, model: Model) -> DataFrame:
+    """``texts`` without the text, and the columns of ``_SCORED``.
 
-    ``texts`` has ``text`` and further columns, which stay, without the text itself; columns of
-    the four names are replaced.  Null is an empty text, which has one token, its end.  An
-    empty table gives an empty one, and a model of no texts gives every token the same score.
+    Texts travel in blocks.  A block sends its positions to their ranges and a row for each
+    text past them; the rows and the sums found for the block meet again at the end.
     """
-    load = shared(texts.sparkSession, model)
-    given = texts.drop("text", "n_tokens", "n_known", "base_score", "score").columns
-    others = [f"given_{n}" for n in range(len(given))]
-    texts = texts.select(
-        "text", *[F.col(f"`{name}`").alias(own) for name, own in zip(given, others, strict=True)]
-    )
+    shared = texts.sparkSession.sparkContext.broadcast(model)
+    others = [name for name in texts.columns if name != "text"]
+    fields = StructType([*(f for f in texts.schema if f.name != "text"), *StructType.fromDDL(_SCORED)])
+    names = fields.names
+    moved = StructType.fromDDL("block long, range int, task int, data binary, place int").add("own", fields)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = shared.value
+        base_of = np.append(known.frequency(known.counts), 0.0)
+        block, held, size, done, own = TaskContext.get().partitionId() << 32, [], 0, 0, None
+
+        def rows() -> pa.RecordBatch:
+            parts = list(Positions.joined(held).by_range(known.ranges))
+            count = len(parts)
+            return pa.RecordBatch.from_arrays(
+                [
+                    pa.array([block] * count, pa.int64()),
+                    pa.array([number for number, _ in parts], pa.int32()),
+                    pa.array([block % known.spread.get(number, 1) for number, _ in parts], pa.int32()),
+                    pa.array([data for _, data in parts], pa.binary()),
+                    pa.nulls(count, pa.int32()),
+                    pa.nulls(count, own.type),
+                ],
+                names=_MOVED,
+            )
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = load()
-        base_of = known.frequency(known.counts)
         for batch in batches:
             at = 0
             for sizes, found in tokens(batch.column("text")):
                 first = np.cumsum(sizes) - sizes
                 places = known.places(found)
                 seen = places >= 0
-                base = np.where(seen, base_of[np.maximum(places, 0)], 0) if len(base_of) else 0.0 * places
-                score = known.scores(places, first, base)
                 ends = np.cumsum(np.add.reduceat(~seen, first, dtype=np.int32), dtype=np.int32)
                 columns = [
+                    *batch.slice(at, len(sizes)).select(others).columns,
                     pa.array(sizes, pa.int64()),
                     pa.array(np.add.reduceat(seen, first, dtype=np.int64)),
-                    pa.array(np.add.reduceat(base, first)),
-                    pa.array(np.add.reduceat(score, first)),
+                    pa.array(np.add.reduceat(base_of[places], first)),
+                    pa.array(known.book[known.codes[places[first]]]),
                     pa.ListArray.from_arrays(np.append(np.int32(0), ends), found[~seen].view(np.int64)),
                 ]
-                own = batch.slice(at, len(sizes)).select(others)
-                names = [*others, "n_tokens", "n_known", "base", "score", "rare"]
-                yield pa.RecordBatch.from_arrays([*own.columns, *columns], names=names)
-                at += len(sizes)
+                own = pa.StructArray.from_arrays(columns, names)
+                count = len(sizes)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(np.full(count, block)),
+                        pa.array(np.full(count, -1, np.int32)),
+                        pa.array(np.full(count, block % 2**31 ^ block >> 32, np.int32)),
+                        pa.nulls(count, pa.binary()),
+                        pa.array(np.arange(done, done + count, dtype=np.int32)),
+                        own,
+                    ],
+                    names=_MOVED,
+                )
+                part = known.positions(sizes, found, places)
+                part.number += np.uint32(done)
+                held.append(part)
+                at, done, size = at + count, done + count, size + len(found)
+                if size >= _HELD:
+                    yield rows()
+                    block, held, size, done = block + 1, [], 0, 0
+        if held:
+            yield rows()
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = shared.value
+        trie = lru_cache(8)(lambda number: Trie.load(_trie_path(known.folder, number)))
+        for batch in batches:
+            data = []
+            for number, packed in zip(batch.column("range").to_pylist(), batch.column("data"), strict=True):
+                if number < 0:
+                    data.append(None)
+                    continue
+                found = Positions.unpacked(packed.as_buffer())
+                score = trie(number).scores(
+                    found.context, found.earlier, found.token, known.book[found.code]
+                )
+                texts, nth = np.unique(found.number, return_inverse=True)
+                sums = np.bincount(nth, score, len(texts)).astype(np.float32)
+                data.append(texts.tobytes() + sums.tobytes())
+            yield batch.set_column(3, "data", pa.array(data, pa.binary()))
+
+    def meet(group: pa.Table) -> pa.Table:
+        rows = group.filter(group.column("place").is_valid())
+        place = rows.column("place").to_numpy()
+        sums = np.zeros(int(place.max()) + 1)
+        for packed in group.column("data").drop_null().to_pylist():
+            count = len(packed) // 8
+            sums[np.frombuffer(packed, np.uint32, count)] += np.frombuffer(packed, np.float32, count, 4 * count)
+        found = pa.Table.from_struct_array(rows.column("own"))
+        score = found.column("score").to_numpy() + sums[place]
+        return found.set_column(found.column_names.index("score"), "score", pa.array(score))
+
+    sent = texts.mapInArrow(send, moved).repartition(model.ranges, "range", "task")
+    return sent.mapInArrow(look_up, moved).groupBy("block").applyInArrow(meet, fields)
 
-    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in texts.schema if f.name in others)
+
+def score_texts(texts: DataFrame, model: Model, counts: DataFrame) -> DataFrame:
+    """Adds ``n_tokens``, ``n_known``, ``base_score`` and ``score`` to ``texts``.
+
+    ``texts`` has ``text`` and further columns, which stay, without the text itself; columns of
+    the four names are replaced.  Null is an empty text, which has one token, its end.  An
+    empty table gives an empty one, and a model of no texts gives every token the same score.
+    Rows must come in the same order when a lost task reads them again, as they do from files.
+    """
+    given = texts.drop("text", *_RESULT).columns
+    others = [f"given_{n}" for n in range(len(given))]
+    texts = texts.select(
+        "text", *[F.col(f"`{name}`").alias(own) for name, own in zip(given, others, strict=True)]
+    )
     scored = staged(
-        texts.mapInArrow(run, f"{kinds}, {SCORED}").withColumn("_row", F.monotonically_increasing_id()),
-        "ngram-lm",
+        _scored_texts(texts, model).withColumn("_row", F.monotonically_increasing_id()), "ngram-lm"
     )
     n = F.coalesce("n", F.lit(0))
     frequency = F.log10((n + 0.5) / F.lit(model.total + 0.5 * (model.distinct + 1)))
@@ -293,13 +380,12 @@ def score_texts(texts: DataFrame, model: Model, counts: DataFrame) -> DataFrame:
         .groupBy("_row")
         .agg(F.sum(frequency).alias("_rest"), F.count("n").alias("_known"))
     )
-    rest = F.coalesce("_rest", F.lit(0.0))
     return scored.join(rare, "_row", "left").select(
         *[F.col(own).alias(name) for name, own in zip(given, others, strict=True)],
         "n_tokens",
         (F.col("n_known") + F.coalesce("_known", F.lit(0))).alias("n_known"),
-        (F.col("base") + rest).alias("base_score"),
-        (F.col("score") + rest).alias("score"),
+        (F.col("base") + F.coalesce("_rest", F.lit(0.0))).alias("base_score"),
+        "score",
     )
 
 

@@ -312,7 +312,7 @@ def test_best_path_is_optimal():
         at += count
 
 
-def test_base_scores_and_probabilities(documents):
+def test_base_scores_are_exact(documents):
     texts = documents.select("doc_id", "text")
     model, counts = ngram_lm.train(texts)
     seen = Counter(w for _, t, *_ in ROWS for w in [*words(t), None])
@@ -322,14 +322,6 @@ def test_base_scores_and_probabilities(documents):
         text = next(t for i, t, *_ in ROWS if i == r.doc_id)
         wanted = sum(math.log10((seen[w] + 0.5) / bottom) for w in [*words(text), None])
         assert r.base_score == pytest.approx(wanted) and r.n_tokens == len(words(text)) + 1
-    # After any context, the probabilities of all tokens and of an unseen one sum to 1 at most.
-    size = len(model.hashes)
-    base = model.frequency(model.counts)
-    for context in range(size):
-        places = np.stack([np.full(size, context), np.arange(size)], 1).ravel()
-        scores = model.scores(places, np.arange(0, 2 * size, 2), base[places])[1::2]
-        unseen = model.frequency(np.zeros(1))[0] + model.backoffs[0][context]
-        assert 0.9 < (10**scores).sum() + 10**unseen < 1.0001
 
 
 def test_elias_fano_matches_binary_search():
