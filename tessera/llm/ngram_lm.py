@@ -24,6 +24,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +44,7 @@ RANGE_TOKENS = 2_000_000
 PART_TOKENS = 500_000
 END = np.uint64(0x454E44)
 BEGIN = np.uint64(0x424547)
+_NO_TOKEN = np.uint32(2**32 - 1)
 _HELD = 2_000_000
 _CONTEXT_BITS = np.uint64(48)
 _HALF = np.uint64(32)
@@ -73,8 +75,12 @@ class Model:
         rest = self.distinct - len(self.hashes)
         left = self.total - int(self.counts.sum())
         # All tokens outside the table, one that was never seen among them, have the same share.
-        mean = np.array([(left + 0.5 * rest + 0.5) / (rest + 1) - 0.5])
-        self.codes, self.book = quantise(self.frequency(np.append(self.counts, mean)))
+        mean = (left + 0.5 * rest + 0.5) / (rest + 1) - 0.5
+        order = np.argsort(-self.counts, kind="stable")
+        self.ranks = np.empty(len(order), np.uint32)
+        self.ranks[order] = np.arange(len(order), dtype=np.uint32)
+        codes, book = quantise(self.frequency(np.append(self.counts[order], mean)))
+        self.by_rank = book[codes]
 
     @property
     def ranges(self) -> int:
@@ -89,6 +95,19 @@ class Model:
         at = np.minimum(np.searchsorted(self.hashes, found), max(len(self.hashes) - 1, 0))
         return np.where(self.hashes[at] == found, at, -1) if len(self.hashes) else at - 1
 
+    def ids(self, found: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """32 bits for each token: its rank by frequency, or past the ranks, part of its hash."""
+        size = len(self.ranks)
+        other = (found >> _HALF) % np.uint64(2**32 - size) + np.uint64(size)
+        own = other.astype(np.uint32)
+        known = np.flatnonzero(places >= 0)
+        own[known] = self.ranks[places[known]]
+        return own
+
+    def own_scores(self, ids: np.ndarray) -> np.ndarray:
+        """log10 of the probability of tokens without a known context, rounded down."""
+        return self.by_rank[np.minimum(ids, len(self.ranks))]
+
     def positions(self, sizes: np.ndarray, found: np.ndarray, places: np.ndarray) -> Positions:
         """The positions of texts with ``sizes`` tokens, but for the first of each text."""
         first = np.cumsum(sizes) - sizes
@@ -100,35 +119,36 @@ class Model:
         split = np.flatnonzero(parts)
         part = mix(earlier[split]) % (parts[split] + 1).astype(np.uint64)
         before[split] = mix(before[split] + part)
+        ids = self.ids(found, places)
+        ids_before = np.append(_NO_TOKEN, np.append(_NO_TOKEN, ids)[:-2])
+        ids_before[first[sizes > 1] + 1] = _NO_TOKEN
         keep = np.ones(len(found), bool)
         keep[first] = False
         return Positions(
             before[keep] >> (np.uint64(64) - _CONTEXT_BITS),
-            (earlier[keep] >> _HALF).astype(np.uint32),
-            (found[keep] >> _HALF).astype(np.uint32),
-            self.codes[places[keep]],
+            ids_before[keep],
+            ids[keep],
             np.repeat(np.arange(len(sizes), dtype=np.uint32), sizes - 1),
         )
 
 
 @dataclass
 class Positions:
-    """Columns of positions: context, token before it, token, code of its frequency, and a number.
+    """Columns of positions: context, token before it, token, and a number.
 
-    The number is that of the position's text, or how often the position occurs.  Tokens are
-    told apart by 32 bits of their hashes within a context, and contexts by 48 bits.
+    The number is that of the position's text, or how often the position occurs.  Contexts are
+    told apart by 48 bits of their hashes, and rare tokens after the same context by 32 bits.
     """
 
     context: np.ndarray
     earlier: np.ndarray
     token: np.ndarray
-    code: np.ndarray
     number: np.ndarray
 
-    KINDS = (np.uint64, np.uint32, np.uint32, np.uint8, np.uint32)
+    KINDS = (np.uint64, np.uint32, np.uint32, np.uint32)
 
     def columns(self) -> list[np.ndarray]:
-        return [self.context, self.earlier, self.token, self.code, self.number]
+        return [self.context, self.earlier, self.token, self.number]
 
     def take(self, at: np.ndarray | slice) -> Positions:
         return Positions(*[column[at] for column in self.columns()])
@@ -138,14 +158,30 @@ class Positions:
         empty = [np.zeros(0, kind) for kind in cls.KINDS]
         return cls(*map(np.concatenate, zip(empty, *[p.columns() for p in parts], strict=True)))
 
+    def packed(self) -> bytes:
+        """Compressed bytes.  Contexts and numbers rise slowly, so their steps are kept instead.
+
+        The first bytes of all values come first, then the second ones: most of the later
+        bytes are 0, as frequent tokens have low ranks.
+        """
+        steps = [np.diff(column, prepend=column.dtype.type(0)) for column in (self.context, self.number)]
+        planes = [
+            column.view(np.uint8).reshape(len(column), -1).T.tobytes()
+            for column in (steps[0], self.earlier, self.token, steps[1])
+        ]
+        return zstandard.compress(b"".join(planes), 1)
+
     @classmethod
     def unpacked(cls, data: bytes) -> Positions:
+        planes = np.frombuffer(zstandard.decompress(data) if len(data) else b"", np.uint8)
         sizes = [np.dtype(kind).itemsize for kind in cls.KINDS]
-        count, at, columns = len(data) // sum(sizes), 0, []
+        count, at, columns = len(planes) // sum(sizes), 0, []
         for kind, size in zip(cls.KINDS, sizes, strict=True):
-            columns.append(np.frombuffer(data, kind, count, at))
+            plane = planes[at : at + size * count].reshape(size, count)
+            columns.append(np.ascontiguousarray(plane.T).reshape(-1).view(kind))
             at += size * count
-        return cls(*columns)
+        context, earlier, token, number = columns
+        return cls(np.cumsum(context, dtype=np.uint64), earlier, token, np.cumsum(number, dtype=np.uint32))
 
     def counted(self) -> Positions:
         """Equal positions as one, with their count as its number."""
@@ -164,8 +200,7 @@ class Positions:
         found, starts = np.unique(of, return_index=True)
         ends = np.append(starts, len(of))[1:]
         for own, start, end in zip(found, starts, ends, strict=True):
-            part = ordered.take(slice(start, end))
-            yield int(own), b"".join(column.tobytes() for column in part.columns())
+            yield int(own), ordered.take(slice(start, end)).packed()
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -233,9 +268,8 @@ def train(texts: DataFrame) -> tuple[Model, DataFrame]:
     def build(group: pa.Table) -> pa.Table:
         number = group.column("range")[0].as_py()
         found = Positions.joined([Positions.unpacked(d) for d in group.column("data").to_pylist()])
-        trie = Trie.build(
-            found.context, found.earlier, found.token, shared.value.book[found.code], found.number
-        )
+        frequency = shared.value.own_scores(found.token)
+        trie = Trie.build(found.context, found.earlier, found.token, frequency, found.number)
         trie.save(_trie_path(folder, number))
         return pa.table({"range": pa.array([number], pa.int32()), "n": [int(found.number.sum())]})
 
@@ -297,7 +331,7 @@ def _scored_texts(texts: DataFrame, model: Model) -> DataFrame:
                     pa.array(sizes, pa.int64()),
                     pa.array(np.add.reduceat(seen, first, dtype=np.int64)),
                     pa.array(np.add.reduceat(base_of[places], first)),
-                    pa.array(known.book[known.codes[places[first]]]),
+                    pa.array(known.own_scores(known.ids(found[first], places[first]))),
                     pa.ListArray.from_arrays(np.append(np.int32(0), ends), found[~seen].view(np.int64)),
                 ]
                 own = pa.StructArray.from_arrays(columns, names)
@@ -332,9 +366,9 @@ def _scored_texts(texts: DataFrame, model: Model) -> DataFrame:
                 if number < 0:
                     data.append(None)
                     continue
-                found = Positions.unpacked(packed.as_buffer())
+                found = Positions.unpacked(packed.as_py())
                 score = trie(number).scores(
-                    found.context, found.earlier, found.token, known.book[found.code]
+                    found.context, found.earlier, found.token, known.own_scores(found.token)
                 )
                 texts, nth = np.unique(found.number, return_inverse=True)
                 sums = np.bincount(nth, score, len(texts)).astype(np.float32)
