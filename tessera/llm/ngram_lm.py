@@ -186,11 +186,14 @@ class Positions:
     def counted(self) -> Positions:
         """Equal positions as one, with their count as its number."""
         gram = self.earlier.astype(np.uint64) << _HALF | self.token.astype(np.uint64)
-        _, first, counts = np.unique(
-            mix(gram) + self.context, return_index=True, return_counts=True
-        )
-        found = self.take(first)
-        found.number = counts.astype(np.uint32)
+        order = np.argsort(gram)
+        order = order[np.argsort(self.context[order], kind="stable")]
+        found, gram = self.take(order), gram[order]
+        new = np.ones(len(gram), bool)
+        new[1:] = (gram[1:] != gram[:-1]) | (found.context[1:] != found.context[:-1])
+        starts = np.flatnonzero(new)
+        found = found.take(starts)
+        found.number = np.diff(starts, append=len(gram)).astype(np.uint32)
         return found
 
     def by_range(self, ranges: int) -> Iterator[tuple[int, bytes]]:
@@ -372,7 +375,8 @@ def _scored_texts(texts: DataFrame, model: Model) -> DataFrame:
                 )
                 texts, nth = np.unique(found.number, return_inverse=True)
                 sums = np.bincount(nth, score, len(texts)).astype(np.float32)
-                data.append(texts.tobytes() + sums.tobytes())
+                steps = np.diff(texts, prepend=np.uint32(0))
+                data.append(zstandard.compress(steps.tobytes() + sums.tobytes(), 1))
             yield batch.set_column(3, "data", pa.array(data, pa.binary()))
 
     def meet(group: pa.Table) -> pa.Table:
@@ -380,8 +384,8 @@ def _scored_texts(texts: DataFrame, model: Model) -> DataFrame:
         place = rows.column("place").to_numpy()
         sums = np.zeros(int(place.max()) + 1)
         for packed in group.column("data").drop_null().to_pylist():
-            count = len(packed) // 8
-            sums[np.frombuffer(packed, np.uint32, count)] += np.frombuffer(packed, np.float32, count, 4 * count)
+            steps, found = np.frombuffer(zstandard.decompress(packed), np.uint32).reshape(2, -1)
+            sums[np.cumsum(steps)] += found.view(np.float32)
         found = pa.Table.from_struct_array(rows.column("own"))
         score = found.column("score").to_numpy() + sums[place]
         return found.set_column(found.column_names.index("score"), "score", pa.array(score))
