@@ -22,6 +22,7 @@ CASES = [
     (streams.bus_consume, streams.BUS_CONSUME_SQL),
     (streams.bus_order_events_dedup, streams.ORDER_EVENTS_DEDUP_SQL),
     (streams.store_hourly_visits_stream, streams.HOURLY_VISITS_SQL),
+    (streams.store_hourly_visits_final, streams.FINAL_HOURLY_VISITS_SQL),
     (streams.notification_history_load, streams.NOTIFICATION_HISTORY_SQL),
     (documents.word_count, documents.WORD_COUNT_SQL),
 ]
