@@ -8,12 +8,16 @@ through pickling, and the work stays partitioned like the input.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, StructType
 
+# Input rows that ``flat_map`` turns into dicts at a time, and output rows that it passes on.
+ROWS_AT_ONCE = 1_000
+
 
 def map_column(df: DataFrame, fn: Callable[..., pd.Series], inputs: Sequence[str], out: str, return_type: DataType | str) -> DataFrame:
     """Adds ``out = fn(*input_series)``, a one-to-one function of pandas Series."""
@@ -28,14 +32,20 @@ def keep_where(df: DataFrame, predicate: Callable[..., pd.Series], inputs: Seque
 
 
 def flat_map(df: DataFrame, fn: Callable[[dict], Iterable[dict]], schema: StructType | str) -> DataFrame:
-    """Zero or more output rows per input row from ``fn(row_as_dict)``, run on Arrow batches."""
+    """Zero or more output rows per input row from ``fn(row_as_dict)``, run on Arrow batches.
+
+    Rows are passed on a few at a time, so memory follows neither the number of rows in a
+    batch nor the number that one row yields.
+    """
 
     struct = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
     names = struct.fieldNames()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = [produced for row in batch.to_dict("records") for produced in fn(row)]
-            yield pd.DataFrame.from_records(out, columns=names)
+            parts = (batch.iloc[at : at + ROWS_AT_ONCE] for at in range(0, len(batch), ROWS_AT_ONCE))
+            produced = (out for part in parts for row in part.to_dict("records") for out in fn(row))
+            while found := list(islice(produced, ROWS_AT_ONCE)):
+                yield pd.DataFrame.from_records(found, columns=names)
 
     return df.mapInPandas(run, struct)
