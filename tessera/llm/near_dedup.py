@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.llm.graph import components
+from tessera.llm.key_filter import drop_keys, split_by_keys
 from tessera.llm.staging import staged
 from tessera.llm.words import hashed_texts, mix, text_bytes
 from tessera.sources.tables import read_table
@@ -152,7 +153,8 @@ def _alike(a: str, b: str, percent: int) -> Column:
 def _shingle_sets(documents: DataFrame, nodes: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
     """``node`` and ``shingles``, the full shingle set, of each ``node`` in ``wanted``."""
     keys = staged(nodes.join(wanted.distinct(), "node").select("node", "row_key"), "near-dedup")
-    texts = documents.join(keys, "row_key").select("node", "text")
+    possible, _ = split_by_keys(documents, keys.select("row_key"))
+    texts = possible.join(keys, "row_key").select("node", "text")
     sets = texts.mapInArrow(_sets(length), "node long, shingles binary")
     return staged(sets, "near-dedup")
 
@@ -407,7 +409,7 @@ def drop_near_duplicates(documents: DataFrame, length: int = 5, percent: int = 8
         F.struct("*").alias("document"),
         F.xxhash64(F.col("doc_id").cast("long"), "text").alias("row_key"),
     )
-    return keyed.join(dropped, "row_key", "left_anti").select("document.*")
+    return drop_keys(keyed, dropped).select("document.*")
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
