@@ -27,8 +27,9 @@ from tessera.sources.tables import read_table
 # Words in the broadcast table.
 TABLE_WORDS = 200_000
 # Words that a task keeps besides the table before it starts afresh.
-TASK_WORDS = 150_000
-TEXTS = 500
+TASK_WORDS = 100_000
+# Texts that are encoded at a time; ids and decoded texts take several times their memory.
+TEXTS = 100
 ENCODED = T.StructType(
     [
         T.StructField("ids", T.ArrayType(T.IntegerType())),

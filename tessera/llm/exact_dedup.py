@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.llm.key_filter import drop_keys, split_by_keys
 from tessera.llm.staging import staged
 from tessera.llm.words import text_bytes
 from tessera.sources.tables import read_table
@@ -209,26 +210,29 @@ def mark_copies(rows: DataFrame) -> DataFrame:
 
 def drop_copies(documents: DataFrame) -> DataFrame:
     """``documents`` with one row of each group of equal texts, that with the largest id."""
+    row_key = F.xxhash64("doc_id", "text").alias("row_key")
     digests = staged(
-        documents.select("doc_id", text_digest("text").alias("digest")), "exact-dedup"
-    )
-    groups = staged(live_digests(digests).where("copies > 1"), "exact-dedup").select(
-        F.col("digest").alias("_digest"), F.col("keep_id").alias("_keep"), F.col("ties").alias("_ties")
+        documents.select("doc_id", row_key, text_digest("text").alias("digest")), "exact-dedup"
     )
-    names = documents.columns
-    marked = (
-        documents.withColumn("_of", text_digest("text"))
-        .join(groups, F.col("_of") == F.col("_digest"), "left")
-        .where(F.col("_digest").isNull() | F.col("_keep").eqNullSafe(F.col("doc_id")))
+    groups = staged(live_digests(digests).where("copies > 1"), "exact-dedup")
+    members = staged(
+        digests.join(groups, "digest").select(
+            "digest", "row_key", "ties", F.col("keep_id").eqNullSafe(F.col("doc_id")).alias("kept")
+        ),
+        "exact-dedup",
     )
-    if groups.where("_ties > 1").isEmpty():
-        return marked.select(*names)
-    tied = F.coalesce(F.col("_ties") > 1, F.lit(False))
-    return (
-        marked.where(~tied)
-        .select(*names)
-        .unionByName(marked.where(tied).dropDuplicates(["_of"]).select(*names))
+    # Rows with the largest id can differ in case, which their keys tell apart.
+    stays = members.where("kept").groupBy("digest").agg(F.min("row_key").alias("stays"))
+    dropped = staged(
+        members.join(stays, "digest").where("row_key <> stays").select("row_key").distinct(),
+        "exact-dedup",
     )
+    rows = drop_keys(documents.select(F.struct("*").alias("document"), row_key), dropped)
+    tied = members.where("kept AND ties > 1").select("row_key").distinct()
+    if not tied.isEmpty():
+        repeated, others = split_by_keys(rows, tied)
+        rows = others.unionByName(repeated.dropDuplicates(["row_key"]))
+    return rows.select("document.*")
 
 
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,11 +18,20 @@ WEIGHTS = (5.0, 2.0, 1.0)
 MAX_EPOCHS = 3
 # Rows that one slice of a source's key range holds on average.
 SLICE_ROWS = 50_000
+SEED = 17
+
+
+WORD = r"[^\x20\x09-\x0D]+"
 
 
 def word_count(text: Column) -> Column:
     """Number of words of a text; null has none."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
+    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+
+
+def order_key(seed: int = SEED, content_key: Column | str = "content_key") -> Column:
+    """The place of a row in the random order of its source."""
+    return F.xxhash64(F.lit(seed), "doc_id", content_key)
 
 
 def source_targets(
@@ -74,7 +83,7 @@ def mix_sources(
     rows: DataFrame,
     weights: tuple[float, ...] = WEIGHTS,
     max_epochs: int = MAX_EPOCHS,
-    seed: int = 17,
+    seed: int = SEED,
 ) -> DataFrame:
     """How much of each row a mixture takes.
 
@@ -86,7 +95,7 @@ def mix_sources(
     alone.  A null source is a source of its own.  An empty table gives an empty result.
     """
     keyed = staged(
-        rows.withColumn("_key", F.xxhash64(F.lit(seed), "doc_id", "content_key")), "mixing"
+        rows.withColumn("_key", order_key(seed)), "mixing"
     )
     slices = int(keyed.count() // SLICE_ROWS) + 1
     # The upper 31 bits of the key, scaled to the number of slices.
@@ -135,26 +144,33 @@ def mixture(documents: DataFrame) -> DataFrame:
     source's budget is kept whole, so a source exceeds its target by less than one document.
     Documents without words weigh nothing and are left out.
     """
-    key = F.xxhash64("doc_id", "source", "text")
     sizes = documents.select(
         "doc_id",
         "source",
         word_count(F.col("text")).alias("size"),
         F.xxhash64("text").alias("content_key"),
-        key.alias("_row"),
     )
-    times = staged(
+    # Within a source, the rows up to some key are taken once more than the others.
+    times = F.ceil(F.col("taken") / F.col("size")).cast("int")
+    sources = (
         mix_sources(sizes)
-        .where("taken > 0")
-        .groupBy("_row")
-        .agg(F.max(F.ceil(F.col("taken") / F.col("size"))).cast("int").alias("_times")),
-        "mixing",
+        .where("size > 0")
+        .groupBy("source", times.alias("_times"))
+        .agg(F.max(order_key()).alias("_last"))
+        .groupBy(F.col("source").alias("_source"))
+        .agg(
+            F.min("_times").alias("_least"),
+            F.max("_times").alias("_most"),
+            F.max_by("_last", "_times").alias("_last"),
+        )
     )
+    key = order_key(content_key=F.xxhash64("text"))
+    copies = F.when(key <= F.col("_last"), F.col("_most")).otherwise(F.col("_least"))
     names = documents.columns
     return (
-        documents.withColumn("_key", key)
-        .join(times, F.col("_key") == F.col("_row"))
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times"))))
+        documents.where(F.col("text").rlike(WORD))
+        .join(staged(sources, "mixing"), F.col("source").eqNullSafe(F.col("_source")))
+        .withColumn("_copy", F.explode(F.array_repeat(F.lit(1), copies)))
         .select(*names)
     )
 
