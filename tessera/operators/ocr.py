@@ -29,7 +29,9 @@ ORIENTATION_FIELDS = (
 
 
 def _lines(outputs: DataFrame, key: str, text: str) -> DataFrame:
-    return outputs.select(key, F.posexplode(F.split(F.col(text), r"\r?\n")).alias("line_no", "line"))
+    # A plain "\n" is split much faster than a pattern.
+    plain = F.replace(F.col(text), F.lit("\r\n"), F.lit("\n"))
+    return outputs.select(key, F.posexplode(F.split(plain, "\n")).alias("line_no", "line"))
 
 
 def word_rows(outputs: DataFrame, key: str = "doc_id", text: str = "tsv") -> DataFrame:
